@@ -25,8 +25,12 @@ def _col(c: str | Column) -> Column:
 
 
 def _quoted(sep: str) -> str:
-    # A literal separator as a Java regular expression.
-    return "\\Q" + sep + "\\E"
+    # A one-character literal separator as a Java regular expression, in the form
+    # String.split handles without compiling a pattern (the letter/digit-free
+    # escape "\\|" or a plain character).
+    if sep.isalnum():
+        return sep
+    return "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
 
 
 def jvm_split(c: str | Column, sep: str) -> Column:
@@ -67,3 +71,36 @@ def first_word(c: str | Column) -> Column:
         .when(F.rtrim(c, F.lit(" ")) == F.lit(""), F.lit(None).cast("string"))
         .otherwise(F.substring_index(c, " ", 1))
     )
+
+
+def field_one(c: str | Column, sep: str) -> Column:
+    """Field 1 of ``jvm_split(c, sep)`` (NULL when it has no field 1), without an array."""
+    c = _col(c)
+    has_two = F.instr(F.rtrim(c, F.lit(sep)), sep) > 0
+    return F.when(has_two, F.substring_index(F.substring_index(c, sep, 2), sep, -1))
+
+
+def field_zero(c: str | Column, sep: str) -> Column:
+    """Field 0 of ``jvm_split(c, sep)`` (NULL when the line has no field), without an array."""
+    c = _col(c)
+    return (
+        F.when(c == F.lit(""), F.lit(""))
+        .when(F.rtrim(c, F.lit(sep)) == F.lit(""), F.lit(None).cast("string"))
+        .otherwise(F.substring_index(c, sep, 1))
+    )
+
+
+def leading_fields(c: str | Column, sep: str, n: int) -> Column:
+    """The first ``n`` fields of ``jvm_split(c, sep)``, plus the unsplit rest as one more.
+
+    Cheaper than a full split when only the first fields are read (long lines are
+    not cut into pieces). Field ``i < n`` exists exactly when it exists in the full
+    JVM split, because trailing separators are trimmed first.
+    """
+    c = _col(c)
+    trimmed = F.rtrim(c, F.lit(sep))
+    return (
+        F.when(c == F.lit(""), F.array(F.lit("")))
+        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, _quoted(sep), n + 1))
+    )
