@@ -74,7 +74,10 @@ def people_with_nulls(parsed: DataFrame) -> DataFrame:
 def not_null(c: str | Column, what: str, dtype: str) -> Column:
     """``c`` declared NOT NULL: a NULL value fails the job."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col, F.raise_error(F.lit(f"{what} may not be null")).cast(dtype))
+    # The trailing literal is never reached (raise_error throws first); it only
+    # lets the optimizer see that the result cannot be NULL.
+    filler = F.lit("" if dtype == "string" else 0).cast(dtype)
+    return F.coalesce(col, F.raise_error(F.lit(f"{what} may not be null")).cast(dtype), filler)
 
 
 def strict_people(good: DataFrame) -> DataFrame:

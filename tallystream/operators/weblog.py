@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import first_word
 from tallystream.functions.times import floor_to_seconds, parse_access_time
-from tallystream.operators.words import APPROX_RSD
+from tallystream.operators.words import approx_distinct_count
 
 
 def with_visitor(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -67,9 +67,9 @@ def top_visitors(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataF
                        "visitor", "views")
 
 
-def approx_unique_visitors(lines: DataFrame, line_col: str = "line", rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return good_visits(lines.select(line_col), line_col).agg(
-        F.approx_count_distinct("visitor", rsd).cast("bigint").alias("uv_estimate")
+        approx_distinct_count("visitor").alias("uv_estimate")
     )
 
 
@@ -85,6 +85,6 @@ def hourly_unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFram
     return timed.groupBy("hour").agg(F.count_distinct("visitor").alias("uv"))
 
 
-def approx_hourly_unique_visitors(lines: DataFrame, line_col: str = "line", rsd: float = APPROX_RSD) -> DataFrame:
+def approx_hourly_unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFrame:
     timed = with_hour(good_visits(lines.select(line_col), line_col), line_col).where(F.col("hour").isNotNull())
-    return timed.groupBy("hour").agg(F.approx_count_distinct("visitor", rsd).cast("bigint").alias("uv_estimate"))
+    return timed.groupBy("hour").agg(approx_distinct_count("visitor").alias("uv_estimate"))

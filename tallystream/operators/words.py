@@ -75,15 +75,22 @@ def distinct_word_stats(words: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation for approximate distinct counts. A 5% error bound
-# held with probability 0.99 needs rsd <= 0.05 / 2.576; 0.01 leaves margin.
-APPROX_RSD = 0.01
+# Sketch size for distinct-count estimates: 2^14 HyperLogLog buckets give a
+# relative standard error near 0.8%, so a 5% bound holds with probability well
+# above 0.99. Small sets are kept as exact coupon lists inside the sketch, so
+# small groups are counted without the collisions of a plain register array.
+SKETCH_LG_K = 14
+
+
+def approx_distinct_count(col: str | Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: estimated number of distinct values (HyperLogLog sketch, mergeable)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
 
 
 def approx_distinct(df: DataFrame, col: str, alias: str, by: Sequence[str] = (),
-                    rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values (per ``by`` group if given)."""
-    agg = F.approx_count_distinct(col, rsd).cast("bigint").alias(alias)
+                    lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct ``col`` values (per ``by`` group if given)."""
+    agg = approx_distinct_count(col, lg_k).alias(alias)
     return df.groupBy(*by).agg(agg) if by else df.agg(agg)
 
 

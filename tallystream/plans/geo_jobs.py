@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.operators import geo as G
-from tallystream.operators.words import APPROX_RSD
+from tallystream.operators.words import approx_distinct_count
 from tallystream.session import materialize
 from tallystream.sources.files import read_table
 from tallystream.sources.jdbc import in_process_database, jdbc_insert_columns, jdbc_read
@@ -146,7 +146,7 @@ def approx_unique_ips_by_location(spark: SparkSession, folder: str) -> DataFrame
     located = G.locate(_distinct_ips(spark, folder), _index(spark, folder), "inner",
                        ("longitude", "latitude"))
     return located.groupBy("longitude", "latitude").agg(
-        F.approx_count_distinct("ip_num", APPROX_RSD).cast("bigint").alias("clients_estimate"))
+        approx_distinct_count("ip_num").alias("clients_estimate"))
 
 
 def top_locations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

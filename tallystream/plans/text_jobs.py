@@ -64,7 +64,7 @@ def distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct words: ``words_estimate``."""
+    """Sketch estimate of the distinct words: ``words_estimate``."""
     return W.approx_distinct(_words(spark, folder), "word", "words_estimate")
 
 

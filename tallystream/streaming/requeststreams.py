@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream.functions.text import field_zero
 from tallystream.functions.times import floor_to_seconds, parse_iso_utc
 from tallystream.operators import geo as G
-from tallystream.operators.words import APPROX_RSD
+from tallystream.operators.words import approx_distinct_count
 from tallystream.streaming.sinks import increments_writer, merged_counts, read_snapshot, snapshot_writer
 
 HOURLY_HITS_SCHEMA = T.StructType([
@@ -95,11 +95,10 @@ def read_unique_clients(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_approx_unique_clients(request_lines: DataFrame, sink: str, checkpoint: str,
-                                trigger: dict | None = None, line_col: str = "line",
-                                rsd: float = APPROX_RSD) -> StreamingQuery:
-    """HyperLogLog++ estimate of distinct clients; the state is one fixed-size sketch."""
+                                trigger: dict | None = None, line_col: str = "line") -> StreamingQuery:
+    """Sketch estimate of distinct clients; the state is one bounded-size sketch."""
     est = _client_numbers(request_lines, line_col).agg(
-        F.approx_count_distinct("ip_num", rsd).cast("bigint").alias("clients_estimate"))
+        approx_distinct_count("ip_num").alias("clients_estimate"))
     return _writer(est, checkpoint, trigger).outputMode("complete").foreachBatch(snapshot_writer(sink)).start()
 
 
