@@ -31,11 +31,16 @@ def page_views(lines: DataFrame) -> DataFrame:
 
 
 def unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row: ``uv`` distinct visitors (exact) and ``bad`` lines with no visitor."""
-    v = with_visitor(lines.select(line_col), line_col)
-    return v.agg(
-        F.count_distinct("visitor").alias("uv"),
-        F.count_if(F.col("visitor").isNull()).alias("bad"),
+    """One row: ``uv`` distinct visitors (exact) and ``bad`` lines with no visitor.
+
+    One shuffle keyed by visitor, combined on each task first; bad lines form the
+    NULL group. The per-visitor rows are then folded into the single result row.
+    """
+    per_visitor = with_visitor(lines.select(line_col), line_col).groupBy("visitor").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_visitor.agg(
+        F.count("visitor").alias("uv"),
+        F.coalesce(F.sum(F.when(F.col("visitor").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("bad"),
     )
 
 

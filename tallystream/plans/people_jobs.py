@@ -100,8 +100,8 @@ def person_first_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFrame
 
 def person_filter_to_db(spark: SparkSession, folder: str, url: str | None = None,
                         properties: Mapping[str, str] | None = None, table: str = "user1",
-                        view: str = "t_person_comma") -> DataFrame:
-    """Comma records older than 10, selected with SQL and appended to ``table``.
+                        view: str = "t_person_comma", min_age: int = 10) -> DataFrame:
+    """Comma records older than ``min_age``, selected with SQL and appended to ``table``.
 
     Without a ``url`` an in-process database is used (local sessions only). The
     selected rows are written once to the shared folder, then inserted and returned.
@@ -109,7 +109,8 @@ def person_filter_to_db(spark: SparkSession, folder: str, url: str | None = None
     if url is None:
         url, properties = in_process_database(spark, "people")
     R.good_people(comma_people(spark, folder)).createOrReplaceTempView(view)
-    older = materialize(spark.sql(f"SELECT id, name, age FROM {view} WHERE age > 10"), "people-over-10")
+    older = materialize(spark.sql(f"SELECT id, name, age FROM {view} WHERE age > :min_age",
+                                  args={"min_age": min_age}), "people-over-10")
     jdbc_append(older, url, table, properties)
     return older
 

@@ -16,13 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line of every text file under ``path``, empty lines included.
 
     Columns: ``path`` (the file), ``value`` (the line without its line break).
-    Splitting of large files across tasks is left to the text source.
+    Lines end at ``line_sep`` only, so a carriage return before it stays in the
+    line. Splitting of large files across tasks is left to the text source.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", line_sep).text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
 

@@ -74,6 +74,14 @@ def read_snapshot(spark: SparkSession, sink: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def start_console(stream: DataFrame, checkpoint: str, rows: int = 10, output_mode: str = "append",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every micro-batch to standard output."""
+    w = (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+         .option("checkpointLocation", checkpoint).outputMode(output_mode))
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
