@@ -83,20 +83,20 @@ def flag_overlaps(segments: DataFrame, bits: int = 16) -> DataFrame:
     bucket: ordered by start, a segment overlaps an earlier one when the largest
     earlier end reaches its start, and a later one when the next start is within
     its end. Buckets are checked in parallel; a segment is flagged if any of its
-    buckets flags it. Expects unique ``line_no`` and ``start_num <= end_num``.
+    buckets flags it, and its other columns ride along, so no join is needed to
+    put them back. Expects unique ``line_no`` and ``start_num <= end_num``.
     """
-    spread = _spread(segments.select("line_no", "start_num", "end_num"), bits)
+    others = [c for c in segments.columns if c != "line_no"]
+    spread = _spread(segments, bits)
     order = Window.partitionBy("bucket").orderBy("start_num", "end_num", "line_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    checked = spread.select(
-        "line_no",
-        (
-            F.coalesce(F.max("end_num").over(before) >= F.col("start_num"), F.lit(False))
-            | F.coalesce(F.lead("start_num").over(order) <= F.col("end_num"), F.lit(False))
-        ).alias("hit"),
+    hit = (
+        F.coalesce(F.max("end_num").over(before) >= F.col("start_num"), F.lit(False))
+        | F.coalesce(F.lead("start_num").over(order) <= F.col("end_num"), F.lit(False))
     )
-    flags = checked.groupBy("line_no").agg(F.max("hit").alias("overlaps"))
-    return segments.join(flags, "line_no")
+    checked = spread.select("line_no", *others, hit.alias("hit"))
+    return checked.groupBy("line_no").agg(
+        *[F.any_value(c).alias(c) for c in others], F.max("hit").alias("overlaps"))
 
 
 @dataclass(frozen=True)
