@@ -109,6 +109,29 @@ def location_table_read(spark: SparkSession, folder: str, url: str | None = None
     return jdbc_read(spark, url, table, properties).select(*LOCATION_COLUMNS)
 
 
+def hits_by_location_without_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """Located requests per coordinate pair, each stored line (file, offset) counted once."""
+    once = requests(spark, folder).dropDuplicates(["log_file", "byte_offset"])
+    return G.count_located(once, _index(spark, folder), (), ("longitude", "latitude"), "total_count")
+
+
+def late_request_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests stored in the log file of a later hour than their own request time.
+
+    The hour of a file comes from its name (``.../YYYY-MM-DD-HH.log``, UTC).
+    Columns: ``log_file, byte_offset, request_time, file_hour, delay_seconds``
+    (file hour minus request time).
+    """
+    named = F.regexp_extract("log_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.log$", 1)
+    file_hour = F.when(named != F.lit(""),
+                       F.try_to_timestamp(F.concat(named, F.lit("Z")), F.lit("yyyy-MM-dd-HHX")))
+    timed = (G.with_hour(requests(spark, folder).where(F.col("request_time").isNotNull()))
+             .withColumn("file_hour", file_hour))
+    late = timed.where(F.col("hour") < F.col("file_hour"))
+    delay = (F.unix_seconds("file_hour") - F.unix_seconds("request_time")).cast("bigint")
+    return late.select("log_file", "byte_offset", "request_time", "file_hour", delay.alias("delay_seconds"))
+
+
 def hits_by_range(spark: SparkSession, folder: str) -> DataFrame:
     return G.count_located(requests(spark, folder), _index(spark, folder), (),
                            ("line_no", "start_num", "end_num"), "hits")
@@ -253,6 +276,28 @@ HITS_BY_LOCATION_SQL = _GEO_CTE + """
 SELECT longitude, latitude, count(*)::BIGINT AS total_count FROM matched GROUP BY longitude, latitude
 """
 
+HITS_BY_LOCATION_WITHOUT_REPLAYS_SQL = _GEO_CTE + """
+SELECT longitude, latitude, count(*)::BIGINT AS total_count
+FROM (SELECT DISTINCT log_file, byte_offset, longitude, latitude FROM matched) GROUP BY longitude, latitude
+"""
+
+LATE_REQUEST_ROWS_SQL = r"""
+WITH r AS (
+  SELECT log_file, byte_offset,
+         CASE WHEN line = '' THEN '' WHEN rtrim(line, '|') = '' THEN NULL ELSE split_part(line, '|', 1) END AS t0,
+         regexp_extract(log_file, '([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.log$', 1) AS named
+  FROM request_log),
+t AS (
+  SELECT log_file, byte_offset,
+         CASE WHEN regexp_full_match(t0, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(t0, '%Y-%m-%dT%H:%M:%SZ') END AS request_time,
+         CASE WHEN named <> '' THEN try_strptime(named, '%Y-%m-%d-%H') END AS file_hour
+  FROM r)
+SELECT log_file, byte_offset, request_time, file_hour,
+       CAST(epoch(file_hour) - epoch(request_time) AS BIGINT) AS delay_seconds
+FROM t WHERE request_time IS NOT NULL AND date_trunc('hour', request_time) < file_hour
+"""
+
 HITS_BY_RANGE_SQL = _GEO_CTE + """
 SELECT line_no, start_num, end_num, count(*)::BIGINT AS hits FROM matched GROUP BY ALL
 """

@@ -54,6 +54,15 @@ def approx_hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame
     return L.approx_hourly_unique_visitors(_log(spark, folder))
 
 
+def page_views_without_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views counting each stored line (file and byte offset) once.
+
+    Log shippers replay chunks after a failure, so the same line can arrive twice
+    with the same file and offset; this is the view count without those copies.
+    """
+    return L.page_views(_log(spark, folder).select("log_file", "byte_offset").dropDuplicates())
+
+
 def access_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.bad_lines(_log(spark, folder)).select("log_file", "byte_offset", "line")
 
@@ -76,6 +85,10 @@ t AS (
 
 PAGE_VIEWS_SQL = "SELECT count(*)::BIGINT AS pv FROM access_log"
 
+PAGE_VIEWS_WITHOUT_REPLAYS_SQL = """
+SELECT count(*)::BIGINT AS pv FROM (SELECT DISTINCT log_file, byte_offset FROM access_log)
+"""
+
 UNIQUE_VISITORS_SQL = _VISITS_CTE + """
 SELECT count(DISTINCT visitor)::BIGINT AS uv, count(*) FILTER (WHERE visitor IS NULL)::BIGINT AS bad FROM v
 """

@@ -29,7 +29,7 @@ def test_hour_of_access_time(spark):
     assert str(got[0]) == "2026-11-02 13:00:00" and got[1] is None and got[2] is None
 
 
-CASES = ["page_views", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
+CASES = ["page_views", "page_views_without_replays", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
          "hourly_page_views", "hourly_unique_visitors", "access_bad_lines"]
 
 
