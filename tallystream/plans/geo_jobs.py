@@ -154,9 +154,10 @@ def unmatched_request_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
-    # Distinct client texts first (map-side), then one parse per text.
-    texts = requests(spark, folder).where(F.col("client").isNotNull()).select("client").distinct()
-    return texts.select(G.ipv4_to_number("client").alias("ip_num")).where(F.col("ip_num").isNotNull()).distinct()
+    # Distinct addresses, combined on each task before the shuffle. Invalid ones
+    # stay as one NULL row, which the join drops; filtering here would make the
+    # optimizer repeat the address parse inside the scan filter.
+    return requests(spark, folder).select("ip_num").distinct()
 
 
 def distinct_ips_by_location(spark: SparkSession, folder: str) -> DataFrame:
