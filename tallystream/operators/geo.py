@@ -167,13 +167,15 @@ class SegmentIndex:
     spread: DataFrame
     bits: int
     rows: int
+    broadcast_rows: int = BROADCAST_SEGMENT_ROWS
 
     @property
     def broadcastable(self) -> bool:
-        return self.rows <= BROADCAST_SEGMENT_ROWS
+        return self.rows <= self.broadcast_rows
 
 
-def index_segments(kept: DataFrame, max_rows: int | None = None) -> SegmentIndex:
+def index_segments(kept: DataFrame, max_rows: int | None = None,
+                   broadcast_rows: int = BROADCAST_SEGMENT_ROWS) -> SegmentIndex:
     """Choose a bucket width and repeat the kept segments per bucket.
 
     One small aggregate over the segment table counts the repeated rows for each
@@ -196,7 +198,7 @@ def index_segments(kept: DataFrame, max_rows: int | None = None) -> SegmentIndex
     n = sizes["n"]
     limit = max_rows if max_rows is not None else max(4 * n, n + (1 << 17))
     bits = next((b for b in _BUCKET_BITS if sizes[f"b{b}"] <= limit), _BUCKET_BITS[-1])
-    return SegmentIndex(_spread(kept, bits), bits, int(sizes[f"b{bits}"]))
+    return SegmentIndex(_spread(kept, bits), bits, int(sizes[f"b{bits}"]), broadcast_rows)
 
 
 def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",
@@ -232,6 +234,8 @@ def count_located(requests: DataFrame, index: SegmentIndex, by_request: tuple[st
     Requests are first counted per (client text, request keys): the partial
     aggregate runs map-side, so a busy address costs one row per task, and the
     address is parsed and joined once per distinct text instead of once per row.
+    This holds for both join forms: broadcast, or shuffled on the bucket when the
+    segment table is too large to broadcast.
     """
     pre = (requests.where(F.col("client").isNotNull())
            .groupBy("client", *by_request).agg(F.count(F.lit(1)).alias("_n")))

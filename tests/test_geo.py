@@ -138,3 +138,28 @@ def test_approximate_clients_within_five_percent(spark, odd):
     exact = {(r[0], r[1]): r[2] for r in geo_jobs.distinct_ips_by_location(spark, odd).collect()}
     for lon, lat, est in geo_jobs.approx_unique_ips_by_location(spark, odd).collect():
         assert abs(est - exact[(lon, lat)]) <= 0.05 * exact[(lon, lat)]
+
+
+def test_shuffled_join_gives_the_same_counts(spark, odd):
+    from tests.oracle import duck
+
+    kept = geo_jobs.segments(spark, odd).kept
+    small = G.index_segments(kept, broadcast_rows=0)
+    assert not small.broadcastable
+    reqs = geo_jobs.requests(spark, odd)
+    counts = G.count_located(reqs, small, (), ("longitude", "latitude"), "total_count")
+    _, expected = duck(odd, geo_jobs.HITS_BY_LOCATION_SQL)
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(expected)
+    rows = G.locate(reqs.select("log_file", "byte_offset", "ip_num"), small, "left")
+    assert_same_rows(rows.where("ip_num IS NOT NULL"), odd, geo_jobs.REQUEST_RANGE_MATCH_LEFT_SQL)
+
+
+def test_coarser_buckets_for_wide_segments(spark):
+    wide = spark.createDataFrame(
+        [(1, 0, 2**32 - 1, "0.0", "0.0", None, None, None)],
+        "line_no long, start_num long, end_num long, longitude string, latitude string, "
+        "country string, region string, city string")
+    index = G.index_segments(wide, max_rows=100)
+    assert index.bits == 32 and index.rows == 1
+    reqs = spark.createDataFrame([(5,), (2**32 - 1,), (None,)], "ip_num long")
+    assert sorted(r.line_no or 0 for r in G.locate(reqs, index, "left", ("line_no",)).collect()) == [0, 1, 1]
