@@ -10,7 +10,6 @@ the result table. Live use passes a socket or Kafka stream to the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.operators import geo as G

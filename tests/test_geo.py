@@ -7,7 +7,6 @@ import ipaddress
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallystream.functions.ipv4 import ipv4_to_number
 from tallystream.operators import geo as G

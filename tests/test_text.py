@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallystream.functions.text import field_one, field_zero, first_word, jvm_split, leading_fields
 from tallystream.operators import words as W
