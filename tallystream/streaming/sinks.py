@@ -12,24 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def batch_folder(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/batch-{batch_id:012d}"
+    return f"{sink.rstrip('/')}/batch_id={batch_id}"
 
 
 def increments_writer(compute: Callable[[DataFrame], DataFrame], sink: str,
                       print_rows: int | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``compute(batch)`` with its ``batch_id``.
+    """A ``foreachBatch`` function writing ``compute(batch)`` under its batch id.
 
-    The folder of a batch is overwritten on a retry, which makes the write
-    idempotent. With ``print_rows`` the first rows of each batch are printed.
+    Each batch goes to the partition folder ``batch_id=<id>``, overwritten on a
+    retry, which makes the write idempotent; readers can prune by batch id. With
+    ``print_rows`` the first rows of each batch are printed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = compute(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         path = batch_folder(sink, batch_id)
-        out.write.mode("overwrite").parquet(path)
+        compute(batch).write.mode("overwrite").parquet(path)
         if print_rows:
             print(f"-------- batch {batch_id} --------")
-            batch.sparkSession.read.parquet(path).drop("batch_id").show(print_rows, truncate=False)
+            batch.sparkSession.read.parquet(path).show(print_rows, truncate=False)
 
     return write
 
@@ -51,19 +51,53 @@ def snapshot_writer(sink: str, print_rows: int | None = None,
     return write
 
 
+def _with_batch_id(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+
 def read_increments(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All increment rows (``schema`` plus ``batch_id``); empty when nothing was written."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
-        return spark.read.schema(full).option("recursiveFileLookup", True).parquet(sink)
+        return spark.read.schema(_with_batch_id(schema)).option("basePath", sink).parquet(f"{sink}/batch_id=*")
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], _with_batch_id(schema))
+
+
+def compact_increments(spark: SparkSession, sink: str, schema: T.StructType, keys: Sequence[str],
+                       count_col: str, out: str, previous: str | None = None) -> int | None:
+    """Fold the increments written so far (and an earlier compaction) into one table.
+
+    Writes the summed counts to the new folder ``out`` with ``batch_id`` set to the
+    last batch folded in, and returns that id (None when there is nothing yet).
+    Readers pass ``out`` to ``merged_counts`` and then only read newer batches,
+    so reading stays proportional to the data since the last compaction.
+    """
+    base = read_compacted(spark, previous, schema) if previous else None
+    after = -1 if base is None else (base.agg(F.max("batch_id")).first()[0] or -1)
+    inc = read_increments(spark, sink, schema).where(F.col("batch_id") > after)
+    last = inc.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    rows = inc.where(F.col("batch_id") <= last)
+    if base is not None:
+        rows = rows.unionByName(base)
+    merged = rows.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
+    merged.withColumn("batch_id", F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(out)
+    return int(last)
+
+
+def read_compacted(spark: SparkSession, compacted: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(_with_batch_id(schema)).parquet(compacted)
 
 
 def merged_counts(spark: SparkSession, sink: str, schema: T.StructType, keys: Sequence[str],
-                  count_col: str) -> DataFrame:
-    """Current counts: the increments summed per key."""
+                  count_col: str, compacted: str | None = None) -> DataFrame:
+    """Current counts: the increments summed per key (after a compaction, if given)."""
     inc = read_increments(spark, sink, schema)
+    if compacted:
+        base = read_compacted(spark, compacted, schema)
+        through = base.agg(F.max("batch_id")).first()[0]
+        inc = base.unionByName(inc.where(F.col("batch_id") > (through if through is not None else -1)))
     return inc.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
 
 

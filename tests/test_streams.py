@@ -148,3 +148,23 @@ def test_approximate_running_clients(spark, odd):
     exact = stream_jobs.running_unique_clients_stream(spark, odd).first()[0]
     est = stream_jobs.approx_running_unique_clients_stream(spark, odd).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_compaction_keeps_the_counts(spark, run_dirs):
+    from tallystream.streaming.sinks import compact_increments, merged_counts
+
+    inbox, sink, ck = run_dirs
+    _write_batches(inbox, list(enumerate(BATCHES))[:3])
+    run_until_done(WS.start_window_word_count(_lines(spark, inbox), sink, ck, 10, None, DRAIN))
+    keys = ("window_start", "word")
+    out = sink + "-compacted"
+    assert compact_increments(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", out) == 2
+    _write_batches(inbox, list(enumerate(BATCHES))[3:])
+    run_until_done(WS.start_window_word_count(_lines(spark, inbox), sink, ck, 10, None, DRAIN))
+    with_base = merged_counts(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", compacted=out)
+    plain = WS.read_window_word_counts(spark, sink)
+    assert _rows(with_base, "window_start", "word", "count") == _rows(plain, "window_start", "word", "count")
+    out2 = sink + "-compacted-2"
+    assert compact_increments(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", out2, previous=out) == 4
+    again = merged_counts(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", compacted=out2)
+    assert _rows(again, "window_start", "word", "count") == _rows(plain, "window_start", "word", "count")
