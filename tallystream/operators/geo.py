@@ -31,8 +31,31 @@ _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Largest repeated segment table that is broadcast to every task (rows).
 BROADCAST_SEGMENT_ROWS = 2_000_000
 # Bucket widths tried, finest first; a coarser one is used when overlapping or very
-# wide segments would repeat too often.
-_BUCKET_BITS = (16, 20, 24, 32)
+# wide segments would repeat too often. At 63 bits every bound falls in bucket 0.
+_BUCKET_BITS = (16, 20, 24, 32, 40, 48, 56, 63)
+
+
+def _choose_bits(segments: DataFrame, max_rows: int | None = None) -> tuple[int, int]:
+    """The finest bucket width whose repeated table stays within the row limit.
+
+    One small aggregate counts, for every candidate width, the rows the repeated
+    table would have. The default limit is ``max(4 * segments, segments + 2^17)``.
+    Returns ``(bits, rows)``.
+    """
+    sizes = segments.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[
+            F.coalesce(
+                F.sum((F.shiftright("end_num", b) - F.shiftright("start_num", b) + 1).cast("double")),
+                F.lit(0.0),
+            ).alias(f"b{b}")
+            for b in _BUCKET_BITS
+        ],
+    ).first()
+    n = sizes["n"]
+    limit = max_rows if max_rows is not None else max(4 * n, n + (1 << 17))
+    bits = next((b for b in _BUCKET_BITS if sizes[f"b{b}"] <= limit), _BUCKET_BITS[-1])
+    return bits, int(sizes[f"b{bits}"])
 
 
 def classify_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
@@ -76,7 +99,7 @@ def _spread(segments: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def flag_overlaps(segments: DataFrame, bits: int = 16) -> DataFrame:
+def flag_overlaps(segments: DataFrame, bits: int | None = None) -> DataFrame:
     """Add ``overlaps``: true when a segment shares an address with any other one.
 
     Two segments overlap only if they share a bucket, so the check runs inside each
@@ -84,8 +107,12 @@ def flag_overlaps(segments: DataFrame, bits: int = 16) -> DataFrame:
     earlier end reaches its start, and a later one when the next start is within
     its end. Buckets are checked in parallel; a segment is flagged if any of its
     buckets flags it, and its other columns ride along, so no join is needed to
-    put them back. Expects unique ``line_no`` and ``start_num <= end_num``.
+    put them back. Expects unique ``line_no`` and ``start_num <= end_num``. Without
+    ``bits`` the width is chosen from the segments (see ``_choose_bits``), so a few
+    very wide segments cannot blow up the repeated table.
     """
+    if bits is None:
+        bits, _ = _choose_bits(segments)
     others = [c for c in segments.columns if c != "line_no"]
     spread = _spread(segments, bits)
     order = Window.partitionBy("bucket").orderBy("start_num", "end_num", "line_no")
@@ -127,7 +154,11 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
         F.col("s.country").alias("country"), F.col("s.region").alias("region"),
         F.col("s.city").alias("city"),
     )
-    flagged = flag_overlaps(unique)
+    # The distinct segments are small and feed both the width choice and the
+    # overlap check, so they are written out once.
+    from tallystream.session import materialize
+
+    flagged = flag_overlaps(materialize(unique, "distinct-segments"))
     kept = flagged.where(~F.col("overlaps")).drop("overlaps")
     overlapping = flagged.where(F.col("overlaps")).select(*key, F.lit(True).alias("overlap_key"))
     # Lines of an overlapping segment are rejected, every copy included.
@@ -178,27 +209,14 @@ def index_segments(kept: DataFrame, max_rows: int | None = None,
                    broadcast_rows: int = BROADCAST_SEGMENT_ROWS) -> SegmentIndex:
     """Choose a bucket width and repeat the kept segments per bucket.
 
-    One small aggregate over the segment table counts the repeated rows for each
-    candidate width; the finest width whose table stays within
-    ``max(4 * segments, segments + 2^17)`` rows is used. The kept segments are
-    written to the shared folder first, so the parsing and overlap check run once.
+    The width comes from ``_choose_bits``. The kept segments are written to the
+    shared folder first, so the parsing and overlap check run once.
     """
     from tallystream.session import materialize
 
     kept = materialize(kept, "segments")
-    sizes = kept.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.coalesce(
-                F.sum(F.shiftright("end_num", b) - F.shiftright("start_num", b) + 1), F.lit(0)
-            ).alias(f"b{b}")
-            for b in _BUCKET_BITS
-        ],
-    ).first()
-    n = sizes["n"]
-    limit = max_rows if max_rows is not None else max(4 * n, n + (1 << 17))
-    bits = next((b for b in _BUCKET_BITS if sizes[f"b{b}"] <= limit), _BUCKET_BITS[-1])
-    return SegmentIndex(_spread(kept, bits), bits, int(sizes[f"b{bits}"]), broadcast_rows)
+    bits, rows = _choose_bits(kept, max_rows)
+    return SegmentIndex(_spread(kept, bits), bits, rows, broadcast_rows)
 
 
 def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",

@@ -162,3 +162,12 @@ def test_coarser_buckets_for_wide_segments(spark):
     assert index.bits == 32 and index.rows == 1
     reqs = spark.createDataFrame([(5,), (2**32 - 1,), (None,)], "ip_num long")
     assert sorted(r.line_no or 0 for r in G.locate(reqs, index, "left", ("line_no",)).collect()) == [0, 1, 1]
+
+
+def test_huge_bounds_do_not_blow_up_the_overlap_check(spark):
+    lines = SEGMENTS + ["x|y|1000000000000|900000000000000|far|5.0|5.0",
+                        "x|y|1000000000001|1000000000002|near|6.0|6.0"]
+    sets = G.parse_segments(_segments(spark, lines))
+    assert sorted(r["line_no"] for r in sets.kept.collect()) == [1, 2, 3]
+    assert sorted((r["line_no"], r["reason"]) for r in sets.rejects.collect()) == [(4, "overlap"), (5, "overlap")]
+    assert _hits(spark, lines, ADDRESSES) == [("100.50", "20.10", 3), ("101.50", "21.10", 1)]
