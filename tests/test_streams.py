@@ -168,3 +168,21 @@ def test_compaction_keeps_the_counts(spark, run_dirs):
     assert compact_increments(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", out2, previous=out) == 4
     again = merged_counts(spark, sink, WS.WINDOW_COUNT_SCHEMA, keys, "count", compacted=out2)
     assert _rows(again, "window_start", "word", "count") == _rows(plain, "window_start", "word", "count")
+
+
+def test_drained_event_time_windows_are_the_closed_ones(spark, sf001):
+    from tests.oracle import duck
+
+    # One micro-batch reads the whole table; the watermark then moves to the latest
+    # time and closes every window that ends at or before it.
+    got = stream_jobs.event_time_word_count_append(spark, sf001)
+    closed_sql = stream_jobs.WINDOWED_WORD_COUNT_SQL.replace(
+        "GROUP BY ALL",
+        "GROUP BY ALL HAVING max(make_timestamp((us // 10000000) * 10000000 + 10000000)) "
+        "<= (SELECT max(timestamp)::TIMESTAMP FROM feed_messages)")
+    assert_same_rows(got, sf001, closed_sql)
+
+
+def test_update_mode_changes_fold_back_to_the_totals(spark, sf001):
+    changes = stream_jobs.running_word_count_update_mode(spark, sf001)
+    assert_same_rows(WS.latest_totals(changes).select("word", "count"), sf001, stream_jobs.RUNNING_WORD_COUNT_SQL)
