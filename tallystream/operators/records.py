@@ -94,8 +94,9 @@ def typed_rows(parsed: DataFrame, schema: T.StructType, on_error: str = "drop",
     """The columns of ``schema`` from ``parse_delimited`` output, by error policy.
 
     ``drop``: good lines only (set bad ones aside with ``reason``). ``null``: one row
-    per line, unreadable fields NULL. ``fail``: the job fails on the first bad line.
-    Columns declared NOT NULL in ``schema`` are guarded and non-nullable.
+    per line, unreadable fields NULL, so every column is nullable. ``fail``: the job
+    fails on the first bad line. With ``drop`` and ``fail``, columns declared NOT
+    NULL in ``schema`` are guarded and non-nullable.
     """
     if on_error == "drop":
         rows = parsed.where(F.col("reason").isNull())
@@ -106,7 +107,8 @@ def typed_rows(parsed: DataFrame, schema: T.StructType, on_error: str = "drop",
     else:
         raise ValueError("on_error must be 'drop', 'null' or 'fail'")
     cols = [
-        not_null(f.name, f.name, f.dataType.simpleString()).alias(f.name) if not f.nullable else F.col(f.name)
+        not_null(f.name, f.name, f.dataType.simpleString()).alias(f.name)
+        if not f.nullable and on_error != "null" else F.col(f.name)
         for f in schema.fields
     ]
     return rows.select(*cols)

@@ -82,7 +82,8 @@ def test_record_job_modes(spark, people_dir):
     good = file_jobs.record_job(spark, people_dir, ",", Person)
     assert sorted(tuple(r) for r in good.collect()) == [(1, "ana", 10), (2, "bo", 30), (3, "cy", 31), (4, "di", 31)]
     assert {f.name: f.nullable for f in good.schema.fields} == {"id": False, "name": True, "age": False}
-    assert file_jobs.record_job(spark, people_dir, ",", Person, "null").count() == 5
+    nulls = file_jobs.record_job(spark, people_dir, ",", Person, "null").collect()
+    assert len(nulls) == 5 and tuple(nulls[-1]) == (5, "ed", None)
     with pytest.raises(PySparkException):
         file_jobs.record_job(spark, people_dir, ",", Person, "fail").collect()
     rejects = file_jobs.record_rejects_job(spark, people_dir, ",", Person).collect()
