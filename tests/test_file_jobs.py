@@ -73,6 +73,7 @@ class Person:
 @pytest.fixture()
 def people_dir():
     d = tempfile.mkdtemp(prefix="people-")
+    # Person lines made up for the test, the last one too short.
     with open(os.path.join(d, "p.txt"), "w") as fh:
         fh.write("1,ana,10\n2,bo,30\n3,cy,31\n4,di,31,extra\n5,ed\n")
     return d

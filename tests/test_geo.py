@@ -13,6 +13,7 @@ from tallystream.operators import geo as G
 from tallystream.plans import geo_jobs
 from tests.oracle import assert_same_rows
 
+# Segment lines and addresses made up for the test.
 SEGMENTS = [
     "10.0.0.0|10.0.0.255|167772160|167772415|north|100.50|20.10",
     "10.0.2.0|10.1.0.255|167772672|167837951|south|extra|101.50|21.10",
@@ -50,6 +51,7 @@ def test_empty_segment_table(spark):
 
 
 def test_overlaps_and_bad_lines_are_set_aside(spark):
+    # Deliberately broken segment lines, made up for the test.
     lines = SEGMENTS + [
         "x|y|167772400|167772500|west|1.0|2.0",  # overlaps segment 1
         "x|y|5|3|c|1.0|2.0",  # inverted
@@ -67,6 +69,7 @@ def test_overlaps_and_bad_lines_are_set_aside(spark):
 
 
 def test_bad_addresses_have_no_number(spark):
+    # Made-up invalid and edge-case addresses.
     df = spark.createDataFrame([(a,) for a in ["1.2.3", "1.2.3.256", "a.b.c.d", " 10.4.5.6", "::1",
                                                "010.037.7.9", "1.2.3.4.5", "255.255.255.255"]], "c string")
     got = [r[0] for r in df.select(ipv4_to_number("c")).collect()]
@@ -165,6 +168,7 @@ def test_coarser_buckets_for_wide_segments(spark):
 
 
 def test_huge_bounds_do_not_blow_up_the_overlap_check(spark):
+    # Made-up segments with bounds far beyond IPv4.
     lines = SEGMENTS + ["x|y|1000000000000|900000000000000|far|5.0|5.0",
                         "x|y|1000000000001|1000000000002|near|6.0|6.0"]
     sets = G.parse_segments(_segments(spark, lines))

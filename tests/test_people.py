@@ -9,6 +9,7 @@ from tallystream.operators import records as R
 from tallystream.plans import people_jobs
 from tests.oracle import assert_same_rows
 
+# Person lines made up for the test; BAD holds deliberately broken ones.
 GOOD = ["1,ana,10", "2,bo,30", "3,cy,31", "4,di,31,extra"]
 BAD = ["5,ed", "6,fay,x", "7,gus,2147483648"]
 
@@ -27,6 +28,7 @@ def test_good_lines_and_filters(spark, sep):
 
 
 def test_bad_lines_have_reasons(spark):
+    # Made-up lines: empty, a bad id, and spaces around the numbers.
     parsed = R.parse_people(_lines(spark, GOOD + BAD + ["", "x,y,1", " 8 ,hu, +9 "]), ",", keep=("line_no",))
     reasons = {r.line_no: r.reason for r in parsed.collect()}
     assert reasons[5] == "too_few_fields" and reasons[6] == "bad_age" and reasons[7] == "bad_age"

@@ -19,6 +19,7 @@ from tallystream.streaming.sinks import run_until_done
 from tests.oracle import assert_same_rows
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("timestamp", T.TimestampType())])
+# A word stream made up for the test: (seconds since the epoch, line) per file.
 BATCHES = [
     [(1, "a b a"), (9, "c d a b")],
     [(10, "b c")],

@@ -23,6 +23,7 @@ def java_split(s: str, sep: str) -> list[str]:
 
 
 def test_split_follows_jvm_rules(spark):
+    # Made-up lines covering doubled, leading and trailing spaces and tabs.
     cases = ["a  b", " a", "", "a b  ", "  ", "a\tb c", "x"]
     df = spark.createDataFrame([(c,) for c in cases], "s string")
     got = [r[0] for r in df.select(jvm_split("s", " ")).collect()]
@@ -51,6 +52,7 @@ def test_first_word_is_field_zero(spark):
 
 
 def test_word_counts_on_small_lines(spark):
+    # Made-up lines.
     lines = spark.createDataFrame([(x,) for x in ["a b a", "b  A", " a", "c  ", "", "  "]], "line string")
     counts = W.sort_by_count(W.word_counts(W.tokens(lines)))
     assert [tuple(r) for r in counts.collect()] == [("", 3), ("a", 3), ("b", 2), ("A", 1), ("c", 1)]

@@ -14,6 +14,7 @@ def _log(spark, lines):
 
 
 def test_views_and_visitors_on_small_log(spark):
+    # Log lines made up for the test (documentation addresses).
     log = _log(spark, ["192.0.2.1 GET /", "192.0.2.2 GET /a", "192.0.2.1 GET /b", ""])
     assert L.page_views(log).first()["pv"] == 4
     assert tuple(L.unique_visitors(log).first()) == (3, 0)
@@ -24,6 +25,7 @@ def test_views_and_visitors_on_small_log(spark):
 
 
 def test_hour_of_access_time(spark):
+    # Made-up lines: one well-formed time, one broken, one missing.
     log = _log(spark, ['1.2.3.4 - - [02/Nov/2026:13:59:59 +0000] "GET /"', "x [bad] y", "no time"])
     got = [r["hour"] for r in L.with_hour(log).collect()]
     assert str(got[0]) == "2026-11-02 13:00:00" and got[1] is None and got[2] is None
