@@ -132,11 +132,15 @@ class SegmentSets:
 
     ``kept``: one row per usable segment (line_no, start_num, end_num, longitude,
     latitude, country, region, city). ``rejects``: (line_no, line, reason) for every
-    line that is not kept, except repeats of a kept line.
+    line that is not kept, except repeats of a kept line. ``bits`` is the bucket
+    width used for the overlap check and ``spread_rows`` the size of the repeated
+    table of all distinct segments at that width, an upper bound for ``kept``.
     """
 
     kept: DataFrame
     rejects: DataFrame
+    bits: int = 16
+    spread_rows: int | None = None
 
 
 def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> SegmentSets:
@@ -158,7 +162,9 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
     # overlap check, so they are written out once.
     from tallystream.session import materialize
 
-    flagged = flag_overlaps(materialize(unique, "distinct-segments"))
+    unique = materialize(unique, "distinct-segments")
+    bits, spread_rows = _choose_bits(unique)
+    flagged = flag_overlaps(unique, bits)
     kept = flagged.where(~F.col("overlaps")).drop("overlaps")
     overlapping = flagged.where(F.col("overlaps")).select(*key, F.lit(True).alias("overlap_key"))
     # Lines of an overlapping segment are rejected, every copy included.
@@ -172,6 +178,8 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
     return SegmentSets(
         kept.select("line_no", "start_num", "end_num", "longitude", "latitude", "country", "region", "city"),
         bad.unionByName(valid_rejects),
+        bits,
+        spread_rows,
     )
 
 
@@ -206,12 +214,17 @@ class SegmentIndex:
 
 
 def index_segments(kept: DataFrame, max_rows: int | None = None,
-                   broadcast_rows: int = BROADCAST_SEGMENT_ROWS) -> SegmentIndex:
+                   broadcast_rows: int = BROADCAST_SEGMENT_ROWS, bits: int | None = None,
+                   rows_bound: int | None = None) -> SegmentIndex:
     """Choose a bucket width and repeat the kept segments per bucket.
 
-    The width comes from ``_choose_bits``. The kept segments are written to the
-    shared folder first, so the parsing and overlap check run once.
+    Given ``bits`` and ``rows_bound`` (from ``parse_segments``: the kept segments
+    are a subset of the distinct ones measured there) the index is built lazily.
+    Otherwise the kept segments are written to the shared folder and measured
+    with ``_choose_bits``.
     """
+    if bits is not None and rows_bound is not None:
+        return SegmentIndex(_spread(kept, bits), bits, rows_bound, broadcast_rows)
     from tallystream.session import materialize
 
     kept = materialize(kept, "segments")
@@ -219,6 +232,21 @@ def index_segments(kept: DataFrame, max_rows: int | None = None,
     return SegmentIndex(_spread(kept, bits), bits, rows, broadcast_rows)
 
 
+def index_parsed(sets: SegmentSets, broadcast_rows: int = BROADCAST_SEGMENT_ROWS,
+                 write: bool = False) -> SegmentIndex:
+    """The join index of parsed segments, reusing the width and bound found while parsing.
+
+    With ``write`` the kept segments are first written to the shared folder: worth
+    it when the index serves many joins, such as every micro-batch of a stream.
+    """
+    kept = sets.kept
+    if write:
+        from tallystream.session import materialize
+
+        kept = materialize(kept, "segments")
+    return index_segments(kept, broadcast_rows=broadcast_rows, bits=sets.bits, rows_bound=sets.spread_rows)
+
+
 def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",
            segment_cols: tuple[str, ...] = ("line_no", "longitude", "latitude")) -> DataFrame:
     """Join requests (with ``ip_num``) to the segment holding their address.

@@ -51,7 +51,7 @@ def ip_location_job(spark: SparkSession, segments_path: str, requests_path: str,
     ``segments_path``, count requests per coordinate pair and append the counts to
     ``table`` over JDBC. Returns the counts."""
     seg_lines = _lines(spark, segments_path).withColumn("line_no", F.monotonically_increasing_id())
-    index = G.index_segments(G.parse_segments(seg_lines).kept)
+    index = G.index_parsed(G.parse_segments(seg_lines))
     counts = G.count_located(G.parse_requests(_lines(spark, requests_path)), index, (),
                              ("longitude", "latitude"), "total_count")
     counts = materialize(counts, "location-counts")

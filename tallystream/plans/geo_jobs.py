@@ -37,7 +37,7 @@ def _good(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, folder: str) -> G.SegmentIndex:
-    return G.index_segments(segments(spark, folder).kept)
+    return G.index_parsed(segments(spark, folder))
 
 
 def ip_segment_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,7 +128,7 @@ def feed_message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_stream_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream-location-hits")
-    index = G.index_segments(G.parse_segments(read_table(spark, folder, SEGMENT_TABLE)).kept)
+    index = G.index_parsed(G.parse_segments(read_table(spark, folder, SEGMENT_TABLE)), write=True)
     run_until_done(RS.start_location_hits(request_stream(spark, folder), index, sink, ck, DRAIN))
     return RS.read_location_hits(spark, sink)
 
