@@ -272,6 +272,21 @@ def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",
     return probe.join(seg, cond, how).drop("_key", "_bucket", "bucket", "_lo", "_hi")
 
 
+def sum_located(requests: DataFrame, index: SegmentIndex, value: str, by_segment: tuple[str, ...],
+                count_alias: str, sum_alias: str) -> DataFrame:
+    """Located requests and the sum of ``value`` per ``by_segment`` columns.
+
+    Like ``count_located``: rows are first combined per client text on each task,
+    so the join sees one row per distinct address.
+    """
+    pre = (requests.where(F.col("client").isNotNull())
+           .groupBy("client").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")))
+    joined = locate(pre.withColumn("ip_num", ipv4_to_number("client")), index, "inner", by_segment)
+    return joined.groupBy(*by_segment).agg(
+        F.sum("_n").cast("bigint").alias(count_alias),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias(sum_alias))
+
+
 def count_located(requests: DataFrame, index: SegmentIndex, by_request: tuple[str, ...],
                   by_segment: tuple[str, ...], alias: str) -> DataFrame:
     """Count located requests per ``by_request + by_segment`` columns.

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.numbers import digits_to_long
+from tallystream.functions.text import field_at, jvm_split
 from tallystream.operators import geo as G
 from tallystream.operators.words import approx_distinct_count
 from tallystream.session import materialize
@@ -115,6 +117,32 @@ def hits_by_location_without_replays(spark: SparkSession, folder: str) -> DataFr
     return G.count_located(once, _index(spark, folder), (), ("longitude", "latitude"), "total_count")
 
 
+def bytes_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Located requests and response bytes served per coordinate pair.
+
+    Bytes are field 5 of the request line when it is a digit string; other rows
+    still count as requests but add no bytes. Columns: ``longitude, latitude,
+    requests, bytes``.
+    """
+    fields = jvm_split("line", "|")
+    with_bytes = requests(spark, folder).withColumn("bytes", digits_to_long(field_at(fields, 5)))
+    return G.sum_located(with_bytes, _index(spark, folder), "bytes", ("longitude", "latitude"),
+                         "requests", "bytes")
+
+
+def top_request_urls(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most requested URLs (field 3 of the request line): ``rank, url, hits``.
+
+    Every row with a field 3 counts, repeats included; ties go to the smaller URL.
+    """
+    url = field_at(jvm_split("line", "|"), 3)
+    hits = (read_table(spark, folder, REQUEST_TABLE).select(url.alias("url")).where(F.col("url").isNotNull())
+            .groupBy("url").agg(F.count(F.lit(1)).alias("hits")))
+    order = [F.col("hits").desc(), F.col("url").asc()]
+    head = hits.orderBy(*order).limit(k)
+    return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "url", "hits")
+
+
 def late_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Requests stored in the log file of a later hour than their own request time.
 
@@ -299,6 +327,22 @@ SELECT log_file, byte_offset, request_time, file_hour,
 FROM t WHERE request_time IS NOT NULL AND date_trunc('hour', request_time) < file_hour
 """
 
+BYTES_BY_LOCATION_SQL = _GEO_CTE + """
+SELECT longitude, latitude, count(*)::BIGINT AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]+') THEN TRY_CAST(b AS BIGINT) END), 0)::BIGINT AS bytes
+FROM (SELECT longitude, latitude, string_split(rtrim(line, '|'), '|')[6] AS b FROM matched)
+GROUP BY longitude, latitude
+"""
+
+TOP_REQUEST_URLS_SQL = """
+WITH u AS (
+  SELECT (CASE WHEN line = '' THEN [''] WHEN rtrim(line, '|') = '' THEN []::VARCHAR[]
+               ELSE string_split(rtrim(line, '|'), '|') END)[4] AS url
+  FROM request_log)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, url) AS INTEGER) AS rank, url, count(*)::BIGINT AS hits
+FROM u WHERE url IS NOT NULL GROUP BY url ORDER BY rank LIMIT 10
+"""
+
 HITS_BY_RANGE_SQL = _GEO_CTE + """
 SELECT line_no, start_num, end_num, count(*)::BIGINT AS hits FROM matched GROUP BY ALL
 """

@@ -114,7 +114,8 @@ def test_range_join_plans_as_hash_join(spark, sf001):
 CASES = ["ip_segment_parse", "ip_segment_rejects", "request_client_ip", "ipv4_to_number", "request_ip_rejects",
          "request_range_match", "request_range_match_left", "hits_by_location", "hits_by_range",
          "unmatched_request_count", "distinct_ips_by_location", "top_locations", "hourly_location_hits",
-         "hits_by_city", "hits_by_location_without_replays", "late_request_rows"]
+         "hits_by_city", "hits_by_location_without_replays", "late_request_rows", "bytes_by_location",
+         "top_request_urls"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -122,7 +123,7 @@ CASES = ["ip_segment_parse", "ip_segment_rejects", "request_client_ip", "ipv4_to
 def test_reports_match_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(geo_jobs, name)(spark, folder), folder,
-                     getattr(geo_jobs, name.upper() + "_SQL"), ordered=name == "top_locations")
+                     getattr(geo_jobs, name.upper() + "_SQL"), ordered=name.startswith("top_"))
 
 
 def test_location_report_is_appended_to_the_database(spark, sf001):
