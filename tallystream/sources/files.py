@@ -26,12 +26,3 @@ def read_text_folder(spark: SparkSession, path: str, line_sep: str = "\n") -> Da
     return spark.read.option("lineSep", line_sep).text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
-
-
-def lines_of(table: DataFrame, path_col: str, line_no_col: str, line_col: str) -> DataFrame:
-    """Project a table of positioned lines to ``path, line_no, value``."""
-    return table.select(
-        F.col(path_col).alias("path"),
-        F.col(line_no_col).alias("line_no"),
-        F.col(line_col).alias("value"),
-    )

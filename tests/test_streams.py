@@ -187,3 +187,15 @@ def test_drained_event_time_windows_are_the_closed_ones(spark, sf001):
 def test_update_mode_changes_fold_back_to_the_totals(spark, sf001):
     changes = stream_jobs.running_word_count_update_mode(spark, sf001)
     assert_same_rows(WS.latest_totals(changes).select("word", "count"), sf001, stream_jobs.RUNNING_WORD_COUNT_SQL)
+
+
+def test_console_sink_runs_every_batch(spark, run_dirs):
+    from tallystream.streaming.sinks import start_console
+
+    inbox, _, ck = run_dirs
+    _write_batches(inbox, list(enumerate(BATCHES))[:2])
+    query = start_console(WS.stream_words(_lines(spark, inbox)), ck, rows=10, trigger=DRAIN)
+    run_until_done(query)
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(progress) == 2
+    assert "Console" in progress[0]["sink"]["description"]
