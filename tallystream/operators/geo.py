@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.ipv4 import ipv4_to_number
+from tallystream.functions.ipv4 import ipv4_to_number, ipv4_valid
 from tallystream.functions.numbers import digits_to_long
 from tallystream.functions.text import field_at, field_one, field_zero, jvm_split
 from tallystream.functions.times import floor_to_seconds, parse_iso_utc
@@ -185,16 +185,21 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
 
 def parse_requests(requests: DataFrame, line: str = "line") -> DataFrame:
     """Add ``client`` (field 1 or NULL), ``ip_num`` (NULL when invalid), ``request_time``
-    (field 0 as a UTC time, or NULL) and ``reason`` ('no_client', 'bad_address' or NULL)."""
+    (field 0 as a UTC time, or NULL) and ``reason`` ('no_client', 'bad_address' or NULL).
+
+    Select good rows with ``reason IS NULL`` rather than ``ip_num IS NOT NULL``.
+    """
     out = requests.select(
         "*",
         field_one(line, "|").alias("client"),
         parse_iso_utc(field_zero(line, "|")).alias("request_time"),
     )
     out = out.withColumn("ip_num", ipv4_to_number("client"))
+    # Validity is tested on the text (one regular expression), not on ``ip_num``, so
+    # filters on ``reason`` stay cheap when the optimizer pushes them into the scan.
     reason = (
         F.when(F.col("client").isNull(), F.lit("no_client"))
-        .when(F.col("ip_num").isNull(), F.lit("bad_address"))
+        .when(~ipv4_valid("client"), F.lit("bad_address"))
     )
     return out.withColumn("reason", reason)
 

@@ -35,7 +35,7 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _good(spark: SparkSession, folder: str) -> DataFrame:
-    return requests(spark, folder).where(F.col("ip_num").isNotNull())
+    return requests(spark, folder).where(F.col("reason").isNull())
 
 
 def _index(spark: SparkSession, folder: str) -> G.SegmentIndex:

@@ -74,7 +74,7 @@ def read_views_per_minute(spark: SparkSession, sink: str) -> DataFrame:
 
 def _client_numbers(request_lines: DataFrame, line_col: str) -> DataFrame:
     parsed = G.parse_requests(request_lines.select(line_col), line_col)
-    return parsed.where(F.col("ip_num").isNotNull()).select("ip_num")
+    return parsed.where(F.col("reason").isNull()).select("ip_num")
 
 
 def start_unique_clients(request_lines: DataFrame, sink: str, checkpoint: str,
