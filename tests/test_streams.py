@@ -141,8 +141,10 @@ CASES = ["socket_batch_word_count", "kafka_batch_word_count", "running_word_coun
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_drained_jobs_match_sql(spark, sf001, name):
-    assert_same_rows(getattr(stream_jobs, name)(spark, sf001), sf001, getattr(stream_jobs, name.upper() + "_SQL"))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_drained_jobs_match_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(getattr(stream_jobs, name)(spark, folder), folder, getattr(stream_jobs, name.upper() + "_SQL"))
 
 
 def test_approximate_running_clients(spark, odd):
