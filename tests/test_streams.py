@@ -201,3 +201,10 @@ def test_console_sink_runs_every_batch(spark, run_dirs):
     progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(progress) == 2
     assert "Console" in progress[0]["sink"]["description"]
+
+
+def test_socket_reader_is_lazy(spark):
+    from tallystream.sources.streams import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value", "timestamp"]
