@@ -55,19 +55,59 @@ def top_k(counts: DataFrame, k: int) -> DataFrame:
     return ranked.select("rank", *counts.columns)
 
 
-def rank_within(counts: DataFrame, group: Sequence[str], k: int | None = None) -> DataFrame:
+# Largest group ranked inside one task; larger groups are ranked with a global sort.
+MAX_GROUP_ROWS = 5_000_000
+
+
+def rank_within(counts: DataFrame, group: Sequence[str], k: int | None = None,
+                max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``*group, rank, word, count``: words ranked inside each group, top ``k`` or all.
 
     With a ``k`` Spark applies the rank limit on each map task before the shuffle
-    (window group limit), so only ``k`` rows per group and task are exchanged.
+    (window group limit), so at most ``k`` rows per group and task are exchanged.
+    Without one, every row is ranked: the largest group is measured first, and if
+    it has more than ``max_group_rows`` rows the ranking uses ``rank_all_within``,
+    which spreads a group over many tasks; otherwise a window per group is used.
     """
     w = Window.partitionBy(*group).orderBy(*count_order())
+    if k is None:
+        largest = counts.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        if largest > max_group_rows:
+            return rank_all_within(counts, group)
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked.select(*group, "rank", "word", "count")
 
 
+def rank_all_within(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``*group, rank, word, count``: every word ranked inside its group, no cut-off.
+
+    No group has to fit one task: the rows are sorted globally (range partitioning
+    splits a large group over several tasks), each sorted partition numbers its
+    rows consecutively, and a word's rank is its number minus the first number of
+    its group in that partition, plus the rows of its group in earlier partitions.
+    Those per-(group, partition) offsets form a table no larger than groups plus
+    partitions. The numbered rows are written to the shared folder once, so the
+    offsets and the rows come from the same sort.
+    """
+    from tallystream.session import materialize
+
+    order = [F.col(g).asc() for g in group] + count_order()
+    numbered = materialize(
+        counts.orderBy(*order).select(
+            *group, "word", "count",
+            F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq")),
+        "ranked-rows")
+    spans = numbered.groupBy(*group, "_part").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = numbered.join(offsets.select(*group, "_part", "_first", "_before"), [*group, "_part"])
+    rank = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return ranked.select(*group, rank.alias("rank"), "word", "count")
+
+
 def distinct_word_stats(words: DataFrame) -> DataFrame:
     """One row: ``words`` distinct (exact), ``total`` occurrences; one shuffle by word."""
     return word_counts(words).agg(

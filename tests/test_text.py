@@ -121,3 +121,14 @@ def test_heavy_hitters_with_few_counters(spark):
         true = words.count(w)
         assert true - slack <= c <= true
         assert true >= 0.1 * n - slack
+
+
+def test_ranking_spread_over_tasks_equals_window_ranking(spark, sf01):
+    from pyspark.sql import functions as F
+
+    counts = text_jobs.word_count_by_source(spark, sf01)
+    one_group = counts.withColumn("source", F.lit("all")).repartition(5)
+    for df in (counts, one_group):
+        spread = W.rank_within(df, ("source",), None, max_group_rows=0)
+        window = W.rank_within(df, ("source",), None)
+        assert sorted(tuple(r) for r in spread.collect()) == sorted(tuple(r) for r in window.collect())
