@@ -7,6 +7,7 @@ repeated rows included.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,8 +27,31 @@ LOCATION_TABLE = "iplocation"
 LOCATION_COLUMNS = ("longitude", "latitude", "total_count")
 
 
+# Parsed segment files of this process, by (application, path): the file listing
+# they were parsed from and the result. The segment file is small reference data
+# that many reports join against; it is parsed again whenever its files change.
+_PARSED_SEGMENTS: dict[tuple[str, str], tuple[tuple, G.SegmentSets]] = {}
+
+
+def _file_listing(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of every file under ``path``; contents are not read."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return tuple(sorted(tuple(r) for r in files.collect()))
+
+
 def segments(spark: SparkSession, folder: str) -> G.SegmentSets:
-    return G.parse_segments(read_table(spark, folder, SEGMENT_TABLE))
+    """The parsed segment table, reused while its files are unchanged."""
+    path = f"{folder.rstrip('/')}/{SEGMENT_TABLE}.parquet"
+    key = (spark.sparkContext.applicationId, path)
+    listing = _file_listing(spark, path)
+    cached = _PARSED_SEGMENTS.get(key)
+    if cached is not None and cached[0] == listing:
+        return cached[1]
+    parsed = G.parse_segments(read_table(spark, folder, SEGMENT_TABLE))
+    # The kept segments feed every join: write them once.
+    parsed = dataclasses.replace(parsed, kept=materialize(parsed.kept, "kept-segments"))
+    _PARSED_SEGMENTS[key] = (listing, parsed)
+    return parsed
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:

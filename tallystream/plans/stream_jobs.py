@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallystream.operators import geo as G
+from tallystream.plans import geo_jobs
 from tallystream.plans.geo_jobs import _GEO_CTE, HOURLY_LOCATION_HITS_SQL
 from tallystream.session import scratch_path
-from tallystream.sources.files import read_table
 from tallystream.sources.streams import KAFKA_SCHEMA, message_values, replay_files
 from tallystream.streaming import requeststreams as RS
 from tallystream.streaming import wordstreams as WS
@@ -23,7 +23,6 @@ from tallystream.streaming.sinks import read_snapshot, run_until_done
 
 FEED_TABLE = "feed_messages"
 REQUEST_TABLE = "request_log"
-SEGMENT_TABLE = "ip_segments"
 DRAIN = {"availableNow": True}
 REQUEST_LINE_SCHEMA = T.StructType([
     T.StructField("log_file", T.StringType()),
@@ -128,7 +127,7 @@ def feed_message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_stream_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream-location-hits")
-    index = G.index_parsed(G.parse_segments(read_table(spark, folder, SEGMENT_TABLE)), write=True)
+    index = G.index_parsed(geo_jobs.segments(spark, folder))
     run_until_done(RS.start_location_hits(request_stream(spark, folder), index, sink, ck, DRAIN))
     return RS.read_location_hits(spark, sink)
 

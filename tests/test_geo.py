@@ -176,3 +176,24 @@ def test_huge_bounds_do_not_blow_up_the_overlap_check(spark):
     assert sorted(r["line_no"] for r in sets.kept.collect()) == [1, 2, 3]
     assert sorted((r["line_no"], r["reason"]) for r in sets.rejects.collect()) == [(4, "overlap"), (5, "overlap")]
     assert _hits(spark, lines, ADDRESSES) == [("100.50", "20.10", 3), ("101.50", "21.10", 1)]
+
+
+def test_parsed_segments_follow_file_changes(spark):
+    import os
+    import tempfile
+    import time
+
+    import pandas as pd
+
+    folder = tempfile.mkdtemp(prefix="segments-")
+    path = os.path.join(folder, "ip_segments.parquet")
+
+    def write(lines):
+        pd.DataFrame({"line_no": list(range(1, len(lines) + 1)), "line": lines}).to_parquet(path, index=False)
+
+    write(SEGMENTS)
+    assert geo_jobs.ip_segment_parse(spark, folder).count() == 3
+    assert geo_jobs.ip_segment_parse(spark, folder).count() == 3
+    time.sleep(1.1)
+    write(SEGMENTS[:2])
+    assert geo_jobs.ip_segment_parse(spark, folder).count() == 2
