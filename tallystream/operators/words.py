@@ -7,9 +7,9 @@ spaces make empty words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,62 +134,33 @@ def approx_distinct(df: DataFrame, col: str, alias: str, by: Sequence[str] = (),
     return df.groupBy(*by).agg(agg) if by else df.agg(agg)
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with ``capacity`` counters.
+# Items a frequent-items sketch tracks per task. Its error is about 3.5/size of the
+# total count; ``HEAVY_HITTER_ERROR`` is a safe bound on it used for thresholds.
+HEAVY_HITTER_ITEMS = 8192
+HEAVY_HITTER_ERROR = 10.0 / HEAVY_HITTER_ITEMS
 
-    Each Arrow batch is counted with pandas and folded into the summary; when more
-    than ``capacity`` counters remain, the (capacity+1)-th largest value is
-    subtracted from all and the non-positive ones dropped. A word's counter then
-    undercounts it by at most n/(capacity+1) for the n words of the partition.
-    The partition's n is emitted as one extra row with a NULL word.
-    """
-
-    def prune(s: pd.Series) -> pd.Series:
-        if len(s) <= capacity:
-            return s
-        t = s.nlargest(capacity + 1).iloc[-1]
-        s = s - t
-        return s[s > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            counts = batch["word"].value_counts()
-            summary = prune(summary.add(counts, fill_value=0).astype("int64"))
-        words = list(summary.index.astype(object)) + [None]
-        yield pd.DataFrame({"word": words, "counter": list(summary.values) + [n]})
-
-    return summarise
 
-
-def heavy_hitters(words: DataFrame, support: float = 0.01, capacity: int = 1000) -> DataFrame:
+def heavy_hitters(words: DataFrame, support: float = 0.01, max_items: int = HEAVY_HITTER_ITEMS,
+                  error: float | None = None) -> DataFrame:
     """Words occurring at least ``support * N`` times, each with an estimated count.
 
-    Bounded memory: every task keeps at most ``capacity`` counters (Misra-Gries),
-    the summaries are merged by word (at most ``capacity`` rows per task cross the
-    shuffle), and the merged summary is pruned once more to ``capacity`` counters.
-    An estimate is below the true count by at most ``N / (capacity + 1)``; a word is
-    reported when its estimate reaches ``support*N - N/(capacity+1)``. So every word
-    with ``support*N`` occurrences is reported and none below that threshold is.
-
-    The merged summary is written to the shared folder (it is small) and two
-    scalars, ``N`` and the pruning cut, are read from it. Columns:
-    ``word, count_estimate``.
+    Bounded memory and one pass: a frequent-items sketch (``approx_top_k``) keeps at
+    most ``max_items`` items per task, sketches merge across tasks, and each
+    estimate is within ``error * N`` of the true count. A word is reported when its
+    estimate reaches ``(support - error) * N``: every word with ``support * N``
+    occurrences is reported, and none with fewer than ``(support - 2 * error) * N``.
+    At most ``1 / (support - 2 * error)`` words can qualify, so the sketch is asked
+    for that many. Columns: ``word, count_estimate``.
     """
-    from tallystream.session import materialize
-
-    local = words.select("word").mapInPandas(_misra_gries(capacity), "word string, counter long")
-    merged = materialize(local.groupBy("word").agg(F.sum("counter").alias("counter")), "heavy-hitters")
-    counters = merged.where(F.col("word").isNotNull())
-    n = merged.where(F.col("word").isNull()).agg(F.coalesce(F.sum("counter"), F.lit(0))).first()[0]
-    top = counters.orderBy(F.col("counter").desc()).limit(capacity + 1)
-    kept, smallest = top.agg(F.count(F.lit(1)), F.min("counter")).first()
-    cut = smallest if kept > capacity else 0
-    threshold = support * n - n / (capacity + 1)
-    estimate = (F.col("counter") - F.lit(cut)).cast("bigint")
-    return (
-        counters.select("word", estimate.alias("count_estimate"))
-        .where((F.col("count_estimate") > 0) & (F.col("count_estimate") >= F.lit(threshold)))
+    error = HEAVY_HITTER_ERROR * HEAVY_HITTER_ITEMS / max_items if error is None else error
+    if support <= 2 * error:
+        raise ValueError("support must exceed twice the sketch error; track more items")
+    k = min(max_items, math.ceil(1 / (support - 2 * error)) + 1)
+    summary = words.agg(
+        F.expr(f"approx_top_k(word, {k}, {max_items})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
     )
+    items = summary.select(F.explode("top").alias("t"), "n").select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("count_estimate"), "n")
+    return items.where(F.col("count_estimate") >= F.lit(support - error) * F.col("n")).select(
+        "word", "count_estimate")

@@ -70,7 +70,7 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter words (at least 1% of occurrences) with estimated counts."""
-    return W.heavy_hitters(_words(spark, folder), support=0.01, capacity=1000)
+    return W.heavy_hitters(_words(spark, folder), support=0.01)
 
 
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:

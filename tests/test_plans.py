@@ -8,7 +8,7 @@ from tallystream.plans import geo_jobs, people_jobs, text_jobs, weblog_jobs
 
 REPORTS = [
     (text_jobs, ["word_count_sorted", "text_tokens", "word_count_drop_empty", "top3_words", "distinct_word_count",
-                 "approx_distinct_words", "word_count_by_source", "top_words_per_source"]),
+                 "approx_distinct_words", "approx_top_words", "word_count_by_source", "top_words_per_source"]),
     (weblog_jobs, ["page_views", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
                    "approx_unique_visitors", "hourly_page_views", "hourly_unique_visitors",
                    "approx_hourly_unique_visitors", "access_bad_lines", "page_views_without_replays"]),
