@@ -11,6 +11,9 @@ to fail the job, as the caller chooses.
 
 from __future__ import annotations
 
+import dataclasses
+import typing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +39,6 @@ def schema_of(record_type) -> T.StructType:
     """A ``StructType`` from a dataclass: ``int`` fields become non-null INT, ``str``
     fields nullable STRING, ``float`` DOUBLE, ``bool`` BOOLEAN (``Optional`` makes
     any field nullable)."""
-    import dataclasses
-    import typing
-
     fields = []
     for f in dataclasses.fields(record_type):
         tp, nullable = f.type, False
