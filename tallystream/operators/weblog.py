@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallystream.functions.text import first_word
 from tallystream.functions.times import floor_to_seconds, parse_access_time
 from tallystream.operators.words import approx_distinct_count
+from tallystream.session import materialize
 
 
 def with_visitor(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -93,3 +94,58 @@ def hourly_unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFram
 def approx_hourly_unique_visitors(lines: DataFrame, line_col: str = "line") -> DataFrame:
     timed = with_hour(good_visits(lines.select(line_col), line_col), line_col).where(F.col("hour").isNotNull())
     return timed.groupBy("hour").agg(approx_distinct_count("visitor").alias("uv_estimate"))
+
+
+def visits(events: DataFrame, key: str = "visitor", time: str = "ts", gap_seconds: int = 1800) -> DataFrame:
+    """Group each key's events into visits: a new visit starts after more than
+    ``gap_seconds`` without an event. Columns: ``key, visit_start, visit_end, views``.
+
+    No key has to fit one task. The events are sorted globally by (key, time) and
+    numbered in order; each sorted partition finds every row's predecessor
+    locally. A table with one row per partition (its first and last rows and its
+    last local visit start) decides whether each partition's first row starts a
+    visit and which visit runs into it from earlier partitions. A visit is named
+    by the number of its first row, and visits are then plain aggregates.
+    """
+    gap_micros = gap_seconds * 1_000_000
+
+    def starts_after(prev_k, prev_t, k, t):
+        return prev_k.isNull() | (prev_k != k) | (F.unix_micros(t) - F.unix_micros(prev_t) > gap_micros)
+
+    numbered = materialize(
+        events.select(F.col(key).alias("_k"), F.col(time).alias("_t"))
+        .orderBy("_k", "_t")
+        .select("_k", "_t", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq")),
+        "visit-rows")
+    in_part = Window.partitionBy("_part").orderBy("_seq")
+    local = numbered.select("*", F.lag("_k").over(in_part).alias("_pk"), F.lag("_t").over(in_part).alias("_pt"))
+    # Starts decided inside the partition; a partition's first row is settled below.
+    local = local.withColumn(
+        "_start", F.col("_pk").isNotNull() & starts_after(F.col("_pk"), F.col("_pt"), F.col("_k"), F.col("_t")))
+
+    parts = local.groupBy("_part").agg(
+        F.min_by(F.struct("_k", "_t", "_seq"), F.col("_seq")).alias("_first"),
+        F.max_by(F.struct("_k", "_t"), F.col("_seq")).alias("_last"),
+        F.max(F.when(F.col("_start"), F.col("_seq"))).alias("_last_local_start"),
+    )
+    by_part = Window.orderBy("_part")
+    prev = F.lag("_last").over(by_part)
+    parts = parts.select(
+        "_part", "_first", "_last_local_start",
+        starts_after(prev["_k"], prev["_t"], F.col("_first._k"), F.col("_first._t")).alias("_first_starts"),
+    )
+    last_start = F.coalesce(F.col("_last_local_start"),
+                            F.when(F.col("_first_starts"), F.col("_first._seq")))
+    carried = parts.select(
+        "_part", "_first_starts",
+        F.max(last_start).over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    # One row per non-empty partition: a proven, small broadcast.
+    joined = local.join(F.broadcast(carried), "_part")
+    is_start = F.when(F.col("_pk").isNull(), F.col("_first_starts")).otherwise(F.col("_start"))
+    running = in_part.rowsBetween(Window.unboundedPreceding, 0)
+    local_visit = F.max(F.when(is_start, F.col("_seq"))).over(running)
+    labelled = joined.withColumn("_visit", F.coalesce(local_visit, F.col("_carry")))
+    return labelled.groupBy("_k", "_visit").agg(
+        F.min("_t").alias("visit_start"), F.max("_t").alias("visit_end"), F.count(F.lit(1)).alias("views"),
+    ).select(F.col("_k").alias(key), "visit_start", "visit_end", "views")

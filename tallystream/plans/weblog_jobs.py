@@ -7,7 +7,9 @@ Repeated rows (the same file and offset) are counted as often as they appear.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystream.functions.times import parse_access_time
 from tallystream.operators import weblog as L
 from tallystream.sources.files import read_table
 
@@ -63,6 +65,16 @@ def page_views_without_replays(spark: SparkSession, folder: str) -> DataFrame:
     return L.page_views(_log(spark, folder).select("log_file", "byte_offset").dropDuplicates())
 
 
+def visits_per_visitor(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Page views grouped into visits: a visitor's new visit starts after more than
+    ``gap_seconds`` (30 minutes) without a request. Good lines with a request time
+    only; repeated rows count as views. Columns: ``visitor, visit_start,
+    visit_end, views``."""
+    timed = L.good_visits(_log(spark, folder)).select(
+        "visitor", parse_access_time("line").alias("ts")).where(F.col("ts").isNotNull())
+    return L.visits(timed, "visitor", "ts", gap_seconds)
+
+
 def access_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.bad_lines(_log(spark, folder)).select("log_file", "byte_offset", "line")
 
@@ -114,6 +126,24 @@ SELECT hour, count(DISTINCT visitor)::BIGINT AS uv FROM t
 WHERE hour IS NOT NULL AND visitor IS NOT NULL GROUP BY hour
 """
 
+VISITS_PER_VISITOR_SQL = _VISITS_CTE + """,
+e AS (
+  SELECT visitor, log_file, byte_offset,
+         CASE WHEN regexp_full_match(time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+              THEN make_timestamp(epoch_us(try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z'))) END AS ts
+  FROM v WHERE visitor IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS st
+  FROM e WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY visitor ORDER BY ts, log_file, byte_offset)),
+n AS (
+  SELECT *, sum(st) OVER (PARTITION BY visitor ORDER BY ts, log_file, byte_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
+  FROM s)
+SELECT visitor, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS views
+FROM n GROUP BY visitor, visit_no
+"""
+
 ACCESS_BAD_LINES_SQL = _VISITS_CTE + """
 SELECT log_file, byte_offset, line FROM v WHERE visitor IS NULL
 """

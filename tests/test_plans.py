@@ -11,7 +11,8 @@ REPORTS = [
                  "approx_distinct_words", "approx_top_words", "word_count_by_source", "top_words_per_source"]),
     (weblog_jobs, ["page_views", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
                    "approx_unique_visitors", "hourly_page_views", "hourly_unique_visitors",
-                   "approx_hourly_unique_visitors", "access_bad_lines", "page_views_without_replays"]),
+                   "approx_hourly_unique_visitors", "access_bad_lines", "page_views_without_replays",
+                   "visits_per_visitor"]),
     (geo_jobs, ["ip_segment_parse", "ip_segment_rejects", "request_range_match", "request_range_match_left",
                 "hits_by_location", "hits_by_range", "unmatched_request_count", "distinct_ips_by_location",
                 "approx_unique_ips_by_location", "top_locations", "hourly_location_hits", "hits_by_city",

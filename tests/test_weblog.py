@@ -32,7 +32,7 @@ def test_hour_of_access_time(spark):
 
 
 CASES = ["page_views", "page_views_without_replays", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
-         "hourly_page_views", "hourly_unique_visitors", "access_bad_lines"]
+         "hourly_page_views", "hourly_unique_visitors", "access_bad_lines", "visits_per_visitor"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -50,3 +50,35 @@ def test_approximate_visitors_within_five_percent(spark, odd):
     hourly = {r[0]: r[1] for r in weblog_jobs.hourly_unique_visitors(spark, odd).collect()}
     for hour, e in weblog_jobs.approx_hourly_unique_visitors(spark, odd).collect():
         assert abs(e - hourly[hour]) <= 0.05 * hourly[hour]
+
+
+def _visits_by_hand(events, gap):
+    out = []
+    for key in sorted({k for k, _ in events}):
+        times = sorted(t for k, t in events if k == key)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if (t - prev).total_seconds() > gap:
+                out.append((key, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.append((key, start, prev, n))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+def test_visits_match_a_plain_loop(spark, partitions):
+    import datetime as dt
+    import random
+
+    # Made-up events: three visitors, one of them holding most rows, with ties.
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 11, 2)
+    events = [(rnd.choice(["a", "a", "a", "b", "c"]), base + dt.timedelta(seconds=rnd.randrange(0, 20000, 30)))
+              for _ in range(400)]
+    df = spark.createDataFrame(events, "visitor string, ts timestamp").repartition(partitions)
+    for gap in (60, 600):
+        got = sorted(tuple(r) for r in L.visits(df, gap_seconds=gap).collect())
+        assert got == _visits_by_hand(events, gap)
