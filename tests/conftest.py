@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are converted with the process time zone; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
