@@ -167,6 +167,20 @@ def top_request_urls(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "url", "hits")
 
 
+def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Request lines per hour of request time and HTTP status class (``2xx``, ``4xx``, ...).
+
+    The status is field 4 of the request line, three digits from 100 to 599; lines
+    without a request time or such a status are left out. Columns: ``hour,
+    status_class, requests``.
+    """
+    status = field_at(jvm_split("line", "|"), 4)
+    timed = G.with_hour(requests(spark, folder).where(F.col("request_time").isNotNull()))
+    classes = timed.select("hour", status.alias("status")).where(F.col("status").rlike(r"^[1-5][0-9]{2}\z"))
+    return (classes.select("hour", F.concat(F.substring("status", 1, 1), F.lit("xx")).alias("status_class"))
+            .groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("requests")))
+
+
 def late_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Requests stored in the log file of a later hour than their own request time.
 
@@ -358,6 +372,21 @@ FROM (SELECT longitude, latitude, string_split(rtrim(line, '|'), '|')[6] AS b FR
 GROUP BY longitude, latitude
 """
 
+HOURLY_STATUS_COUNTS_SQL = r"""
+WITH r AS (
+  SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, '|') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, '|'), '|') END AS f
+  FROM request_log),
+t AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN date_trunc('hour', try_strptime(f[1], '%Y-%m-%dT%H:%M:%SZ')) END AS hour,
+         f[5] AS status
+  FROM r)
+SELECT hour, substr(status, 1, 1) || 'xx' AS status_class, count(*)::BIGINT AS requests
+FROM t WHERE hour IS NOT NULL AND regexp_full_match(status, '[1-5][0-9]{2}')
+GROUP BY ALL
+"""
+
 TOP_REQUEST_URLS_SQL = """
 WITH u AS (
   SELECT (CASE WHEN line = '' THEN [''] WHEN rtrim(line, '|') = '' THEN []::VARCHAR[]

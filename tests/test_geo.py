@@ -115,7 +115,7 @@ CASES = ["ip_segment_parse", "ip_segment_rejects", "request_client_ip", "ipv4_to
          "request_range_match", "request_range_match_left", "hits_by_location", "hits_by_range",
          "unmatched_request_count", "distinct_ips_by_location", "top_locations", "hourly_location_hits",
          "hits_by_city", "hits_by_location_without_replays", "late_request_rows", "bytes_by_location",
-         "top_request_urls"]
+         "top_request_urls", "hourly_status_counts"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -16,7 +16,8 @@ REPORTS = [
     (geo_jobs, ["ip_segment_parse", "ip_segment_rejects", "request_range_match", "request_range_match_left",
                 "hits_by_location", "hits_by_range", "unmatched_request_count", "distinct_ips_by_location",
                 "approx_unique_ips_by_location", "top_locations", "hourly_location_hits", "hits_by_city",
-                "late_request_rows", "bytes_by_location", "top_request_urls"]),
+                "late_request_rows", "bytes_by_location", "top_request_urls",
+                "hourly_status_counts"]),
     (people_jobs, ["person_records_comma", "person_bad_rows", "person_strict_sorted", "persons_over_30_count",
                    "persons_per_age", "person_first_rows"]),
 ]
