@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.functions.text import _col
+from tallystream.functions.text import as_column
 
 # One part: 1 to 3 ASCII digits with a value 0 to 255 (leading zeros allowed).
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01][0-9]{2}|[0-9]{1,2})"
@@ -19,7 +19,7 @@ def ipv4_valid(c: str | Column) -> Column:
     One regular expression, so filters on validity stay cheap even when the
     optimizer copies them into the scan.
     """
-    return _col(c).rlike(_VALID_IPV4)
+    return as_column(c).rlike(_VALID_IPV4)
 
 
 def ipv4_to_number(c: str | Column) -> Column:
@@ -28,7 +28,7 @@ def ipv4_to_number(c: str | Column) -> Column:
     ``1.2.3``, ``1.2.3.256``, ``' 10.4.5.6'`` and IPv6 text are invalid; leading
     zeros are allowed (``010.037.7.9`` is 10.37.7.9).
     """
-    c = _col(c)
+    c = as_column(c)
     parts = F.split(c, r"\.", -1)
     octets = [F.element_at(parts, i + 1).try_cast("bigint") for i in range(4)]
     number = (

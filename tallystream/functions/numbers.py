@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.functions.text import _col
+from tallystream.functions.text import as_column
 
 # Optional surrounding white space, optional sign, ASCII digits.
 _INT_WITH_SPACES = r"^\s*([+-]?[0-9]+)\s*\z"
@@ -21,15 +21,15 @@ _DIGITS = r"^[0-9]+\z"
 
 def parse_int32(c: str | Column) -> Column:
     """32-bit integer from text with optional surrounding white space and sign, else NULL."""
-    return F.regexp_extract(_col(c), _INT_WITH_SPACES, 1).try_cast("int")
+    return F.regexp_extract(as_column(c), _INT_WITH_SPACES, 1).try_cast("int")
 
 
 def parse_int32_plain(c: str | Column) -> Column:
     """32-bit integer from a bare optional sign and digits (no spaces), else NULL."""
-    return F.regexp_extract(_col(c), _INT_PLAIN, 1).try_cast("int")
+    return F.regexp_extract(as_column(c), _INT_PLAIN, 1).try_cast("int")
 
 
 def digits_to_long(c: str | Column) -> Column:
     """64-bit integer from a plain ASCII digit string, else NULL (also on overflow)."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(_DIGITS), c.try_cast("bigint"))

@@ -20,7 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: str | Column) -> Column:
+def as_column(c: str | Column) -> Column:
+    """A column given by name or as a ``Column``."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -40,7 +41,7 @@ def jvm_split(c: str | Column, sep: str) -> Column:
     """
     if len(sep) != 1:
         raise ValueError("separator must be one character")
-    c = _col(c)
+    c = as_column(c)
     trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
@@ -65,7 +66,7 @@ def first_word(c: str | Column) -> Column:
     An empty line gives the empty word, a leading space gives the empty word, and a
     line of only spaces has no field 0 (NULL).
     """
-    c = _col(c)
+    c = as_column(c)
     return (
         F.when(c == F.lit(""), F.lit(""))
         .when(F.rtrim(c, F.lit(" ")) == F.lit(""), F.lit(None).cast("string"))
@@ -75,14 +76,14 @@ def first_word(c: str | Column) -> Column:
 
 def field_one(c: str | Column, sep: str) -> Column:
     """Field 1 of ``jvm_split(c, sep)`` (NULL when it has no field 1), without an array."""
-    c = _col(c)
+    c = as_column(c)
     has_two = F.instr(F.rtrim(c, F.lit(sep)), sep) > 0
     return F.when(has_two, F.substring_index(F.substring_index(c, sep, 2), sep, -1))
 
 
 def field_zero(c: str | Column, sep: str) -> Column:
     """Field 0 of ``jvm_split(c, sep)`` (NULL when the line has no field), without an array."""
-    c = _col(c)
+    c = as_column(c)
     return (
         F.when(c == F.lit(""), F.lit(""))
         .when(F.rtrim(c, F.lit(sep)) == F.lit(""), F.lit(None).cast("string"))
@@ -97,7 +98,7 @@ def leading_fields(c: str | Column, sep: str, n: int) -> Column:
     not cut into pieces). Field ``i < n`` exists exactly when it exists in the full
     JVM split, because trailing separators are trimmed first.
     """
-    c = _col(c)
+    c = as_column(c)
     trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))

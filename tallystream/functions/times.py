@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.functions.text import _col
+from tallystream.functions.text import as_column
 
 _ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _CLF_TIME = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
@@ -15,13 +15,13 @@ _BRACKETED = r"^[^\[]*\[([^\]]*)\]"
 
 def parse_iso_utc(c: str | Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SSZ`` (UTC) to TIMESTAMP, NULL when it does not match."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(_ISO_UTC), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
 def parse_access_time(line: str | Column) -> Column:
     """Request time of a common-log-format line, ``[dd/Mon/yyyy:HH:MM:SS +zzzz]``."""
-    text = F.regexp_extract(_col(line), _BRACKETED, 1)
+    text = F.regexp_extract(as_column(line), _BRACKETED, 1)
     return F.when(
         text.rlike(_CLF_TIME), F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     )
@@ -29,6 +29,6 @@ def parse_access_time(line: str | Column) -> Column:
 
 def floor_to_seconds(ts: str | Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` holding ``ts`` (UTC, half-open)."""
-    micros = F.unix_micros(_col(ts))
+    micros = F.unix_micros(as_column(ts))
     step = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, step))
