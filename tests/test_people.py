@@ -84,3 +84,17 @@ def test_loading_a_table_twice_appends(spark, sf001):
     table = f"{fresh_database(spark)}.`user`"
     once = people_jobs.load_people_table(spark, sf001, table, 1).count()
     assert people_jobs.load_people_table(spark, sf001, table, 1).count() == 2 * once
+
+
+def test_partitioned_database_read_returns_every_row(spark, sf001):
+    from tallystream.sources.jdbc import in_process_database, jdbc_append, jdbc_read
+
+    url, props = in_process_database(spark, "partitioned_read")
+    rows = people_jobs.person_records_comma(spark, sf001)
+    jdbc_append(rows, url, "people", props, max_connections=2)
+    low, high = rows.agg({"id": "min"}).first()[0], rows.agg({"id": "max"}).first()[0]
+    split = jdbc_read(spark, url, "people", props, partition_column="id", lower_bound=low,
+                      upper_bound=high, num_partitions=4)
+    assert "numPartitions=4" in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in split.select("id", "name", "age").collect()) == sorted(
+        tuple(r) for r in rows.collect())
