@@ -21,7 +21,8 @@ SCRIPT = textwrap.dedent('''
                      "jdbc:derby:;databaseName=" + os.path.join(here, "metastore_db") + ";create=true")
              .config("spark.driver.extraJavaOptions", "-Dderby.system.home=" + here)
              .enableHiveSupport().getOrCreate())
-    spark.sparkContext.setCheckpointDir(os.path.join(here, "checkpoints"))
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(os.path.join(here, "checkpoints"))
     assert spark.conf.get("spark.sql.catalogImplementation") == "hive"
     from tallystream.plans import people_jobs
     from tests.oracle import assert_same_rows
