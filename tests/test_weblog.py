@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallystream.operators import weblog as L
 from tallystream.plans import weblog_jobs
@@ -82,3 +84,17 @@ def test_visits_match_a_plain_loop(spark, partitions):
     for gap in (60, 600):
         got = sorted(tuple(r) for r in L.visits(df, gap_seconds=gap).collect())
         assert got == _visits_by_hand(events, gap)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=0, max_value=5000)),
+                min_size=1, max_size=80),
+       st.integers(min_value=1, max_value=12), st.sampled_from([0, 30, 300]))
+def test_visits_on_random_events(spark, raw, partitions, gap):
+    import datetime as dt
+
+    # Made-up events: few visitors, many ties and gaps of every size.
+    base = dt.datetime(2026, 11, 2)
+    events = [(k, base + dt.timedelta(seconds=s)) for k, s in raw]
+    df = spark.createDataFrame(events, "visitor string, ts timestamp").repartition(partitions)
+    assert sorted(tuple(r) for r in L.visits(df, gap_seconds=gap).collect()) == _visits_by_hand(events, gap)
