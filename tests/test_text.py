@@ -122,3 +122,19 @@ def test_heavy_hitters_with_a_small_sketch(spark):
         true = words.count(w)
         assert abs(c - true) <= error * n
         assert true >= (0.15 - 2 * error) * n
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2"]), st.text(alphabet="abcxyz", min_size=1, max_size=3),
+                          st.integers(min_value=1, max_value=6)), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=9))
+def test_spread_ranking_on_random_counts(spark, raw, partitions):
+    # Made-up counts: one row per (group, word), many ties in count.
+    rows = list({(g, w): (g, w, c) for g, w, c in raw}.values())
+    df = spark.createDataFrame(rows, "source string, word string, count long").repartition(partitions)
+    got = sorted(tuple(r) for r in W.rank_all_within(df, ("source",)).collect())
+    expected = []
+    for g in sorted({r[0] for r in rows}):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1].encode()))
+        expected += [(g, i + 1, w, c) for i, (_, w, c) in enumerate(ordered)]
+    assert got == sorted(expected)
