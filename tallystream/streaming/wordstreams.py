@@ -174,11 +174,16 @@ def start_hot_words(lines: DataFrame, sink: str, checkpoint: str, length_seconds
               .select(F.col("window.start").alias("window_start"), "word", "count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_within(batch, ("window_start",), None)
-        if output_mode == "complete":
-            snapshot_writer(sink)(ranked, batch_id)
-        else:
-            increments_writer(lambda b: b, sink)(ranked, batch_id)
+        # The batch is read twice (group sizes, then the ranking); keep it for the call.
+        batch.persist()
+        try:
+            ranked = rank_within(batch, ("window_start",), None)
+            if output_mode == "complete":
+                snapshot_writer(sink)(ranked, batch_id)
+            else:
+                increments_writer(lambda b: b, sink)(ranked, batch_id)
+        finally:
+            batch.unpersist()
         if print_rows:
             print(f"-------- batch {batch_id} --------")
             spark = batch.sparkSession
