@@ -103,3 +103,15 @@ def test_command_line_writes_a_table(spark, people_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "words")
     main(["words", people_dir, "--out", out])
     assert spark.read.parquet(out).count() == 5
+
+
+def test_command_line_locates_requests(spark, sf001, text_dirs):
+    from tallystream.sources.jdbc import DERBY_DRIVER, jdbc_read
+
+    url, props = in_process_database(spark, "cli_locations")
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "locations")
+    main(["ip-location", text_dirs["segments"], text_dirs["requests"], "--url", url,
+          "--property", f"driver={DERBY_DRIVER}", "--out", out])
+    assert_same_rows(spark.read.parquet(out), sf001, geo_jobs.HITS_BY_LOCATION_SQL)
+    stored = jdbc_read(spark, url, "iplocation", props).select("longitude", "latitude", "total_count")
+    assert_same_rows(stored, sf001, geo_jobs.HITS_BY_LOCATION_SQL)
