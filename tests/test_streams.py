@@ -174,8 +174,6 @@ def test_compaction_keeps_the_counts(spark, run_dirs):
 
 
 def test_drained_event_time_windows_are_the_closed_ones(spark, sf001):
-    from tests.oracle import duck
-
     # One micro-batch reads the whole table; the watermark then moves to the latest
     # time and closes every window that ends at or before it.
     got = stream_jobs.event_time_word_count_append(spark, sf001)
