@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: Characters of text that one piece holds at most, unless a single text is longer.
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 1_500_000
 
 
 def text_chunks(batch: pa.Array) -> Iterator[list[str]]:
@@ -23,3 +23,9 @@ def text_chunks(batch: pa.Array) -> Iterator[list[str]]:
         size += len(text)
     if chunk:
         yield chunk
+
+
+def row_slices(batch: pa.Array, rows: int = 1000) -> Iterator[pa.Array]:
+    """A batch in slices of at most ``rows`` rows."""
+    for start in range(0, len(batch), rows):
+        yield batch[start : start + rows]

@@ -22,12 +22,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import text_chunks
+from tallystream.llm.batches import row_slices, text_chunks
 
 #: Stands between two words in the symbol array; no pair with it can merge.
 GAP = 0xFFFF
 #: Stretches of text kept per task before the table of known ones starts anew.
-KNOWN_PARTS = 600_000
+KNOWN_PARTS = 150_000
 
 
 def byte_letters() -> list[str]:
@@ -200,10 +200,9 @@ def encode(text: Column, vocabulary_json: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary.read(vocabulary_json))
         for batch in batches:
-            parts = [encoder.encode(texts) for texts in text_chunks(batch)]
-            sizes = np.concatenate([[0], *(s for _, s in parts)])
-            ids = np.concatenate([np.array([], np.int32), *(i for i, _ in parts)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(ids, pa.int32()))
+            for texts in text_chunks(batch):
+                ids, sizes = encoder.encode(texts)
+                yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids, pa.int32()))
 
     return encoded(text)
 
@@ -218,8 +217,8 @@ def decode(ids: Column, vocabulary_json: str) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = np.array(Vocabulary.read(vocabulary_json).tokens, object)
-        for batch in batches:
-            lists = (row.values for row in batch)
+        for part in chain.from_iterable(map(row_slices, batches)):
+            lists = (row.values for row in part)
             yield pa.array([None if x is None else join_tokens(tokens, x) for x in lists], pa.string())
 
     return decoded(ids)

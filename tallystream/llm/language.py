@@ -30,9 +30,9 @@ PIECE_LETTERS = 6
 #: Probability share of letters that the vocabulary or the fitted texts lack.
 UNSEEN = 1e-6
 #: Words that one pass works on.
-BLOCK = 20_000
+BLOCK = 10_000
 #: Stretches of text kept per task before the table of known ones starts anew.
-KNOWN_PARTS = 600_000
+KNOWN_PARTS = 150_000
 #: Of the polynomial hash that finds pieces inside words.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -181,11 +181,11 @@ def identify(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang string, score double>")
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScores(model)
-        for batch in batches:
-            scores = np.concatenate([np.zeros((0, len(model.languages))), *map(scorer.texts, text_chunks(batch))])
+        for texts in chain.from_iterable(map(text_chunks, batches)):
+            scores = scorer.texts(texts)
             best = scores.argmax(axis=1)
             share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-            known = np.array([bool(LETTER.search(x.as_py() or "")) for x in batch], bool)
+            known = np.array([bool(LETTER.search(t)) for t in texts], bool)
             names = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0), pa.float64())], ["lang", "score"]

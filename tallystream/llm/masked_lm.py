@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.llm.batches import row_slices
 from tallystream.session import materialize
 
 TOKENS, CLASSES, WIDTH, WINDOW = 1 << 14, 64, 16, 2
@@ -122,8 +123,8 @@ def fit_masked_model(docs: DataFrame, text: str = "text", rounds: int = 1, rate:
         def train(batches: Iterator[pa.RecordBatch], model: MaskedModel = model, turn: int = turn) -> Iterator[pa.RecordBatch]:
             own, seen = model.with_flat(model.flat()), 0
             past = [np.zeros_like(w) for w in own.weights()]
-            for batch in batches:
-                line, places, _ = in_context(batch.column(0))
+            for part in (part for batch in batches for part in row_slices(batch.column(0))):
+                line, places, _ = in_context(part)
                 places = np.random.default_rng([turn, len(line)]).permutation(places)[: -(-len(places) // MASKED)]
                 for start in range(0, len(places), TRAINED_TOGETHER):
                     at = places[start : start + TRAINED_TOGETHER]
@@ -147,8 +148,8 @@ def score_texts(text: Column, model: MaskedModel) -> Column:
 
     @F.arrow_udf("struct<words long, log_likelihood double>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            line, places, sizes = in_context(batch)
+        for part in (part for batch in batches for part in row_slices(batch)):
+            line, places, sizes = in_context(part)
             logs = [np.zeros(1)]
             for start in range(0, len(places), BATCH):
                 at = places[start : start + BATCH]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import text_chunks
+from tallystream.llm.batches import row_slices
 from tallystream.llm.components import connected_components
 from tallystream.session import materialize
 
@@ -109,8 +109,8 @@ def band_keys(words: Column, shingle: int) -> Column:
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [batch[i : i + 500] for i in range(0, len(batch), 500)]
-            yield pa.concat_arrays([bands_of(p, shingle) for p in parts] or [pa.array([], pa.list_(pa.int64()))])
+            for part in row_slices(batch, 500):
+                yield bands_of(part, shingle)
 
     return keys(words)
 
