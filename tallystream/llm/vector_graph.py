@@ -86,15 +86,17 @@ class Graph:
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (query row, vector) with a cosine of ``least`` that are found.
 
-        Starts from a beam; where it holds such vectors, it grows without limit through
-        the links of all of them until they lead to no others.
+        Starts from a beam; where it holds such vectors or ones half as near, it grows
+        without limit through the links of all of them until they lead to no others.
         """
+        follow = 2 * least - 1
         nodes, score = self.beam(queries, width)
-        row, col = np.nonzero(score >= least)
+        row, col = np.nonzero(score >= follow)
+        score = score[row, col]
         node, found, n = nodes[row, col], [], len(self.unit)
         seen = np.sort(row * n + node)
         while len(row):
-            found.append((row, node))
+            found.append((row[score >= least], node[score >= least]))
             begin, end = self.more[node], self.more[node + 1]
             sizes = end - begin
             at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -102,11 +104,11 @@ class Graph:
             keys = keys[seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys]
             seen = np.sort(np.concatenate([seen, keys]))
             row, node = keys // n, keys % n
-            near = np.concatenate([
-                np.einsum("ij,ij->i", self.unit[node[i : i + 100_000]], queries[row[i : i + 100_000]]) >= least
+            score = np.concatenate([
+                np.einsum("ij,ij->i", self.unit[node[i : i + 100_000]], queries[row[i : i + 100_000]])
                 for i in range(0, len(row), 100_000)
-            ] or [np.zeros(0, bool)])
-            row, node = row[near], node[near]
+            ] or [np.zeros(0)])
+            row, node, score = row[score >= follow], node[score >= follow], score[score >= follow]
         return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (row, node)
 
 
