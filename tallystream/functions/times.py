@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystream.functions.text import as_column
 
 _ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-_CLF_TIME = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
+_CLF_TIME = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000\z"
 # The text between the first '[' and the next ']'.
 _BRACKETED = r"^[^\[]*\[([^\]]*)\]"
 
@@ -20,7 +20,7 @@ def parse_iso_utc(c: str | Column) -> Column:
 
 
 def parse_access_time(line: str | Column) -> Column:
-    """Request time of a common-log-format line, ``[dd/Mon/yyyy:HH:MM:SS +zzzz]``."""
+    """Request time of a common-log-format line, ``[dd/Mon/yyyy:HH:MM:SS +0000]``; NULL in another zone."""
     text = F.regexp_extract(as_column(line), _BRACKETED, 1)
     return F.when(
         text.rlike(_CLF_TIME), F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))

@@ -7,17 +7,16 @@ as text ('12.5' and '12.50' are different places).
 
 The lookup is a range join: each request gets the segment with
 ``start_num <= ip_num <= end_num``. A bare BETWEEN join would plan as a nested
-loop, so both sides get an equi-key: a request's bucket is ``ip_num >> bits`` and a
+loop, so both sides get an equi-key: a request's bucket is ``ip_num >> 16`` and a
 segment is repeated once per bucket it covers. Kept segments are disjoint, so the
-repeated table has at most ``segments + 2^(32-bits)`` rows - a proven bound that
-decides whether it is broadcast.
+repeated table has at most ``segments + 2^16`` rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.ipv4 import ipv4_to_number, ipv4_valid
@@ -29,34 +28,10 @@ from tallystream.session import materialize
 # Coordinates: optional minus, digits, optional fraction.
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Largest repeated segment table that is broadcast to every task (rows).
-BROADCAST_SEGMENT_ROWS = 2_000_000
-# Bucket widths tried, finest first; a coarser one is used when overlapping or very
-# wide segments would repeat too often. At 63 bits every bound falls in bucket 0.
-_BUCKET_BITS = (16, 20, 24, 32, 40, 48, 56, 63)
-
-
-def _choose_bits(segments: DataFrame, max_rows: int | None = None) -> tuple[int, int]:
-    """The finest bucket width whose repeated table stays within the row limit.
-
-    One small aggregate counts, for every candidate width, the rows the repeated
-    table would have. The default limit is ``max(4 * segments, segments + 2^17)``.
-    Returns ``(bits, rows)``.
-    """
-    sizes = segments.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.coalesce(
-                F.sum((F.shiftright("end_num", b) - F.shiftright("start_num", b) + 1).cast("double")),
-                F.lit(0.0),
-            ).alias(f"b{b}")
-            for b in _BUCKET_BITS
-        ],
-    ).first()
-    n = sizes["n"]
-    limit = max_rows if max_rows is not None else max(4 * n, n + (1 << 17))
-    bits = next((b for b in _BUCKET_BITS if sizes[f"b{b}"] <= limit), _BUCKET_BITS[-1])
-    return bits, int(sizes[f"b{bits}"])
+# Segments are compared and joined by buckets of 2^16 addresses. Bounds above the
+# IPv4 range share one more bucket, which no request can reach.
+BUCKET_BITS = 16
+BEYOND_IPV4 = 1 << (32 - BUCKET_BITS)
 
 
 def classify_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
@@ -92,15 +67,16 @@ def classify_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str
     return parsed.withColumn("problem", problem).drop("n_fields")
 
 
-def _spread(segments: DataFrame, bits: int) -> DataFrame:
-    """Repeat each segment once per bucket ``[start >> bits, end >> bits]``."""
-    return segments.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.shiftright("start_num", bits), F.shiftright("end_num", bits))),
-    )
+def _bucket(num: str) -> Column:
+    return F.least(F.shiftright(num, BUCKET_BITS), F.lit(BEYOND_IPV4).cast("bigint"))
 
 
-def flag_overlaps(segments: DataFrame, bits: int | None = None) -> DataFrame:
+def _spread(segments: DataFrame) -> DataFrame:
+    """Repeat each segment once per bucket it covers: at most 2^16 + 1 times."""
+    return segments.withColumn("bucket", F.explode(F.sequence(_bucket("start_num"), _bucket("end_num"))))
+
+
+def flag_overlaps(segments: DataFrame) -> DataFrame:
     """Add ``overlaps``: true when a segment shares an address with any other one.
 
     Two segments overlap only if they share a bucket, so the check runs inside each
@@ -108,14 +84,10 @@ def flag_overlaps(segments: DataFrame, bits: int | None = None) -> DataFrame:
     earlier end reaches its start, and a later one when the next start is within
     its end. Buckets are checked in parallel; a segment is flagged if any of its
     buckets flags it, and its other columns ride along, so no join is needed to
-    put them back. Expects unique ``line_no`` and ``start_num <= end_num``. Without
-    ``bits`` the width is chosen from the segments (see ``_choose_bits``), so a few
-    very wide segments cannot blow up the repeated table.
+    put them back. Expects unique ``line_no`` and ``start_num <= end_num``.
     """
-    if bits is None:
-        bits, _ = _choose_bits(segments)
     others = [c for c in segments.columns if c != "line_no"]
-    spread = _spread(segments, bits)
+    spread = _spread(segments)
     order = Window.partitionBy("bucket").orderBy("start_num", "end_num", "line_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     hit = (
@@ -133,15 +105,11 @@ class SegmentSets:
 
     ``kept``: one row per usable segment (line_no, start_num, end_num, longitude,
     latitude, country, region, city). ``rejects``: (line_no, line, reason) for every
-    line that is not kept, except repeats of a kept line. ``bits`` is the bucket
-    width used for the overlap check and ``spread_rows`` the size of the repeated
-    table of all distinct segments at that width, an upper bound for ``kept``.
+    line that is not kept, except repeats of a kept line.
     """
 
     kept: DataFrame
     rejects: DataFrame
-    bits: int = 16
-    spread_rows: int | None = None
 
 
 def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> SegmentSets:
@@ -159,11 +127,9 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
         F.col("s.country").alias("country"), F.col("s.region").alias("region"),
         F.col("s.city").alias("city"),
     )
-    # The distinct segments are small and feed both the width choice and the
-    # overlap check, so they are written out once.
+    # Both the kept and the overlapping segments are read from these, so they are written once.
     unique = materialize(unique, "distinct-segments")
-    bits, spread_rows = _choose_bits(unique)
-    flagged = flag_overlaps(unique, bits)
+    flagged = flag_overlaps(unique)
     kept = flagged.where(~F.col("overlaps")).drop("overlaps")
     overlapping = flagged.where(F.col("overlaps")).select(*key, F.lit(True).alias("overlap_key"))
     # Lines of an overlapping segment are rejected, every copy included.
@@ -177,8 +143,6 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
     return SegmentSets(
         kept.select("line_no", "start_num", "end_num", "longitude", "latitude", "country", "region", "city"),
         bad.unionByName(valid_rejects),
-        bits,
-        spread_rows,
     )
 
 
@@ -208,43 +172,20 @@ class SegmentIndex:
     """Kept segments repeated per bucket, ready to be joined on ``bucket``."""
 
     spread: DataFrame
-    bits: int
-    rows: int
-    broadcast_rows: int = BROADCAST_SEGMENT_ROWS
-
-    @property
-    def broadcastable(self) -> bool:
-        return self.rows <= self.broadcast_rows
 
 
-def index_segments(kept: DataFrame, max_rows: int | None = None,
-                   broadcast_rows: int = BROADCAST_SEGMENT_ROWS, bits: int | None = None,
-                   rows_bound: int | None = None) -> SegmentIndex:
-    """Choose a bucket width and repeat the kept segments per bucket.
-
-    Given ``bits`` and ``rows_bound`` (from ``parse_segments``: the kept segments
-    are a subset of the distinct ones measured there) the index is built lazily.
-    Otherwise the kept segments are written to the shared folder and measured
-    with ``_choose_bits``.
-    """
-    if bits is not None and rows_bound is not None:
-        return SegmentIndex(_spread(kept, bits), bits, rows_bound, broadcast_rows)
-    kept = materialize(kept, "segments")
-    bits, rows = _choose_bits(kept, max_rows)
-    return SegmentIndex(_spread(kept, bits), bits, rows, broadcast_rows)
+def index_segments(kept: DataFrame) -> SegmentIndex:
+    """Repeat the kept segments per bucket, without what lies above the IPv4 range."""
+    return SegmentIndex(_spread(kept).where(F.col("bucket") < BEYOND_IPV4))
 
 
-def index_parsed(sets: SegmentSets, broadcast_rows: int = BROADCAST_SEGMENT_ROWS,
-                 write: bool = False) -> SegmentIndex:
-    """The join index of parsed segments, reusing the width and bound found while parsing.
+def index_parsed(sets: SegmentSets, write: bool = False) -> SegmentIndex:
+    """The join index of parsed segments.
 
     With ``write`` the kept segments are first written to the shared folder: worth
     it when the index serves many joins, such as every micro-batch of a stream.
     """
-    kept = sets.kept
-    if write:
-        kept = materialize(kept, "segments")
-    return index_segments(kept, broadcast_rows=broadcast_rows, bits=sets.bits, rows_bound=sets.spread_rows)
+    return index_segments(materialize(sets.kept, "segments") if write else sets.kept)
 
 
 def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",
@@ -253,21 +194,19 @@ def locate(requests: DataFrame, index: SegmentIndex, how: str = "inner",
 
     ``how='inner'`` drops requests in no segment; ``how='left'`` keeps them with NULL
     segment columns. Each request falls in exactly one bucket and kept segments are
-    disjoint, so a request matches at most once. The segment side is broadcast when
-    its size bound allows; otherwise both sides are shuffled on the bucket and
+    disjoint, so a request matches at most once. Spark broadcasts the segment side if its
+    size in bytes allows; otherwise both sides are shuffled on the bucket and
     adaptive execution splits buckets made hot by a few busy addresses.
     """
     seg = index.spread.select(
         "bucket", F.col("start_num").alias("_lo"), F.col("end_num").alias("_hi"), *segment_cols
     )
-    if index.broadcastable:
-        seg = F.broadcast(seg)
     # A missing address probes as -1: bucket -1, which no segment has, and below every
     # bound. The probe key is then never NULL, so the optimizer infers no not-null
     # filter that it would push below an earlier aggregate (where it would parse
     # every raw row again).
     probe = requests.withColumn("_key", F.coalesce(F.col("ip_num"), F.lit(-1).cast("bigint")))
-    probe = probe.withColumn("_bucket", F.shiftright("_key", index.bits))
+    probe = probe.withColumn("_bucket", F.shiftright("_key", BUCKET_BITS))
     cond = (probe["_bucket"] == seg["bucket"]) & probe["_key"].between(seg["_lo"], seg["_hi"])
     return probe.join(seg, cond, how).drop("_key", "_bucket", "bucket", "_lo", "_hi")
 

@@ -122,8 +122,12 @@ SKETCH_LG_K = 14
 
 
 def approx_distinct_count(col: str | Column, lg_k: int = SKETCH_LG_K) -> Column:
-    """Aggregate: estimated number of distinct values (HyperLogLog sketch, mergeable)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+    """Aggregate: estimated number of distinct non-null values (HyperLogLog sketch, mergeable).
+
+    The sketch ignores empty strings, so values enter it as hashes.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)).cast("bigint")
 
 
 def approx_distinct(df: DataFrame, col: str, alias: str, by: Sequence[str] = (),

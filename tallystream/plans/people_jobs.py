@@ -42,8 +42,11 @@ def person_records_comma(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_parse_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
-    """Comma records, failing the whole job if any line is bad."""
-    return R.people_or_fail(comma_people(spark, folder))
+    """Comma records; if any line is bad, the job fails before it returns or stores a row.
+
+    The checked rows are written to the shared folder first, so all lines are seen.
+    """
+    return materialize(R.people_or_fail(comma_people(spark, folder)), "checked-people")
 
 
 def person_parse_null_bad(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,8 @@ def compact_increments(spark: SparkSession, sink: str, schema: T.StructType, key
     so reading stays proportional to the data since the last compaction.
     """
     base = read_compacted(spark, previous, schema) if previous else None
-    after = -1 if base is None else (base.agg(F.max("batch_id")).first()[0] or -1)
+    through = None if base is None else base.agg(F.max("batch_id")).first()[0]
+    after = -1 if through is None else through
     inc = read_increments(spark, sink, schema).where(F.col("batch_id") > after)
     last = inc.agg(F.max("batch_id")).first()[0]
     if last is None:

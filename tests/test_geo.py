@@ -143,12 +143,13 @@ def test_approximate_clients_within_five_percent(spark, odd):
         assert abs(est - exact[(lon, lat)]) <= 0.05 * exact[(lon, lat)]
 
 
-def test_shuffled_join_gives_the_same_counts(spark, odd):
+def test_shuffled_join_gives_the_same_counts(spark, odd, request):
     from tests.oracle import duck
 
-    kept = geo_jobs.segments(spark, odd).kept
-    small = G.index_segments(kept, broadcast_rows=0)
-    assert not small.broadcastable
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
+    small = G.index_segments(geo_jobs.segments(spark, odd).kept)
     reqs = geo_jobs.requests(spark, odd)
     counts = G.count_located(reqs, small, (), ("longitude", "latitude"), "total_count")
     _, expected = duck(odd, geo_jobs.HITS_BY_LOCATION_SQL)
@@ -157,17 +158,23 @@ def test_shuffled_join_gives_the_same_counts(spark, odd):
     assert_same_rows(rows.where("ip_num IS NOT NULL"), odd, geo_jobs.REQUEST_RANGE_MATCH_LEFT_SQL)
 
 
-def test_coarser_buckets_for_wide_segments(spark):
-    wide = spark.createDataFrame(
-        [(1, 0, 2**32 - 1, "0.0", "0.0", None, None, None)],
-        "line_no long, start_num long, end_num long, longitude string, latitude string, "
-        "country string, region string, city string")
-    index = G.index_segments(wide, max_rows=100)
-    assert index.bits == 32 and index.rows == 1
+def test_one_huge_segment_leaves_the_other_buckets_alone(spark):
+    columns = "line_no long, start_num long, end_num long, longitude string, latitude string, country string, region string, city string"
+    rows = [(i, i * 256, i * 256 + 255, "1.0", "2.0", None, None, None) for i in range(3000)]
+    huge = (9999, 2**33, 2**60, "0.0", "0.0", None, None, None)
+
+    def largest(segments) -> int:
+        return G._spread(spark.createDataFrame(segments, columns)).groupBy("bucket").count().agg({"count": "max"}).first()[0]
+
+    assert largest([*rows, huge]) == largest(rows) == 256
+    flagged = G.flag_overlaps(spark.createDataFrame([*rows, huge, (10000, 2**50, 2**62, "0.0", "0.0", None, None, None)], columns))
+    assert sorted(r.line_no for r in flagged.where("overlaps").collect()) == [9999, 10000]
+    index = G.index_segments(spark.createDataFrame([(1, 0, 2**40, "0.0", "0.0", None, None, None)], columns))
     reqs = spark.createDataFrame([(5,), (2**32 - 1,), (None,)], "ip_num long")
     assert sorted(r.line_no or 0 for r in G.locate(reqs, index, "left", ("line_no",)).collect()) == [0, 1, 1]
 
 
+
 def test_huge_bounds_do_not_blow_up_the_overlap_check(spark):
     # Made-up segments with bounds far beyond IPv4.
     lines = SEGMENTS + ["x|y|1000000000000|900000000000000|far|5.0|5.0",

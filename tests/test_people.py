@@ -98,3 +98,10 @@ def test_partitioned_database_read_returns_every_row(spark, sf001):
     assert "numPartitions=4" in split._jdf.queryExecution().executedPlan().toString()
     assert sorted(tuple(r) for r in split.select("id", "name", "age").collect()) == sorted(
         tuple(r) for r in rows.collect())
+
+
+def test_fail_fast_job_returns_nothing_when_the_last_line_is_bad(spark, tmp_path):
+    lines = [("people/comma/a.txt", i, f"{i},n{i},{i}") for i in range(50)] + [("people/comma/a.txt", 50, "bad")]
+    spark.createDataFrame(lines, "source_file string, line_no long, line string").coalesce(1).write.parquet(str(tmp_path / "person_lines.parquet"))
+    with pytest.raises(Exception, match="bad line"):
+        people_jobs.person_parse_fail_fast(spark, str(tmp_path)).take(1)

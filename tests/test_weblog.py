@@ -98,3 +98,10 @@ def test_visits_on_random_events(spark, raw, partitions, gap):
     events = [(k, base + dt.timedelta(seconds=s)) for k, s in raw]
     df = spark.createDataFrame(events, "visitor string, ts timestamp").repartition(partitions)
     assert sorted(tuple(r) for r in L.visits(df, gap_seconds=gap).collect()) == _visits_by_hand(events, gap)
+
+
+def test_the_empty_visitor_counts_in_estimates(spark):
+    from tallystream.operators.words import approx_distinct
+
+    rows = spark.createDataFrame([("a", ""), ("a", ""), ("b", "x"), ("b", ""), ("c", None)], "hour string, visitor string")
+    assert {r.hour: r.n for r in approx_distinct(rows, "visitor", "n", ["hour"]).collect()} == {"a": 1, "b": 2, "c": 0}
