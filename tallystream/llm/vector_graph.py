@@ -25,6 +25,8 @@ BLOCK_ROWS = 8192
 LINKS = 12
 #: Links of one vector that a beam follows; the search for all near copies follows the rest too.
 FOLLOWED = 32
+#: Vectors with at least this cosine count as copies when links are chosen.
+COPIES = 0.8
 #: Each layer holds about one in so many vectors of the one below.
 LAYER_RATIO = 16
 #: Planted near copies of a shard's audit, and the share that a beam must find.
@@ -113,10 +115,15 @@ class Graph:
 
 
 def nearest_rows(unit: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``among``, up to ``count`` nearest others of them."""
+    """For each of ``among``, up to ``count`` nearest others, then half as many that are no copies.
+
+    Without the latter, a group of near copies would only be linked to itself.
+    """
     score = unit[among] @ unit[among].T
     np.fill_diagonal(score, -2)
-    return among[np.argsort(-score, axis=1)[:, : min(count, len(among) - 1)]]
+    near = np.argsort(-score, axis=1)[:, : min(count, len(among) - 1)]
+    other = np.argsort(np.where(score < COPIES, -score, 2), axis=1)[:, : min(count // 2, len(among) - 1)]
+    return among[np.concatenate([near, other], axis=1)]
 
 
 def build_graph(unit: np.ndarray, batch: int = 512, width: int = 32) -> Graph:
@@ -133,7 +140,7 @@ def build_graph(unit: np.ndarray, batch: int = 512, width: int = 32) -> Graph:
         links = np.full((n, FOLLOWED), -1, np.int32)
         for start in range(0, size, 4096):  # the upper layers are small enough to compare in blocks
             block = np.arange(start, min(start + 4096, size))
-            near = nearest_rows(unit, block, LINKS * 2)
+            near = nearest_rows(unit, block, LINKS)
             links[block, : near.shape[1]] = near
         layers.append(links)
         size //= LAYER_RATIO
@@ -144,9 +151,10 @@ def build_graph(unit: np.ndarray, batch: int = 512, width: int = 32) -> Graph:
         rows = np.arange(start, min(start + batch, n))
         near = nearest_rows(unit, rows, LINKS)
         if start:
-            near = np.concatenate([near, graph.beam(unit[rows], width)[0]], axis=1)
+            other = near[:, LINKS:]
+            near = np.concatenate([near[:, :LINKS], graph.beam(unit[rows], width)[0]], axis=1)
             score = np.where(near >= 0, np.einsum("ijk,ik->ij", unit[near], unit[rows]), -2)
-            near = np.take_along_axis(near, np.argsort(-score, axis=1)[:, :LINKS], 1)
+            near = np.concatenate([np.take_along_axis(near, np.argsort(-score, axis=1)[:, :LINKS], 1), other], axis=1)
         a, b = np.repeat(rows, near.shape[1]), near.ravel()
         a, b = a[b >= 0], b[b >= 0]
         both = np.unique(np.concatenate([a * n + b, b * n + a]))
