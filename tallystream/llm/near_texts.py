@@ -11,7 +11,6 @@ probability. Only points that can still be first are made.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,8 @@ from tallystream.session import materialize
 #: Bands of a signature and components in each: documents alike by 0.8 share a band
 #: with a probability of 0.9999, those alike by 0.4 with one of 0.2.
 BANDS, BAND_ROWS = 24, 5
-#: Buckets with at most so many documents have all their pairs compared at once.
-SMALL_BUCKET = 4
-#: All pairs that are left are compared once they are at most so many per bucket entry.
-LEFT_PAIRS = 8
-#: Turns with other leaders end when one adds a smaller share of links than this.
-WORTHWHILE = 0.02
+#: Documents and words of a bucket that are compared in one piece, on average at most.
+PIECE_DOCS, PIECE_WORDS = 256, 2_000_000
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -127,40 +122,75 @@ def bands_of(batch: pa.Array, shingle: int) -> pa.Array:
     return pa.array([k if len(h) else None for k, (h, _) in zip(keys.view(np.int64), bags, strict=True)], pa.list_(pa.int64()))
 
 
-def overlap(one: Column, other: Column, shingle: int) -> Column:
-    """Weighted Jaccard index of the shingles of two lists of word hashes."""
+def occurrences(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each occurrence of each shingle, so that shared ones can be counted as a set."""
+    shingles, counts = bag_of_shingles(words, size)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix64(np.repeat(shingles, counts) + nth.astype(np.uint64))
 
-    @F.arrow_udf("double")
-    def shares(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            (h, n), (g, m) = (bag_of_shingles(v.values.to_numpy().astype(np.uint64), shingle) for v in (x, y))
-            _, i, j = np.intersect1d(h, g, assume_unique=True, return_indices=True)
-            shared = np.minimum(n[i], m[j]).sum()
-            out.append(shared / max(1, n.sum() + m.sum() - shared))
-        return pa.array(out, pa.float64())
 
-    return shares(one, other)
+def joining_links(piece: pa.Table, least: float, shingle: int) -> pa.Table:
+    """Links (a, b) of at least ``least`` that join groups of one piece of a bucket.
+
+    Every node that ``asks`` is compared with all nodes of other groups. Links inside a
+    group that earlier ones have joined are left out: there are fewer links than nodes.
+    """
+    node, asks = piece["node"].to_numpy(), piece["asks"].to_numpy()
+    group = piece["group"].to_numpy().copy()
+    bags = [occurrences(np.asarray(words.values, np.int64).astype(np.uint64), shingle) for words in piece["words"]]
+    sizes = np.array([len(bag) for bag in bags])
+    starts = np.cumsum(sizes) - sizes
+    known, token = np.unique(np.concatenate(bags), return_inverse=True)
+    links = []
+    for i in np.flatnonzero(asks):
+        if (group == group[0]).all():
+            break
+        has = np.zeros(len(known), bool)
+        has[token[starts[i] : starts[i] + sizes[i]]] = True
+        shared = np.add.reduceat(has[token], starts, dtype=np.int64)
+        near = np.flatnonzero((shared >= least * (sizes + sizes[i] - shared)) & (group != group[i]))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(node[i], node[j]) for j in near[first]]
+        group[np.isin(group, joined)] = group[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def compare(entries: DataFrame, words: DataFrame, least: float, shingle: int) -> DataFrame:
+    """Links (a, b) found in the pieces of buckets: band, piece, node, group, asks."""
+    return materialize(
+        entries.join(words.select("node", "words"), "node").groupBy("band", "piece")
+        .applyInArrow(lambda piece: joining_links(piece, least, shingle), "a long, b long"),
+        "links",
+    )
+
+
+def pieces(docs: Column, words: Column) -> Column:
+    """In how many pieces so many documents with so many words are compared."""
+    return F.ceil(F.greatest(docs / PIECE_DOCS, words / PIECE_WORDS)).cast("int")
 
 
-def candidate_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different groups that share a bucket.
+def piece_of(node: Column, band: Column, among: Column) -> Column:
+    """The piece of a node, by a hash."""
+    return F.pmod(F.xxhash64(node, band), among).cast("int")
 
-    On the first turn, small buckets give all their pairs. Larger ones, and the next
-    turns, compare all nodes of a bucket with one of its first and one of its last
-    group, chosen by a hash that changes with the turn.
+
+def split_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pieces that compare what is still apart in buckets of several pieces.
+
+    All nodes outside the largest group of a bucket ask all of its nodes, piece by piece.
     """
-    chance = F.struct("group", F.xxhash64("node", "band", F.lit(turn)))
-    leaders = (
-        buckets.groupBy("band").agg(F.min_by("node", chance).alias("low"), F.max_by("node", chance).alias("high"), F.min("group").alias("a"), F.max("group").alias("b"))
-        .where("a != b").select("band", F.explode(F.array(F.struct(F.col("low").alias("leader"), F.col("a").alias("led")), F.struct(F.col("high").alias("leader"), F.col("b").alias("led")))).alias("l"))
-        .select("band", "l.leader", "l.led")
-    )
-    pairs = buckets.where(F.col("members") > (0 if turn else SMALL_BUCKET)).join(leaders, "band").where("group != led").select("node", "leader")
-    if not turn:
-        small = buckets.where(F.col("members") <= SMALL_BUCKET).select("band", "node")
-        pairs = pairs.unionByName(small.join(small.withColumnRenamed("node", "leader"), "band").where("node < leader").select("node", "leader"))
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    grouped = buckets.where("among > 1").join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("docs"), F.sum("length").alias("words"))
+    apart = sizes.groupBy("band").agg(
+        F.max_by("group", F.struct("docs", "group")).alias("largest"),
+        pieces(F.sum("docs") - F.max("docs"), F.sum("words") - F.max_by("words", F.struct("docs", "group"))).alias("asking"), F.count("*").alias("groups"),
+    ).where("groups > 1")
+    rows = materialize(grouped.join(apart, "band").withColumn("own", piece_of(F.col("node"), F.col("band"), F.col("among"))), "apart")
+    asked = rows.withColumns({"asks": F.lit(False), "one": F.explode(F.sequence(F.lit(0), F.col("asking") - 1)), "other": F.col("own")})
+    asking = rows.where("group != largest").withColumns({
+        "asks": F.lit(True), "one": piece_of(F.col("node"), F.col("band"), F.col("asking")), "other": F.explode(F.sequence(F.lit(0), F.col("among") - 1)),
+    })
+    return asked.unionByName(asking).select("band", F.struct("one", "other").alias("piece"), "node", "group", "asks")
 
 
 def near_copy_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,21 +198,24 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5, key:
 
     ``group_id`` is the smallest doc_id that links of at least ``least`` reach, and
     ``kept`` marks that document. Texts with equal words are one node. Nodes that share a
-    band are candidates. As long as too many pairs of them are in different groups, each
-    bucket is compared with two of its nodes, in turns with others until these add hardly
-    any links; then all pairs that are left are compared if they have become few. So only
-    in buckets with very many unlike documents can a link be missed. Documents without
-    words and null ids stand alone. Rows with one id are one document, linked by each of
-    their texts.
+    band form a bucket, and all of its nodes in different groups are compared. A large
+    bucket is first compared within pieces of bounded size, which joins most near copies;
+    then the nodes outside its largest group are compared with all others. Documents
+    without words and null ids stand alone. Rows with one id are one document, linked by
+    each of their texts.
     """
     hashed = docs.select(F.col(key).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
     node = F.when(F.size("words") > 0, F.xxhash64("words"))
-    sketched = materialize(hashed.select("doc_id", node.alias("node"), band_keys(F.col("words"), shingle).alias("bands")), "bands")
+    sketched = materialize(
+        hashed.select("doc_id", node.alias("node"), F.size("words").alias("length"), band_keys(F.col("words"), shingle).alias("bands")), "bands"
+    )
     nodes = sketched.where("node IS NOT NULL AND doc_id IS NOT NULL")
-    distinct = nodes.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
-    buckets = distinct.select("node", "doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = materialize(buckets.join(shared, "band").withColumn("group", F.col("node")), "buckets")
+    distinct = nodes.groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"), F.first("length").alias("length"))
+    entries = distinct.select("node", "doc_id", "length", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("docs"), F.sum("length").alias("words"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("docs > 1")
+    # of buckets that hold the same nodes, one is enough
+    shared = shared.groupBy("docs", "words", "nodes").agg(F.min("band").alias("band")).select("band", pieces(F.col("docs"), F.col("words")).alias("among"))
+    buckets = materialize(entries.join(shared, "band"), "buckets")
     # only documents that share a band are read again, to compare their words
     wanted = buckets.select("node", "doc_id").distinct()
     words = materialize(
@@ -190,39 +223,15 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5, key:
         .groupBy("node").agg(F.first("words").alias("words")),
         "words",
     )
-    groups, links = None, None
-    for turn in count():
-        entries, left = groups_apart(buckets)
-        last = left <= LEFT_PAIRS * entries
-        pairs = pairs_apart(buckets) if last else candidate_pairs(buckets, turn)
-        both = (
-            pairs.join(words.withColumnsRenamed({"node": "a", "words": "one"}), "a")
-            .join(words.withColumnsRenamed({"node": "b", "words": "other"}), "b")
-        )
-        found = both.select("a", "b", overlap(F.col("one"), F.col("other"), shingle).alias("alike")).where(F.col("alike") >= least)
-        found = materialize(found.select("a", "b"), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        if last or found.count() <= WORTHWHILE * links.count():
-            return smallest_ids(docs.select(F.col(key).alias("doc_id")), nodes, groups)
-        buckets = materialize(
-            buckets.drop("group").join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")), "buckets"
-        )
-
-
-def groups_apart(buckets: DataFrame) -> tuple[int, int]:
-    """Number of bucket entries, and of pairs in one bucket that are in different groups."""
-    sizes = buckets.groupBy("band", "group").agg(F.count("*").cast("double").alias("n")).groupBy("band")
-    apart = sizes.agg(F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    return tuple(x or 0 for x in apart.agg(F.sum("n"), F.sum("pairs")).first())
-
-
-def pairs_apart(buckets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of nodes that share a bucket and are in different groups."""
-    split = buckets.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
-    entries = buckets.join(split, "band").select("band", "group", F.col("node").alias("a"))
-    others = entries.withColumnsRenamed({"a": "b", "group": "other"})
-    return entries.join(others, "band").where("a < b AND group != other").select("a", "b").distinct()
+    first = buckets.select(
+        "band", piece_of(F.col("node"), F.col("band"), F.col("among")).alias("piece"), "node", F.col("node").alias("group"), F.lit(True).alias("asks")
+    )
+    links = compare(first, words, least, shingle)
+    groups = connected_components(links)
+    rest = compare(split_buckets(buckets, groups), words, least, shingle)
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(rest))
+    return smallest_ids(docs.select(F.col(key).alias("doc_id")), nodes, groups)
 
 
 def smallest_ids(ids: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
