@@ -19,7 +19,7 @@ from tallystream.session import scratch_path
 from tallystream.sources.streams import KAFKA_SCHEMA, message_values, replay_files
 from tallystream.streaming import requeststreams as RS
 from tallystream.streaming import wordstreams as WS
-from tallystream.streaming.sinks import read_snapshot, run_until_done
+from tallystream.streaming.sinks import read_file_sink, run_until_done
 
 FEED_TABLE = "feed_messages"
 REQUEST_TABLE = "request_log"
@@ -122,7 +122,7 @@ def feed_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     decoded = feed_stream(spark, folder).select("value")
     run_until_done(decoded.writeStream.option("checkpointLocation", ck).trigger(**DRAIN)
                    .format("parquet").option("path", sink).start())
-    return read_snapshot(spark, sink, DECODED_SCHEMA)
+    return read_file_sink(spark, sink, DECODED_SCHEMA)
 
 
 def request_stream_location_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallystream.functions.text import field_zero
 from tallystream.functions.times import floor_to_seconds, parse_iso_utc
 from tallystream.operators import geo as G
 from tallystream.operators.words import approx_distinct_count
-from tallystream.streaming.sinks import increments_writer, merged_counts, read_snapshot, snapshot_writer
+from tallystream.streaming.sinks import increments_writer, merged_counts, read_file_sink, read_snapshot, snapshot_writer
 
 HOURLY_HITS_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampType()),
@@ -91,7 +91,7 @@ def start_unique_clients(request_lines: DataFrame, sink: str, checkpoint: str,
 
 def read_unique_clients(spark: SparkSession, sink: str) -> DataFrame:
     """One row: ``clients``, the distinct client numbers seen so far."""
-    return read_snapshot(spark, sink, CLIENT_SCHEMA).agg(F.count(F.lit(1)).alias("clients"))
+    return read_file_sink(spark, sink, CLIENT_SCHEMA).agg(F.count(F.lit(1)).alias("clients"))
 
 
 def start_approx_unique_clients(request_lines: DataFrame, sink: str, checkpoint: str,

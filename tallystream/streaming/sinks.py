@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +20,10 @@ def increments_writer(compute: Callable[[DataFrame], DataFrame], sink: str,
 
     Each batch goes to the partition folder ``batch_id=<id>``, overwritten on a
     retry, which makes the write idempotent; readers can prune by batch id. With
-    ``print_rows`` the first rows of each batch are printed.
+    ``print_rows`` the first rows of each batch are printed. An empty batch -1 is
+    written at once, so that a sink without batches can be told from a wrong path.
     """
+    SparkSession.active().range(0).write.mode("ignore").parquet(batch_folder(sink, -1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = batch_folder(sink, batch_id)
@@ -38,29 +39,34 @@ def snapshot_writer(sink: str, print_rows: int | None = None,
                     transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function replacing the table at ``sink`` with each batch.
 
-    For ``complete`` output, where every batch carries the whole result.
+    For ``complete`` output, where every batch carries the whole result. Two folders
+    take turns, and a batch is noted under ``finished`` once it is written, so readers
+    always find the last whole table.
     """
+    SparkSession.active().range(0).write.mode("ignore").parquet(f"{sink}/finished")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(sink)
+        out.write.mode("overwrite").parquet(snapshot_folder(sink, batch_id))
+        batch.sparkSession.range(batch_id, batch_id + 1, 1, 1).write.mode("append").parquet(f"{sink}/finished")
         if print_rows:
             print(f"-------- batch {batch_id} --------")
-            batch.sparkSession.read.parquet(sink).show(print_rows, truncate=False)
+            batch.sparkSession.read.parquet(snapshot_folder(sink, batch_id)).show(print_rows, truncate=False)
 
     return write
 
 
+def snapshot_folder(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/table-{batch_id % 2}"
+
+
 def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def read_increments(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All increment rows (``schema`` plus ``batch_id``); empty when nothing was written."""
-    try:
-        return spark.read.schema(_with_batch_id(schema)).option("basePath", sink).parquet(f"{sink}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], _with_batch_id(schema))
+    return spark.read.schema(_with_batch_id(schema)).option("basePath", sink).parquet(f"{sink}/batch_id=*")
 
 
 def compact_increments(spark: SparkSession, sink: str, schema: T.StructType, keys: Sequence[str],
@@ -103,10 +109,14 @@ def merged_counts(spark: SparkSession, sink: str, schema: T.StructType, keys: Se
 
 
 def read_snapshot(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The table of the last finished batch; empty before the first one."""
+    last = spark.read.schema("id long").parquet(f"{sink}/finished").agg(F.max("id")).first()[0]
+    return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(snapshot_folder(sink, last))
+
+
+def read_file_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """All rows that a stream has written with Spark's Parquet file sink."""
+    return spark.read.schema(schema).parquet(sink)
 
 
 def start_console(stream: DataFrame, checkpoint: str, rows: int = 10, output_mode: str = "append",

@@ -25,6 +25,7 @@ from tallystream.operators.words import rank_within, word_counts
 from tallystream.streaming.sinks import (
     increments_writer,
     merged_counts,
+    read_file_sink,
     read_increments,
     read_snapshot,
     snapshot_writer,
@@ -155,7 +156,7 @@ def start_hot_words(lines: DataFrame, sink: str, checkpoint: str, length_seconds
     """Rank the words of each window by count (ties by word) after every batch.
 
     The window counts live in the state store. The whole ranked list of each
-    window goes to ``sink`` (``k`` only limits what is printed). In ``complete``
+    window goes to ``sink`` (``k`` only limits what is printed, newest window first). In ``complete``
     mode every batch re-ranks all windows and replaces the table; in ``append``
     mode a ``watermark_delay`` is required, each window is ranked once when the
     watermark closes it, rows later than the watermark are dropped, and state is
@@ -173,22 +174,20 @@ def start_hot_words(lines: DataFrame, sink: str, checkpoint: str, length_seconds
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("window.start").alias("window_start"), "word", "count"))
 
+    store = snapshot_writer(sink) if output_mode == "complete" else increments_writer(lambda b: b, sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (group sizes, then the ranking); keep it for the call.
         batch.persist()
         try:
-            ranked = rank_within(batch, ("window_start",), None)
-            if output_mode == "complete":
-                snapshot_writer(sink)(ranked, batch_id)
-            else:
-                increments_writer(lambda b: b, sink)(ranked, batch_id)
+            store(rank_within(batch, ("window_start",), None), batch_id)
         finally:
             batch.unpersist()
         if print_rows:
             print(f"-------- batch {batch_id} --------")
             spark = batch.sparkSession
             shown = read_hot_words(spark, sink, k, output_mode)
-            shown.orderBy("window_start", "rank").show(print_rows, truncate=False)
+            shown.orderBy(F.desc("window_start"), "rank").show(print_rows, truncate=False)
 
     return _writer(counts, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(write).start()
 
@@ -218,4 +217,4 @@ def start_event_time_word_count(lines: DataFrame, sink: str, checkpoint: str, le
 
 
 def read_event_time_word_count(spark: SparkSession, sink: str) -> DataFrame:
-    return read_snapshot(spark, sink, WINDOW_COUNT_SCHEMA)
+    return read_file_sink(spark, sink, WINDOW_COUNT_SCHEMA)

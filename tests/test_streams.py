@@ -10,6 +10,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from tallystream.plans import stream_jobs
@@ -173,6 +174,26 @@ def test_compaction_keeps_the_counts(spark, run_dirs):
     assert _rows(again, "window_start", "word", "count") == _rows(plain, "window_start", "word", "count")
 
 
+def test_sinks_without_batches_are_empty_and_wrong_paths_fail(spark, run_dirs):
+    inbox, sink, ck = run_dirs
+    os.makedirs(inbox)
+    run_until_done(WS.start_window_word_count(_lines(spark, inbox), sink, ck, 10, None, DRAIN))
+    run_until_done(WS.start_running_word_count(_lines(spark, inbox), sink + "-totals", ck + "-totals", trigger=DRAIN))
+    assert WS.read_window_word_counts(spark, sink).count() == WS.read_running_word_count(spark, sink + "-totals").count() == 0
+    for read in (WS.read_window_word_counts, WS.read_running_word_count, WS.read_event_time_word_count):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read(spark, sink + "-elsewhere").count()
+
+
+def test_hot_words_print_the_newest_window(spark, run_dirs, capsys):
+    inbox, sink, ck = run_dirs
+    _write_batches(inbox, [(0, [(10 * i, f"old{i}") for i in range(12)]), (1, [(500, "d c b a d")])])
+    run_until_done(WS.start_hot_words(_lines(spark, inbox), sink, ck, trigger=DRAIN, print_rows=3))
+    last = capsys.readouterr().out.split("batch 1 ")[1]
+    assert [line.split("|")[2:5] for line in last.splitlines() if line.startswith("|1970")] == [
+        ["1   ", "d   ", "2    "], ["2   ", "a   ", "1    "], ["3   ", "b   ", "1    "]]
+
+
 def test_drained_event_time_windows_are_the_closed_ones(spark, sf001):
     # One micro-batch reads the whole table; the watermark then moves to the latest
     # time and closes every window that ends at or before it.
