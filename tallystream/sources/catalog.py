@@ -2,8 +2,8 @@
 
 With Hive support the table is a Hive text table (``ROW FORMAT DELIMITED``);
 otherwise it is a CSV data-source table that keeps values exactly: white space is
-kept, values holding quotes are quoted on write and unquoted on read, ``\\N``
-stands for NULL and ``""`` for the empty string. Loading appends rows; it never replaces them.
+kept, values holding quotes are quoted on write and unquoted on read, a quoted
+separator stands for NULL and ``""`` for the empty string. Loading appends rows; it never replaces them.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str, sep
     else:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING csv OPTIONS ("
-            f"sep '{sep}', nullValue '\\\\N', "
+            f"sep '{sep}', nullValue '{sep}', lineSep '\\n', escape '\"', "
             "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', header 'false')"
         )
 

@@ -86,6 +86,17 @@ def test_loading_a_table_twice_appends(spark, sf001):
     assert people_jobs.load_people_table(spark, sf001, table, 1).count() == 2 * once
 
 
+def test_catalog_table_keeps_names_exact(spark):
+    from tallystream.sources.catalog import append_rows, create_delimited_table, fresh_database
+
+    # Names made up for the test, with characters that delimited text treats specially.
+    names = ["a\rb", "\r", "\\N", 'q"u', '"q"', '""', "back\\", '\\"', " blank ", "", "#x", None]
+    table = f"{fresh_database(spark)}.`user`"
+    create_delimited_table(spark, table, "id int, name string, age int")
+    append_rows(spark.createDataFrame([(i, n, None) for i, n in enumerate(names)], "id int, name string, age int"), table)
+    assert [tuple(r) for r in spark.table(table).orderBy("id").collect()] == [(i, n, None) for i, n in enumerate(names)]
+
+
 def test_partitioned_database_read_returns_every_row(spark, sf001):
     from tallystream.sources.jdbc import in_process_database, jdbc_append, jdbc_read
 
