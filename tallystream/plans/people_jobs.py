@@ -118,12 +118,16 @@ def person_filter_to_db(spark: SparkSession, folder: str, url: str | None = None
 
 def person_db_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
                         properties: Mapping[str, str] | None = None,
-                        table: str = "people") -> DataFrame:
-    """Append the good comma records to ``table`` and read the table back."""
+                        table: str = "people", connections: int = 4) -> DataFrame:
+    """Append the good comma records to ``table`` and read the table back, in ranges of
+    ``id`` over several ``connections``."""
     if url is None:
         url, properties = in_process_database(spark, "people")
     jdbc_append(person_records_comma(spark, folder), url, table, properties)
-    return jdbc_read(spark, url, table, properties).select("id", "name", "age")
+    ids = jdbc_read(spark, url, table, properties).agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+    ranges = {} if ids.low is None else {
+        "partition_column": "id", "lower_bound": ids.low, "upper_bound": ids.high + 1, "num_partitions": connections}
+    return jdbc_read(spark, url, table, properties, **ranges).select("id", "name", "age")
 
 
 def load_people_table(spark: SparkSession, folder: str, table: str, times: int = 1) -> DataFrame:

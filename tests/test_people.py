@@ -97,6 +97,10 @@ def test_catalog_table_keeps_names_exact(spark):
     assert [tuple(r) for r in spark.table(table).orderBy("id").collect()] == [(i, n, None) for i, n in enumerate(names)]
 
 
+def test_people_are_read_back_over_several_connections(spark, sf001):
+    assert people_jobs.person_db_roundtrip(spark, sf001).rdd.getNumPartitions() == 4
+
+
 def test_partitioned_database_read_returns_every_row(spark, sf001):
     from tallystream.sources.jdbc import in_process_database, jdbc_append, jdbc_read
 
