@@ -1,6 +1,6 @@
 """Catalog tables of delimited text.
 
-With Hive support the table is a Hive text table (``ROW FORMAT DELIMITED``);
+With Hive support the table is a Hive text table of delimited, escaped fields;
 otherwise it is a CSV data-source table that keeps values exactly: white space is
 kept, values holding quotes are quoted on write and unquoted on read, a quoted
 separator stands for NULL and ``""`` for the empty string. Loading appends rows; it never replaces them.
@@ -24,7 +24,8 @@ def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str, sep
     if _hive(spark):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) "
-            f"ROW FORMAT DELIMITED FIELDS TERMINATED BY '{sep}' STORED AS TEXTFILE"
+            "ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe' WITH SERDEPROPERTIES ("
+            f"'field.delim' = '{sep}', 'escape.delim' = '\\\\', 'serialization.escape.crlf' = 'true') STORED AS TEXTFILE"
         )
     else:
         spark.sql(

@@ -30,6 +30,12 @@ SCRIPT = textwrap.dedent('''
     assert_same_rows(people_jobs.person_catalog_load(spark, folder), folder, people_jobs.PERSON_CATALOG_LOAD_SQL)
     assert_same_rows(people_jobs.person_catalog_load_twice(spark, folder), folder,
                      people_jobs.PERSON_CATALOG_LOAD_TWICE_SQL)
+    from tallystream.sources.catalog import append_rows, create_delimited_table
+    # names made up for the test: carriage return, null marker, backslash, quotes, blanks
+    names = ["a" + chr(13) + "b", chr(92) + "N", "back" + chr(92), '"q"', " blank ", "", None]
+    create_delimited_table(spark, "exact_names", "id int, name string")
+    append_rows(spark.createDataFrame(list(enumerate(names)), "id int, name string"), "exact_names")
+    assert [r.name for r in spark.table("exact_names").orderBy("id").collect()] == names
     print("HIVE-TABLE-OK")
 ''')
 
