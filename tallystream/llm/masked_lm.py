@@ -23,8 +23,6 @@ from tallystream.session import materialize
 TOKENS, CLASSES, WIDTH, WINDOW = 1 << 14, 64, 16, 2
 #: Half of the classes are the most frequent tokens, which stand alone.
 ALONE = CLASSES // 2
-#: One in so many words is masked for training in a round.
-MASKED = 10
 BATCH, TRAINED_TOGETHER = 4096, 1024
 OFFSETS = np.array([*range(-WINDOW, 0), *range(1, WINDOW + 1)])
 
@@ -111,6 +109,13 @@ def in_context(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return line, places, sizes
 
 
+def masked_together(places: np.ndarray, turn: int) -> Iterator[np.ndarray]:
+    """The batches of a round in random order; every position is masked once."""
+    mixed = np.random.default_rng([turn, len(places)]).permutation(places)
+    for start in range(0, len(mixed), TRAINED_TOGETHER):
+        yield mixed[start : start + TRAINED_TOGETHER]
+
+
 def fit_masked_model(docs: DataFrame, text: str = "text", rounds: int = 1, rate: float = 0.1) -> MaskedModel:
     """Train on all documents; only the fixed number of counts and weights reaches the driver."""
     tokens = docs.select(tokens_of(F.col(text)).alias("tokens"))
@@ -125,9 +130,7 @@ def fit_masked_model(docs: DataFrame, text: str = "text", rounds: int = 1, rate:
             past = [np.zeros_like(w) for w in own.weights()]
             for part in (part for batch in batches for part in row_slices(batch.column(0))):
                 line, places, _ = in_context(part)
-                places = np.random.default_rng([turn, len(line)]).permutation(places)[: -(-len(places) // MASKED)]
-                for start in range(0, len(places), TRAINED_TOGETHER):
-                    at = places[start : start + TRAINED_TOGETHER]
+                for at in masked_together(places, turn):
                     own.train(line[at], line[at[:, None] + OFFSETS], rate, past)
                 seen += len(places)
             if seen:
