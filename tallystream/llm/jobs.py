@@ -71,10 +71,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document under a model trained on all of them."""
-    docs = read(spark, folder, "documents")
-    scored = docs.select("doc_id", masked_lm.score_texts(F.col("text"), masked_lm.fit_masked_model(docs)).alias("score"))
-    mean = F.try_divide("score.log_likelihood", "score.words")
-    return scored.select("doc_id", "score.words", "score.log_likelihood", mean.alias("per_word"))
+    chunks = masked_lm.pack_documents(read(spark, folder, "documents"))
+    vocabulary = masked_lm.count_words(chunks)
+    classed = masked_lm.with_classes(chunks, vocabulary)
+    scored = masked_lm.score_documents(classed, masked_lm.fit_masked_model(classed, vocabulary))
+    return scored.withColumn("per_word", F.try_divide("log_likelihood", "words"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
