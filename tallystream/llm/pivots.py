@@ -19,6 +19,8 @@ from tallystream.session import materialize
 
 #: Vectors of an index block, queries of a query block.
 BLOCK_ROWS = 4096
+#: Vectors whose order agrees with a query's by this share of the k-th best are compared too.
+CLOSE = 0.9
 
 
 def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, posted: int) -> np.ndarray:
@@ -35,7 +37,8 @@ def nearest_neighbours(
     Every row is indexed and is a candidate of every query but itself. Pivots are the
     ``pivots`` vectors with the smallest hash. ``reranked`` is the share of each index
     block that exact cosines compare, at least 20 k; equal vectors count once there,
-    so copies do not push others out. Ties go to the smaller id. Rows without a usable
+    so copies do not push others out. Where more orders are about as near as the best ones,
+    as in a large group of near copies, all of these are compared. Ties go to the smaller id. Rows without a usable
     vector take no part; a query without any other vector has no rows.
     """
     usable = materialize(usable_vectors(vectors, key, column), "vectors")
@@ -75,7 +78,9 @@ def nearest_neighbours(
                 file = slice(block["starts"][pivot], block["starts"][pivot + 1])
                 shared[block["rows"][file]] += np.minimum(block["left"][file], posted - place)
             shared[~first] = -1
-            best = np.argpartition(-shared, width - 1)[:width]
+            ranked = np.partition(shared, len(shared) - 1 - min(k, width - 1))
+            close = np.count_nonzero(shared >= max(1, CLOSE * ranked[len(shared) - 1 - min(k, width - 1)]))
+            best = np.argpartition(-shared, max(width, close) - 1)[: max(width, close)]
             rows = np.concatenate([copies[begins[e] : min(begins[e] + k + 1, begins[e + 1])] for e in equal[best]])
             rows = rows[block["ids"][rows] != query]
             scores = np.clip((block["unit"][rows] * unit).sum(axis=1), -1, 1)

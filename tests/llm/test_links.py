@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallystream.llm import jobs, pivots, tool_calls, url_rules, vector_graph
@@ -31,6 +32,22 @@ def test_nearest_neighbours_reach_the_recall(spark, sf01):
     assert set(found) == {ids[i] for i in asked} and hits / (5 * len(asked)) >= 0.9
 
 
+@pytest.mark.parametrize("near_copies", [0, 4096])
+def test_nearest_neighbours_of_several_blocks(spark, near_copies):
+    draw = np.random.default_rng(8)
+    centres = draw.standard_normal((600, 64))
+    matrix = centres[draw.integers(0, 600, 3 * pivots.BLOCK_ROWS)] + 0.5 * draw.standard_normal((3 * pivots.BLOCK_ROWS, 64))
+    matrix[:near_copies] = centres[0] + 0.05 * draw.standard_normal((near_copies, 64))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(matrix)]
+    found = {}
+    for r in pivots.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    score = unit(rows)[::50] @ unit(rows).T
+    score[np.arange(len(score)), np.arange(len(score)) * 50] = -2
+    hits = [len(set(np.argsort(-s)[:5]) & found[50 * i]) / 5 for i, s in enumerate(score)]
+    assert np.mean(hits) >= 0.9 and np.mean(hits[: near_copies // 50 or None]) >= 0.9
+
+
 def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     draw = np.random.default_rng(4)
     centres = draw.standard_normal((60, 16))
