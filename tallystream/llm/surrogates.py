@@ -35,8 +35,10 @@ PATTERN = re.compile(
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\d))"
 )
-#: All but names hold one of these in every word that they spread over.
+#: All but names, IBAN numbers and access keys hold one of these in every word that they spread over.
 HINT = re.compile(r"[0-9@=]+")
+#: Starts of those IBAN numbers and access keys; a text with one is searched as a whole.
+UNHINTED = re.compile(r"A[KS]IA[0-9A-Z]{16}|[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?[A-Z0-9]{4}")
 BLANK = re.compile(r"\s|$")
 SYLLABLES = {
     "latin": [a + b for a in ("b", "d", "f", "k", "l", "m", "n", "r", "s", "t", "v") for b in "aeiou"],
@@ -128,7 +130,8 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     A name gives one entity for each of its words: the last one is the family name, so
     it has the same surrogate with any given name and title.
     """
-    found = [(m.start(), m.end(), m.lastgroup, m.group()) for span in hinted_stretches(text) for m in PATTERN.finditer(text, *span)]
+    spans = [(0, len(text))] if UNHINTED.search(text) else hinted_stretches(text)
+    found = [(m.start(), m.end(), m.lastgroup, m.group()) for span in spans for m in PATTERN.finditer(text, *span)]
     if any(title in text for title in GENDER):
         for match in NAME.finditer(text):
             title, *words = re.finditer(r"\S+", match.group())
