@@ -20,11 +20,14 @@ from tallystream.session import materialize
 
 #: Forms of address that mark a name, by gender.
 TITLES = {
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"],
-    "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"],
+    "f": ["Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Doña", "госпожа", "Госпожа"],
+    "m": ["Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "господин", "Господин"],
+    "": ["Dr", "Doctor", "Prof", "Professor", "Mx", "Doktor", "Docteur", "Professeur", "Doctora", "Dra", "Profesor", "Profesora", "доктор", "Доктор", "профессор", "Профессор"],
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-NAME = re.compile(r"\b(?:%s)\.?[  ]+[^\W\d_a-zа-я][\w'’-]+(?:[  ][^\W\d_a-zа-я][\w'’-]+){0,3}" % "|".join(GENDER))
+NAME = re.compile(r"\b(?P<titles>(?:(?:%s)\.?[  ]+)+)(?P<name>[^\W\d_a-zа-я][\w'’-]+(?:[  ][^\W\d_a-zа-я][\w'’-]+){0,3})" % "|".join(GENDER))
+#: Ends of a word that are no part of the name.
+POSSESSIVE = re.compile(r"(?:['’]s?|-)$")
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,64}\b"
@@ -128,19 +131,32 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and value of everything to replace, in order.
 
     A name gives one entity for each of its words: the last one is the family name, so
-    it has the same surrogate with any given name and title.
+    it has the same surrogate with any given name and title. Words of a name that follows a
+    form of address are found wherever they stand in the text.
     """
     spans = [(0, len(text))] if UNHINTED.search(text) else hinted_stretches(text)
     found = [(m.start(), m.end(), m.lastgroup, m.group()) for span in spans for m in PATTERN.finditer(text, *span)]
+    if kinds := named_words(text):
+        mention = re.compile(r"(?<!\w)(?:%s)(?!\w)" % "|".join(map(re.escape, sorted(kinds, key=len, reverse=True))))
+        found += [(m.start(), m.end(), kinds[m.group()], m.group()) for m in mention.finditer(text)]
+    kept, at = [], 0
+    for entity in sorted(found, key=lambda e: (e[0], -e[1])):
+        if entity[0] >= at:
+            kept.append(entity)
+            at = entity[1]
+    return kept
+
+
+def named_words(text: str) -> dict[str, str]:
+    """The words of all names after a form of address, with their kind."""
+    kinds: dict[str, str] = {}
     if any(title in text for title in GENDER):
         for match in NAME.finditer(text):
-            title, *words = re.finditer(r"\S+", match.group())
-            gender = GENDER[title.group().rstrip(".")]
+            gender = max(GENDER[title.rstrip(".")] for title in match["titles"].split())
+            words = [POSSESSIVE.sub("", word) for word in match["name"].split()]
             for i, word in enumerate(words):
-                start = match.start() + word.start()
-                found.append((start, start + len(word.group()), "name:" + (gender if i < len(words) - 1 else ""), word.group()))
-    found.sort()
-    return [e for i, e in enumerate(found) if not i or e[0] >= found[i - 1][1]]
+                kinds[word] = max(kinds.get(word, ""), "name:" + (gender if i < len(words) - 1 else ""))
+    return kinds
 
 
 def found_entities(text: Column) -> Column:
