@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallystream.llm import bpe, language, masked_lm, mixing, near_texts, pivots, surrogates, url_rules, vector_graph
+from tallystream.llm import bpe, language, masked_lm, mixing, near_texts, pivots, surrogates, token_files, url_rules, vector_graph
+from tallystream.session import scratch_path
 
 #: Rules for page addresses: verdict, host with its subdomains, and start of the path.
 URL_RULES = [
@@ -102,3 +103,11 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors with the number of their near copies and the group that these form."""
     return vector_graph.near_copies(read(spark, folder, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, end: int = 2) -> DataFrame:
+    """Write the token ids of all documents to compact files, and index what these hold."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read(spark, folder, "documents"), path, bpe_vocabulary(), end)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
