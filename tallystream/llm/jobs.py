@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallystream.llm import bpe, language, masked_lm, mixing, near_texts, pivots, surrogates, token_files, url_rules, vector_graph
+from tallystream.llm import bpe, language, masked_lm, mixing, near_texts, pivots, ranking, surrogates, token_files, url_rules, vector_graph
 from tallystream.session import scratch_path
 
 #: Rules for page addresses: verdict, host with its subdomains, and start of the path.
@@ -111,3 +111,9 @@ def stored_tokens(spark: SparkSession, folder: str, end: int = 2) -> DataFrame:
     token_files.write_token_files(read(spark, folder, "documents"), path, bpe_vocabulary(), end)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    found = ranking.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
