@@ -28,8 +28,8 @@ from tallystream.session import materialize
 # Coordinates: optional minus, digits, optional fraction.
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Segments are compared and joined by buckets of 2^16 addresses. Bounds above the
-# IPv4 range share one more bucket, which no request can reach.
+# Segments are joined by buckets of 2^16 addresses. Bounds above the IPv4 range
+# share one more bucket, which no request can reach.
 BUCKET_BITS = 16
 BEYOND_IPV4 = 1 << (32 - BUCKET_BITS)
 
@@ -79,24 +79,27 @@ def _spread(segments: DataFrame) -> DataFrame:
 def flag_overlaps(segments: DataFrame) -> DataFrame:
     """Add ``overlaps``: true when a segment shares an address with any other one.
 
-    Two segments overlap only if they share a bucket, so the check runs inside each
-    bucket: ordered by start, a segment overlaps an earlier one when the largest
-    earlier end reaches its start, and a later one when the next start is within
-    its end. Buckets are checked in parallel; a segment is flagged if any of its
-    buckets flags it, and its other columns ride along, so no join is needed to
-    put them back. Expects unique ``line_no`` and ``start_num <= end_num``.
+    Ordered by start, a segment overlaps an earlier one when the largest earlier end
+    reaches its start, and a later one when the next start is within its end. The
+    segments are sorted once over all tasks and compared inside each sorted partition; a
+    table with one row per partition carries the largest end and the next start across
+    its edges. Expects unique ``line_no`` and ``start_num <= end_num``.
     """
-    others = [c for c in segments.columns if c != "line_no"]
-    spread = _spread(segments)
-    order = Window.partitionBy("bucket").orderBy("start_num", "end_num", "line_no")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    hit = (
-        F.coalesce(F.max("end_num").over(before) >= F.col("start_num"), F.lit(False))
-        | F.coalesce(F.lead("start_num").over(order) <= F.col("end_num"), F.lit(False))
-    )
-    checked = spread.select("line_no", *others, hit.alias("hit"))
-    return checked.groupBy("line_no").agg(
-        *[F.any_value(c).alias(c) for c in others], F.max("hit").alias("overlaps"))
+    ordered = materialize(
+        segments.orderBy("start_num", "end_num", "line_no").select(
+            "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq")),
+        "ordered-segments")
+    by_part = Window.orderBy("_part")
+    edges = ordered.groupBy("_part").agg(F.max("end_num").alias("_end"), F.min("start_num").alias("_start")).select(
+        "_part",
+        F.max("_end").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_end_before"),
+        F.lead("_start").over(by_part).alias("_start_after"))
+    inside = Window.partitionBy("_part").orderBy("_seq")
+    end_before = F.greatest(F.max("end_num").over(inside.rowsBetween(Window.unboundedPreceding, -1)), "_end_before")
+    start_after = F.coalesce(F.lead("start_num").over(inside), "_start_after")
+    overlaps = F.coalesce(end_before >= F.col("start_num"), F.lit(False)) | F.coalesce(start_after <= F.col("end_num"), F.lit(False))
+    # One row per non-empty partition: a proven, small broadcast.
+    return ordered.join(F.broadcast(edges), "_part").select(*segments.columns, overlaps.alias("overlaps"))
 
 
 @dataclass(frozen=True)

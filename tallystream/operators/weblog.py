@@ -15,6 +15,9 @@ from tallystream.functions.times import floor_to_seconds, parse_access_time
 from tallystream.operators.words import approx_distinct_count
 from tallystream.session import materialize
 
+# The text between the first '"' and the next one.
+_QUOTED = r'^[^"]*"([^"]*)"'
+
 
 def with_visitor(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``visitor`` (NULL on bad lines)."""
@@ -96,6 +99,27 @@ def approx_hourly_unique_visitors(lines: DataFrame, line_col: str = "line") -> D
     return timed.groupBy("hour").agg(approx_distinct_count("visitor").alias("uv_estimate"))
 
 
+def with_page(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``page``: the address in the quoted request, up to its first ``?``; NULL if missing or empty."""
+    request = F.split(F.regexp_extract(line_col, _QUOTED, 1), " ", 3)
+    page = F.substring_index(F.get(request, F.lit(1)), "?", 1)
+    return lines.withColumn("page", F.when(page != F.lit(""), page))
+
+
+def hourly_retention(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``cohort_hour, hours_later, visitors``: visitors by the hour of their first request
+    who have a request in the hour that starts ``hours_later`` hours after it.
+
+    Visitors are reduced to one row per hour on each task, so a busy one costs little.
+    """
+    active = with_hour(good_visits(lines.select(line_col), line_col), line_col).where(F.col("hour").isNotNull())
+    active = active.select("visitor", "hour").distinct()
+    first = F.min("hour").over(Window.partitionBy("visitor"))
+    later = (F.unix_seconds("hour") - F.unix_seconds("cohort_hour")) / 3600
+    return (active.withColumn("cohort_hour", first)
+            .groupBy("cohort_hour", later.cast("int").alias("hours_later")).agg(F.count(F.lit(1)).alias("visitors")))
+
+
 def visits(events: DataFrame, key: str = "visitor", time: str = "ts", gap_seconds: int = 1800) -> DataFrame:
     """Group each key's events into visits: a new visit starts after more than
     ``gap_seconds`` without an event. Columns: ``key, visit_start, visit_end, views``.

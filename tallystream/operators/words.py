@@ -56,29 +56,19 @@ def top_k(counts: DataFrame, k: int) -> DataFrame:
     return ranked.select("rank", *counts.columns)
 
 
-# Largest group ranked inside one task; larger groups are ranked with a global sort.
-MAX_GROUP_ROWS = 5_000_000
-
-
-def rank_within(counts: DataFrame, group: Sequence[str], k: int | None = None,
-                max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def rank_within(counts: DataFrame, group: Sequence[str], k: int | None = None) -> DataFrame:
     """``*group, rank, word, count``: words ranked inside each group, top ``k`` or all.
 
     With a ``k`` Spark applies the rank limit on each map task before the shuffle
     (window group limit), so at most ``k`` rows per group and task are exchanged.
-    Without one, every row is ranked: the largest group is measured first, and if
-    it has more than ``max_group_rows`` rows the ranking uses ``rank_all_within``,
-    which spreads a group over many tasks; otherwise a window per group is used.
+    Without one, every row is ranked by ``rank_all_within``, which spreads a large group
+    over many tasks.
     """
-    w = Window.partitionBy(*group).orderBy(*count_order())
     if k is None:
-        largest = counts.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-        if largest > max_group_rows:
-            return rank_all_within(counts, group)
+        return rank_all_within(counts, group)
+    w = Window.partitionBy(*group).orderBy(*count_order())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select(*group, "rank", "word", "count")
+    return ranked.where(F.col("rank") <= k).select(*group, "rank", "word", "count")
 
 
 def rank_all_within(counts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -107,6 +97,28 @@ def rank_all_within(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return ranked.select(*group, rank.alias("rank"), "word", "count")
 
 
+def search_index(lines: DataFrame, document: str, line_col: str = "line") -> DataFrame:
+    """``word, document, count, docs, weight``: the documents that hold each word.
+
+    ``count`` is the word's occurrences in the document, ``docs`` the documents that hold
+    it, and ``weight`` is ``count * ln(all documents / docs)``. Empty words are left out,
+    but documents without words count. Words are counted per document on each task;
+    the documents of a word are counted apart and joined back, so a word of every
+    document needs no task of its own.
+    """
+    counts = word_counts(tokens(lines, line_col, (document,), drop_empty=True), (document,))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    documents = lines.agg(F.count_distinct(document)).scalar()
+    return counts.join(holders, "word").select(
+        "word", document, "count", "docs", (F.col("count") * F.log(documents / F.col("docs"))).alias("weight"))
+
+
+def search(index: DataFrame, document: str, words: Sequence[str], k: int = 10) -> DataFrame:
+    """``document, weight``: the ``k`` documents with the highest summed weight of ``words``."""
+    found = index.where(F.col("word").isin(*words)).groupBy(document).agg(F.sum("weight").alias("weight"))
+    return found.orderBy(F.desc("weight"), document).limit(k)
+
+
 def distinct_word_stats(words: DataFrame) -> DataFrame:
     """One row: ``words`` distinct (exact), ``total`` occurrences; one shuffle by word."""
     return word_counts(words).agg(

@@ -135,8 +135,8 @@ def socket_running_count_job(spark: SparkSession, host: str, port: int, sink: st
 
 def socket_hot_words_job(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,
                          length_seconds: int = 10, slide_seconds: int = 10, k: int = 3,
-                         watermark_delay: str = "10 seconds", interval_seconds: int = 1) -> StreamingQuery:
-    """The top ``k`` words of each window of a socket stream, ranked when the window closes."""
+                         interval_seconds: int = 1) -> StreamingQuery:
+    """The top ``k`` words of each window of a socket stream, printed whenever a window changes."""
     trigger = {"processingTime": f"{interval_seconds} seconds"}
     return WS.start_hot_words(socket_lines(spark, host, port), sink, checkpoint, length_seconds,
-                              slide_seconds, k, "append", watermark_delay, trigger, print_rows=20)
+                              slide_seconds, k, trigger)

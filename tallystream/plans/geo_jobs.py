@@ -10,16 +10,18 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.numbers import digits_to_long
 from tallystream.functions.text import field_at, jvm_split
 from tallystream.operators import geo as G
+from tallystream.operators.rates import peak_rates
 from tallystream.operators.words import approx_distinct_count
-from tallystream.session import materialize
+from tallystream.session import materialize, scratch_path
 from tallystream.sources.files import read_table
 from tallystream.sources.jdbc import in_process_database, jdbc_insert_columns, jdbc_read
+from tallystream.sources.loads import add_load, latest_by
 
 SEGMENT_TABLE = "ip_segments"
 REQUEST_TABLE = "request_log"
@@ -181,6 +183,12 @@ def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("requests")))
 
 
+def file_hour(log_file: str) -> Column:
+    """The hour in a file name that ends in ``YYYY-MM-DD-HH.log`` (UTC), or NULL."""
+    named = F.regexp_extract(log_file, r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.log\z", 1)
+    return F.when(named != F.lit(""), F.try_to_timestamp(F.concat(named, F.lit("Z")), F.lit("yyyy-MM-dd-HHX")))
+
+
 def late_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Requests stored in the log file of a later hour than their own request time.
 
@@ -188,11 +196,8 @@ def late_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``log_file, byte_offset, request_time, file_hour, delay_seconds``
     (file hour minus request time).
     """
-    named = F.regexp_extract("log_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.log$", 1)
-    file_hour = F.when(named != F.lit(""),
-                       F.try_to_timestamp(F.concat(named, F.lit("Z")), F.lit("yyyy-MM-dd-HHX")))
     timed = (G.with_hour(requests(spark, folder).where(F.col("request_time").isNotNull()))
-             .withColumn("file_hour", file_hour))
+             .withColumn("file_hour", file_hour("log_file")))
     late = timed.where(F.col("hour") < F.col("file_hour"))
     delay = (F.unix_seconds("file_hour") - F.unix_seconds("request_time")).cast("bigint")
     return late.select("log_file", "byte_offset", "request_time", "file_hour", delay.alias("delay_seconds"))
@@ -251,6 +256,75 @@ def hourly_location_hits(spark: SparkSession, folder: str) -> DataFrame:
     return G.count_located(timed, _index(spark, folder), ("hour",), ("longitude", "latitude"), "hits")
 
 
+def client_peak_rates(spark: SparkSession, folder: str, span_seconds: int = 60) -> DataFrame:
+    """The busiest ``span_seconds`` of every client address, to set rate limits and spot crawlers.
+
+    Each stored line (file and offset) counts once; lines without a time or a valid
+    address are left out. Columns: ``ip_num, requests, peak_requests, peak_start``.
+    """
+    good = _good(spark, folder).where(F.col("request_time").isNotNull())
+    once = good.select("log_file", "byte_offset", "ip_num", "request_time").dropDuplicates(["log_file", "byte_offset"])
+    peaks = peak_rates(once, "ip_num", "request_time", span_seconds)
+    return peaks.select("ip_num", F.col("events").alias("requests"), F.col("peak_events").alias("peak_requests"), "peak_start")
+
+
+def hourly_location_hits_by_file_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Located requests per coordinate pair by the hour of their log file and by that of the request.
+
+    Requests are counted once per pair of hours; each count is then added to both of its
+    hours. ``late_hits`` are those whose file belongs to a later hour than the request.
+    Requests without a time or with a file name that holds no hour are left out.
+    """
+    timed = G.with_hour(requests(spark, folder).where(F.col("request_time").isNotNull()))
+    timed = timed.withColumn("file_hour", file_hour("log_file")).where(F.col("file_hour").isNotNull())
+    hits = G.count_located(timed, _index(spark, folder), ("hour", "file_hour"), ("longitude", "latitude"), "n")
+    none = F.lit(0).cast("bigint")
+    late = F.when(F.col("hour") < F.col("file_hour"), F.col("n")).otherwise(none)
+    by_file = F.struct(F.col("file_hour").alias("hour"), F.col("n").alias("file_hits"), none.alias("request_hits"), late.alias("late_hits"))
+    by_request = F.struct("hour", none.alias("file_hits"), F.col("n").alias("request_hits"), none.alias("late_hits"))
+    both = hits.select("longitude", "latitude", F.explode(F.array(by_file, by_request)).alias("h")).select("h.*", "longitude", "latitude")
+    return both.groupBy("hour", "longitude", "latitude").agg(*[F.sum(c).alias(c) for c in ("file_hits", "request_hits", "late_hits")])
+
+
+def load_located_requests(spark: SparkSession, folder: str, store: str) -> None:
+    """Load the located requests of all log files into ``store``, replacing what it holds of them.
+
+    Tables of the store: ``files`` (what each log file gave), ``hits`` (located requests per
+    log file and coordinate pair), ``rejected_requests`` and ``rejected_segments`` (lines
+    that cannot be used, with the reason). See ``sources.loads`` for reading them.
+    """
+    parsed = requests(spark, folder)
+    sets = segments(spark, folder)
+    # One row per file and client text; each text is located once.
+    clients = parsed.groupBy("log_file", "client").agg(F.count(F.lit(1)).alias("n"))
+    found = G.locate(clients.withColumn("ip_num", G.ipv4_to_number("client")), G.index_parsed(sets), "left")
+    outcome = (F.when(F.col("client").isNull(), "no_client").when(F.col("ip_num").isNull(), "bad_address")
+               .when(F.col("line_no").isNull(), "unmatched").otherwise("located"))
+    outcomes = materialize(
+        found.groupBy("log_file", outcome.alias("outcome"), "longitude", "latitude").agg(F.sum("n").alias("n")), "file-outcomes")
+    of = {name: F.coalesce(F.sum(F.when(F.col("outcome") == name, F.col("n"))), F.lit(0)).alias(name)
+          for name in ("no_client", "bad_address", "unmatched", "located")}
+    add_load(spark, store, {
+        "hits": outcomes.where("outcome = 'located'").select("log_file", "longitude", "latitude", F.col("n").alias("hits")),
+        "rejected_requests": parsed.where(F.col("reason").isNotNull()).select("log_file", "byte_offset", "line", "reason"),
+        "rejected_segments": sets.rejects,
+        "files": outcomes.groupBy("log_file").agg(F.sum("n").alias("lines"), *of.values()),
+    })
+
+
+def location_load_by_file(spark: SparkSession, folder: str, store: str | None = None, runs: int = 2) -> DataFrame:
+    """What each log file gave after ``runs`` loads of the same files into ``store``.
+
+    A later load replaces the rows of an earlier one, so any number of them leaves the
+    same rows. Without a ``store`` a new one is made in the shared folder. Columns:
+    ``log_file, lines, no_client, bad_address, unmatched, located``.
+    """
+    store = store or scratch_path(spark, "located-requests")
+    for _ in range(runs):
+        load_located_requests(spark, folder, store)
+    return latest_by(spark, store, "files", ["log_file"], "files")
+
+
 def hits_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return G.count_located(requests(spark, folder), _index(spark, folder), (),
                            ("country", "region", "city"), "hits")
@@ -423,3 +497,38 @@ SELECT hour, longitude, latitude, count(*)::BIGINT AS hits FROM matched WHERE ho
 HITS_BY_CITY_SQL = _GEO_CTE + """
 SELECT country, region, city, count(*)::BIGINT AS hits FROM matched GROUP BY ALL
 """
+
+CLIENT_PEAK_RATES_SQL = _GEO_CTE + """,
+once AS (
+  SELECT DISTINCT g.log_file, g.byte_offset, g.ip_num, try_strptime(p.t0, '%Y-%m-%dT%H:%M:%SZ') AS ts
+  FROM good g JOIN rp p USING (log_file, byte_offset) WHERE g.hour IS NOT NULL),
+spans AS (
+  SELECT ip_num, ts, count(*) OVER (PARTITION BY ip_num ORDER BY ts
+                                    RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS n
+  FROM once)
+SELECT ip_num, count(*)::BIGINT AS requests, max(n)::BIGINT AS peak_requests, arg_min(ts, (-n, ts)) AS peak_start
+FROM spans GROUP BY ip_num
+"""
+
+HOURLY_LOCATION_HITS_BY_FILE_HOUR_SQL = _GEO_CTE + r"""
+, h AS (
+  SELECT longitude, latitude, hour AS request_hour,
+         try_strptime(nullif(regexp_extract(log_file, '([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.log$', 1), ''), '%Y-%m-%d-%H') AS file_hour
+  FROM matched WHERE hour IS NOT NULL),
+k AS (SELECT * FROM h WHERE file_hour IS NOT NULL),
+f AS (SELECT file_hour AS hour, longitude, latitude, count(*) AS file_hits, count(*) FILTER (request_hour < file_hour) AS late_hits
+      FROM k GROUP BY ALL),
+r AS (SELECT request_hour AS hour, longitude, latitude, count(*) AS request_hits FROM k GROUP BY ALL)
+SELECT hour, longitude, latitude, coalesce(file_hits, 0)::BIGINT AS file_hits, coalesce(request_hits, 0)::BIGINT AS request_hits,
+       coalesce(late_hits, 0)::BIGINT AS late_hits
+FROM f FULL JOIN r USING (hour, longitude, latitude)
+"""
+
+LOCATION_LOAD_BY_FILE_SQL = _GEO_CTE + """
+SELECT log_file, count(*)::BIGINT AS lines, count(*) FILTER (client IS NULL)::BIGINT AS no_client,
+       count(*) FILTER (client IS NOT NULL AND ip_num IS NULL)::BIGINT AS bad_address,
+       count(*) FILTER (ip_num IS NOT NULL AND NOT in_segment)::BIGINT AS unmatched,
+       count(*) FILTER (in_segment)::BIGINT AS located
+FROM (SELECT *, ip_num IS NOT NULL AND EXISTS (SELECT 1 FROM kept k WHERE rn.ip_num BETWEEN k.start_num AND k.end_num) AS in_segment FROM rn)
+GROUP BY log_file
+"""

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.operators import records as R
-from tallystream.session import materialize
+from tallystream.session import materialize, scratch_path
 from tallystream.sources.catalog import append_rows, create_delimited_table, fresh_database
 from tallystream.sources.files import read_table
 from tallystream.sources.jdbc import in_process_database, jdbc_append, jdbc_read
+from tallystream.sources.loads import add_load, latest_load
 
 PERSON_TABLE = "person_lines"
 COMMA_FOLDER = "people/comma/"
@@ -99,6 +100,37 @@ def person_first_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFrame
     return head.select(pos.alias("pos"), "id", "name", "age")
 
 
+def merge_people(spark: SparkSession, parsed: DataFrame, store: str) -> None:
+    """Merge parsed person lines into the one current record per id that ``store`` holds.
+
+    Of all lines ever merged, the last good one in file order (file, then line) counts,
+    so merging files again, or in another order, changes nothing. Tables of the store:
+    ``people`` and ``bad_lines`` (with the reason; a file merged again replaces its own).
+    """
+    place = ["source_file", "line_no"]
+    good = parsed.where(F.col("reason").isNull()).select("id", "name", "age", *place)
+    before = latest_load(spark, store, "people")
+    known = good if before is None else good.unionByName(before)
+    last = known.groupBy("id").agg(F.max(F.struct(*place, "name", "age")).alias("last"))
+    add_load(spark, store, {
+        "people": last.select("id", "last.name", "last.age", "last.source_file", "last.line_no"),
+        "bad_lines": parsed.where(F.col("reason").isNotNull()).select(*place, "line", "reason"),
+        "files": parsed.select("source_file").distinct(),
+    })
+
+
+def person_current_records(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """One current record per id after merging the comma files, then the space files.
+
+    Without a ``store`` a new one is made in the shared folder. Columns: ``id, name, age,
+    source_file, line_no``.
+    """
+    store = store or scratch_path(spark, "current-people")
+    for parsed in (comma_people(spark, folder), space_people(spark, folder)):
+        merge_people(spark, parsed, store)
+    return latest_load(spark, store, "people")
+
+
 def person_filter_to_db(spark: SparkSession, folder: str, url: str | None = None,
                         properties: Mapping[str, str] | None = None, table: str = "user1",
                         view: str = "t_person_comma", min_age: int = 10) -> DataFrame:
@@ -199,6 +231,11 @@ SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) AS INTEGER) AS pos
 FROM space_good ORDER BY source_file, line_no LIMIT 3
 """
 
+PERSON_CURRENT_RECORDS_SQL = _PEOPLE_CTE + """
+SELECT id, unnest(arg_max({'name': name, 'age': age, 'source_file': source_file, 'line_no': line_no}, (source_file, line_no)))
+FROM pr WHERE reason IS NULL GROUP BY id
+"""
+
 PERSON_FILTER_TO_DB_SQL = _PEOPLE_CTE + "SELECT id, name, age FROM comma_good WHERE age > 10"
 
 PERSON_DB_ROUNDTRIP_SQL = PERSON_RECORDS_COMMA_SQL

@@ -24,6 +24,8 @@ from tallystream.streaming.sinks import read_file_sink, run_until_done
 FEED_TABLE = "feed_messages"
 REQUEST_TABLE = "request_log"
 DRAIN = {"availableNow": True}
+# Rows that the per-batch counts print of each batch.
+PRINTED_ROWS = 10
 REQUEST_LINE_SCHEMA = T.StructType([
     T.StructField("log_file", T.StringType()),
     T.StructField("byte_offset", T.LongType()),
@@ -55,14 +57,14 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def socket_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Words per one-second batch of arrival time, no state between batches."""
     sink, ck = _dirs(spark, "batch-words-1s")
-    run_until_done(WS.start_batch_word_count(feed_stream(spark, folder), sink, ck, 1, DRAIN))
+    run_until_done(WS.start_batch_word_count(feed_stream(spark, folder), sink, ck, 1, DRAIN, PRINTED_ROWS))
     return WS.read_batch_word_counts(spark, sink)
 
 
 def kafka_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Topic words per five-second batch (key dropped)."""
     sink, ck = _dirs(spark, "batch-words-5s")
-    run_until_done(WS.start_batch_word_count(feed_stream(spark, folder), sink, ck, 5, DRAIN))
+    run_until_done(WS.start_batch_word_count(feed_stream(spark, folder), sink, ck, 5, DRAIN, PRINTED_ROWS))
     return WS.read_batch_word_counts(spark, sink)
 
 
@@ -93,8 +95,7 @@ def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def _hot_words(spark: SparkSession, folder: str, slide: int | None, k: int | None) -> DataFrame:
     sink, ck = _dirs(spark, "hot-words")
-    run_until_done(WS.start_hot_words(feed_stream(spark, folder), sink, ck, 10, slide, k, "complete",
-                                      trigger=DRAIN))
+    run_until_done(WS.start_hot_words(feed_stream(spark, folder), sink, ck, 10, slide, 3, DRAIN))
     return WS.read_hot_words(spark, sink, k)
 
 
@@ -110,6 +111,13 @@ def hot_words_full_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _hot_words(spark, folder, None, None)
 
 
+def rising_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The three words of each hour whose count rose most over the hour before."""
+    sink, ck = _dirs(spark, "hour-words")
+    run_until_done(WS.start_window_word_count(feed_stream(spark, folder), sink, ck, 3600, None, DRAIN))
+    return WS.read_rising_words(spark, sink).withColumnRenamed("window_start", "hour")
+
+
 def event_time_word_count_append(spark: SparkSession, folder: str) -> DataFrame:
     """Windows by event time, emitted when the zero-delay watermark closes them."""
     sink, ck = _dirs(spark, "event-time-words")
@@ -208,6 +216,17 @@ SLIDING_HOT_WORDS_SQL = _FEED_WORDS_CTE + _ranked_sql(
     "(SELECT word, unnest([(us // 5000000) * 5000000, (us // 5000000) * 5000000 - 5000000]) AS s FROM fw) "
     "GROUP BY ALL", 3)
 
+RISING_WORDS_PER_HOUR_SQL = _FEED_WORDS_CTE + f""",
+c AS (SELECT {_bucket_sql(3600)} AS hour, word, count(*)::BIGINT AS count FROM fw GROUP BY ALL),
+p AS (
+  SELECT c.hour, c.word, c.count, coalesce(b.count, 0)::BIGINT AS previous_count
+  FROM c LEFT JOIN c b ON b.word = c.word AND b.hour = c.hour - INTERVAL 1 HOUR),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY count - previous_count DESC, word) AS INTEGER) AS rank
+  FROM p WHERE count > previous_count)
+SELECT hour, rank, word, count, previous_count FROM r WHERE rank <= 3
+"""
+
 FEED_MESSAGE_DECODE_SQL = "SELECT decode(value) AS value FROM feed_messages"
 
 REQUEST_STREAM_VIEWS_PER_MINUTE_SQL = r"""

@@ -84,6 +84,12 @@ def top_words_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return W.rank_within(word_count_by_source(spark, folder), ("source",), k=3)
 
 
+def word_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold each word, weighted by how typical it is of them:
+    ``word, doc_path, count, docs, weight``."""
+    return W.search_index(_lines(spark, folder), "doc_path")
+
+
 # DuckDB statements over the same tables, stating what the reports return.
 _WORDS_CTE = """
 WITH words AS (
@@ -126,6 +132,12 @@ SELECT source, rank, word, count FROM (
 WHERE rank <= 3
 """
 
+WORD_SEARCH_INDEX_SQL = _WORDS_CTE + """,
+c AS (SELECT word, doc_path, count(*)::BIGINT AS count FROM words WHERE word <> '' GROUP BY ALL),
+d AS (SELECT *, count(*) OVER (PARTITION BY word) AS docs FROM c)
+SELECT word, doc_path, count, docs, count * ln((SELECT count(DISTINCT doc_path) FROM text_lines) / docs) AS weight FROM d
+"""
+
 TEXT_FOLDER_SCAN_SQL = """
 SELECT doc_path, line_no, line AS value FROM text_lines
 """

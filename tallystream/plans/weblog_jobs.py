@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.times import parse_access_time
 from tallystream.operators import weblog as L
+from tallystream.operators.paths import transitions
 from tallystream.sources.files import read_table
 
 ACCESS_TABLE = "access_log"
@@ -75,6 +76,24 @@ def visits_per_visitor(spark: SparkSession, folder: str, gap_seconds: int = 1800
     return L.visits(timed, "visitor", "ts", gap_seconds)
 
 
+def page_transitions(spark: SparkSession, folder: str, within_seconds: int = 1800) -> DataFrame:
+    """Which page visitors open next after each page, and how many of them do.
+
+    Each stored line (file and offset) counts once. A visitor's next page counts if it
+    is opened within 30 minutes. Columns: ``from_page, to_page, transitions, visitors``.
+    """
+    order = ["time", "log_file", "byte_offset"]
+    opened = L.with_page(L.good_visits(_log(spark, folder))).withColumn("time", parse_access_time("line"))
+    opened = opened.where("page IS NOT NULL AND time IS NOT NULL").select("visitor", "page", *order)
+    found = transitions(opened.dropDuplicates(["log_file", "byte_offset"]), "visitor", "page", order, within_seconds)
+    return found.select(F.col("from_state").alias("from_page"), F.col("to_state").alias("to_page"), "transitions", F.col("keys").alias("visitors"))
+
+
+def visitor_hourly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors by the hour of their first request, and how many come back in later hours."""
+    return L.hourly_retention(_log(spark, folder))
+
+
 def access_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.bad_lines(_log(spark, folder)).select("log_file", "byte_offset", "line")
 
@@ -147,3 +166,24 @@ FROM n GROUP BY visitor, visit_no
 ACCESS_BAD_LINES_SQL = _VISITS_CTE + """
 SELECT log_file, byte_offset, line FROM v WHERE visitor IS NULL
 """
+
+PAGE_TRANSITIONS_SQL = _VISITS_CTE + """,
+d AS (
+  SELECT DISTINCT visitor, log_file, byte_offset, hour,
+         make_timestamp(epoch_us(try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z'))) AS ts,
+         split_part(string_split(regexp_extract(line, '^[^"]*"([^"]*)"', 1), ' ')[2], '?', 1) AS page
+  FROM t WHERE hour IS NOT NULL AND visitor IS NOT NULL),
+n AS (
+  SELECT visitor, page, ts, lag(page) OVER w AS from_page, lag(ts) OVER w AS before
+  FROM d WHERE page <> ''
+  WINDOW w AS (PARTITION BY visitor ORDER BY ts, log_file, byte_offset))
+SELECT from_page, page AS to_page, count(*)::BIGINT AS transitions, count(DISTINCT visitor)::BIGINT AS visitors
+FROM n WHERE epoch(ts) - epoch(before) <= 1800 GROUP BY from_page, page
+"""
+
+VISITOR_HOURLY_RETENTION_SQL = _VISITS_CTE + """,
+a AS (SELECT DISTINCT visitor, hour FROM t WHERE hour IS NOT NULL AND visitor IS NOT NULL),
+c AS (SELECT *, min(hour) OVER (PARTITION BY visitor) AS cohort_hour FROM a)
+SELECT cohort_hour, CAST((epoch(hour) - epoch(cohort_hour)) / 3600 AS INTEGER) AS hours_later, count(*)::BIGINT AS visitors
+FROM c GROUP BY 1, 2
+"""

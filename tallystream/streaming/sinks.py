@@ -15,22 +15,28 @@ def batch_folder(sink: str, batch_id: int) -> str:
 
 
 def increments_writer(compute: Callable[[DataFrame], DataFrame], sink: str,
-                      print_rows: int | None = None) -> Callable[[DataFrame, int], None]:
+                      print_rows: int | None = None,
+                      after: Callable[[DataFrame], None] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``compute(batch)`` under its batch id.
 
     Each batch goes to the partition folder ``batch_id=<id>``, overwritten on a
     retry, which makes the write idempotent; readers can prune by batch id. With
-    ``print_rows`` the first rows of each batch are printed. An empty batch -1 is
-    written at once, so that a sink without batches can be told from a wrong path.
+    ``print_rows`` the first rows of each batch are printed; ``after`` is called with all
+    its stored rows. An empty batch -1 is written at once, so that a sink without
+    batches can be told from a wrong path.
     """
     SparkSession.active().range(0).write.mode("ignore").parquet(batch_folder(sink, -1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = batch_folder(sink, batch_id)
         compute(batch).write.mode("overwrite").parquet(path)
-        if print_rows:
+        if print_rows or after:
             print(f"-------- batch {batch_id} --------")
-            batch.sparkSession.read.parquet(path).show(print_rows, truncate=False)
+            stored = batch.sparkSession.read.parquet(path)
+            if print_rows:
+                stored.show(print_rows, truncate=False)
+            if after:
+                after(stored)
 
     return write
 

@@ -7,14 +7,13 @@ example ``{"processingTime": "1 second"}`` live, ``{"availableNow": True}`` to
 drain what is there and stop). Restarting a job with the same checkpoint resumes
 where it stopped: source offsets, processed files and state are kept there.
 
-For very large vocabularies, run stateful jobs (running counts, ranked windows,
-distinct clients) with the RocksDB state store
+For very large vocabularies, run stateful jobs (running counts, distinct clients) with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so state is not held on the heap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,12 +44,6 @@ WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("count", T.LongType()),
 ])
-RANKED_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
 
 
 def stream_words(lines: DataFrame, line_col: str = "value", time_col: str = "timestamp") -> DataFrame:
@@ -127,6 +120,14 @@ def _window_start(time_col: str, length_seconds: int, slide_seconds: int | None)
     return F.window(time_col, f"{length_seconds} seconds", f"{slide} seconds").start
 
 
+def window_word_counts(lines: DataFrame, length_seconds: int, slide_seconds: int | None,
+                       line_col: str, time_col: str) -> DataFrame:
+    """``window_start, word, count`` over the lines of one batch."""
+    words = stream_words(lines, line_col, time_col)
+    windows = words.select(_window_start("ts", length_seconds, slide_seconds).alias("window_start"), "word")
+    return word_counts(windows, by=("window_start",))
+
+
 def start_window_word_count(lines: DataFrame, sink: str, checkpoint: str, length_seconds: int = 10,
                             slide_seconds: int | None = None, trigger: dict | None = None,
                             print_rows: int | None = None, line_col: str = "value",
@@ -136,9 +137,7 @@ def start_window_word_count(lines: DataFrame, sink: str, checkpoint: str, length
     rows included: each batch writes its own counts and readers sum them."""
 
     def compute(batch: DataFrame) -> DataFrame:
-        words = stream_words(batch, line_col, time_col)
-        windows = words.select(_window_start("ts", length_seconds, slide_seconds).alias("window_start"), "word")
-        return word_counts(windows, by=("window_start",))
+        return window_word_counts(batch, length_seconds, slide_seconds, line_col, time_col)
 
     return _writer(lines, checkpoint, trigger, name).foreachBatch(
         increments_writer(compute, sink, print_rows)).start()
@@ -149,56 +148,63 @@ def read_window_word_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_hot_words(lines: DataFrame, sink: str, checkpoint: str, length_seconds: int = 10,
-                    slide_seconds: int | None = None, k: int | None = 3, output_mode: str = "complete",
-                    watermark_delay: str | None = None, trigger: dict | None = None,
-                    print_rows: int | None = None, line_col: str = "value",
-                    time_col: str = "timestamp", name: str | None = None) -> StreamingQuery:
-    """Rank the words of each window by count (ties by word) after every batch.
-
-    The window counts live in the state store. The whole ranked list of each
-    window goes to ``sink`` (``k`` only limits what is printed, newest window first). In ``complete``
-    mode every batch re-ranks all windows and replaces the table; in ``append``
-    mode a ``watermark_delay`` is required, each window is ranked once when the
-    watermark closes it, rows later than the watermark are dropped, and state is
-    freed. ``update`` mode is refused: it would rank only the words that changed.
+                    slide_seconds: int | None = None, k: int = 3, trigger: dict | None = None,
+                    line_col: str = "value", time_col: str = "timestamp",
+                    name: str | None = None) -> StreamingQuery:
+    """Count the words of each window, and after every batch print the ``k`` most frequent
+    ones of all windows that the batch has changed (ties by word).
+
+    Each batch writes its own counts, as ``start_window_word_count`` does, so late rows
+    count and no window stays in state. ``read_hot_words`` ranks what is stored.
     """
-    words = stream_words(lines, line_col, time_col)
-    if output_mode == "append":
-        if watermark_delay is None:
-            raise ValueError("append mode needs a watermark_delay")
-        words = words.withWatermark("ts", watermark_delay)
-    elif output_mode != "complete":
-        raise ValueError("output_mode must be 'complete' or 'append'")
-    slide = slide_seconds or length_seconds
-    counts = (words.groupBy(F.window("ts", f"{length_seconds} seconds", f"{slide} seconds"), "word")
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("window.start").alias("window_start"), "word", "count"))
 
-    store = snapshot_writer(sink) if output_mode == "complete" else increments_writer(lambda b: b, sink)
+    def compute(batch: DataFrame) -> DataFrame:
+        return window_word_counts(batch, length_seconds, slide_seconds, line_col, time_col)
+
+    def print_top(changed: DataFrame) -> None:
+        for line in hot_word_lines(changed, sink, k).toLocalIterator():
+            print(line.text)
+
+    return _writer(lines, checkpoint, trigger, name).foreachBatch(
+        increments_writer(compute, sink, after=print_top)).start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (group sizes, then the ranking); keep it for the call.
-        batch.persist()
-        try:
-            store(rank_within(batch, ("window_start",), None), batch_id)
-        finally:
-            batch.unpersist()
-        if print_rows:
-            print(f"-------- batch {batch_id} --------")
-            spark = batch.sparkSession
-            shown = read_hot_words(spark, sink, k, output_mode)
-            shown.orderBy(F.desc("window_start"), "rank").show(print_rows, truncate=False)
 
-    return _writer(counts, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(write).start()
+def hot_word_lines(changed: DataFrame, sink: str, k: int) -> DataFrame:
+    """One line of ``text`` for each window in ``changed``, in order: its ``k`` most frequent words so far."""
+    windows = changed.select("window_start").distinct()
+    first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+    stored = read_increments(changed.sparkSession, sink, WINDOW_COUNT_SCHEMA)
+    if first is not None:  # lets the scan skip the files of other times
+        stored = stored.where(F.col("window_start").between(first, last))
+    counts = (stored.join(windows, "window_start", "left_semi")
+              .groupBy("window_start", "word").agg(F.sum("count").alias("count")))
+    top = rank_within(counts, ("window_start",), k).groupBy("window_start").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+    words = F.array_join(F.transform("top", lambda t: F.concat_ws(" ", t["word"], t["count"])), ", ")
+    return top.orderBy("window_start").select(F.concat_ws("  ", "window_start", words).alias("text"))
 
 
-def read_hot_words(spark: SparkSession, sink: str, k: int | None = 3, output_mode: str = "complete") -> DataFrame:
+def read_hot_words(spark: SparkSession, sink: str, k: int | None = 3) -> DataFrame:
     """``window_start, rank, word, count`` with ``rank <= k`` (all ranks when ``k`` is None)."""
-    if output_mode == "complete":
-        ranked = read_snapshot(spark, sink, RANKED_SCHEMA)
-    else:
-        ranked = read_increments(spark, sink, RANKED_SCHEMA).drop("batch_id")
-    return ranked if k is None else ranked.where(F.col("rank") <= k)
+    return rank_within(read_window_word_counts(spark, sink), ("window_start",), k)
+
+
+def read_rising_words(spark: SparkSession, sink: str, k: int = 3, length_seconds: int = 3600) -> DataFrame:
+    """The ``k`` words of each tumbling window whose count rose most over the window before.
+
+    Reads what ``start_window_word_count`` has stored for windows of ``length_seconds``.
+    Ties go to the smaller word; words that did not rise are left out. Columns:
+    ``window_start, rank, word, count, previous_count``.
+    """
+    counts = read_window_word_counts(spark, sink)
+    # a word has one row per window, so none fills a task
+    by_word = Window.partitionBy("word").orderBy("window_start")
+    follows = F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_start").over(by_word)) == length_seconds
+    risen = counts.withColumn("previous_count", F.when(follows, F.lag("count").over(by_word)).otherwise(F.lit(0)))
+    risen = risen.withColumn("rise", F.col("count") - F.col("previous_count")).where("rise > 0")
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("rise"), "word"))
+    return risen.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
+        "window_start", "rank", "word", "count", "previous_count")
 
 
 def start_event_time_word_count(lines: DataFrame, sink: str, checkpoint: str, length_seconds: int = 10,

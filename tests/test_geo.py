@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +69,24 @@ def test_overlaps_and_bad_lines_are_set_aside(spark):
                        (7, "malformed"), (8, "malformed")]
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_overlaps_equal_a_comparison_of_all_pairs(spark, partitions):
+    # Made-up bounds: many touch or nest, some lie above the IPv4 range.
+    draw = random.Random(partitions)
+    starts = [draw.choice([draw.randrange(3000), 2**32 + draw.randrange(500)]) for _ in range(150)]
+    rows = [(i, s, s + draw.choice([0, 1, 3, 40])) for i, s in enumerate(starts)]
+    got = {r.line_no: r.overlaps for r in G.flag_overlaps(
+        spark.createDataFrame(rows, "line_no long, start_num long, end_num long").repartition(partitions)).collect()}
+    assert got == {i: any(i != j and s <= f and t <= e for j, t, f in rows) for i, s, e in rows}
+
+
+def test_wide_overlapping_segments_stay_one_row_each(spark):
+    # 20,000 made-up lines that each cover the whole IPv4 range.
+    lines = spark.range(1, 20001).selectExpr("id AS line_no", "concat('x|y|', id, '|4294967295|c|1.0|2.0') AS line")
+    sets = G.parse_segments(lines)
+    assert sets.kept.count() == 0 and sets.rejects.count() == 20000
+
+
 def test_bad_addresses_have_no_number(spark):
     # Made-up invalid and edge-case addresses.
     df = spark.createDataFrame([(a,) for a in ["1.2.3", "1.2.3.256", "a.b.c.d", " 10.4.5.6", "::1",
@@ -115,7 +134,8 @@ CASES = ["ip_segment_parse", "ip_segment_rejects", "request_client_ip", "ipv4_to
          "request_range_match", "request_range_match_left", "hits_by_location", "hits_by_range",
          "unmatched_request_count", "distinct_ips_by_location", "top_locations", "hourly_location_hits",
          "hits_by_city", "hits_by_location_without_replays", "late_request_rows", "bytes_by_location",
-         "top_request_urls", "hourly_status_counts"]
+         "top_request_urls", "hourly_status_counts", "client_peak_rates", "location_load_by_file",
+         "hourly_location_hits_by_file_hour"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -62,6 +62,7 @@ CASES = [
     ("person_name_age_plus_one", False), ("persons_over_30", False), ("persons_over_30_count", False),
     ("persons_per_age", False), ("person_first_rows", True), ("person_filter_to_db", False),
     ("person_db_roundtrip", False), ("person_catalog_load", False), ("person_catalog_load_twice", False),
+    ("person_current_records", False),
 ]
 
 

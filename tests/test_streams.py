@@ -116,29 +116,32 @@ def test_sliding_windows(spark, run_dirs):
     assert got == [(_epoch(-5), 1), (_epoch(0), 2), (_epoch(5), 2), (_epoch(10), 1)]
 
 
-@pytest.mark.parametrize("mode", ["complete", "append"])
-def test_hot_words_rank_each_window(spark, run_dirs, mode):
+def test_hot_words_rank_each_window(spark, run_dirs):
     inbox, sink, ck = run_dirs
     _write_batches(inbox, enumerate(BATCHES))
-    delay = "0 seconds" if mode == "append" else None
-    run_until_done(WS.start_hot_words(_lines(spark, inbox), sink, ck, 10, None, 3, mode, delay, DRAIN))
-    top = WS.read_hot_words(spark, sink, 3, mode).where("window_start = timestamp'1970-01-01 00:00:00'")
+    run_until_done(WS.start_hot_words(_lines(spark, inbox), sink, ck, 10, None, 3, DRAIN))
+    top = WS.read_hot_words(spark, sink, 3).where("window_start = timestamp'1970-01-01 00:00:00'")
     assert _rows(top, "rank", "word", "count") == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
-    full = WS.read_hot_words(spark, sink, None, mode).where("window_start = timestamp'1970-01-01 00:00:00'")
-    assert full.count() == (5 if mode == "complete" else 4)
+    full = WS.read_hot_words(spark, sink, None).where("window_start = timestamp'1970-01-01 00:00:00'")
+    assert _rows(full, "rank", "word")[3:] == [(4, "d"), (5, "late")]
 
 
-def test_hot_words_refuse_update_mode(spark, run_dirs):
+def test_rising_words_count_late_rows_and_survive_a_restart(spark, run_dirs):
     inbox, sink, ck = run_dirs
-    _write_batches(inbox, enumerate(BATCHES))
-    with pytest.raises(ValueError):
-        WS.start_hot_words(_lines(spark, inbox), sink, ck, output_mode="update")
+    # Made-up lines in three hours; the last file is late and belongs to the first hour.
+    hours = [[(0, "a a b"), (3600, "a a a b b c c")], [(3601, "b"), (7200, "c d")], [(10, "c c c c")]]
+    for phase in (enumerate(hours[:1]), list(enumerate(hours))[1:]):
+        _write_batches(inbox, phase)
+        run_until_done(WS.start_window_word_count(_lines(spark, inbox), sink, ck, 3600, None, DRAIN))
+    got = _rows(WS.read_rising_words(spark, sink, 2), "window_start", "rank", "word", "count", "previous_count")
+    assert got == [(_epoch(0), 1, "c", 4, 0), (_epoch(0), 2, "a", 2, 0), (_epoch(3600), 1, "b", 3, 1), (_epoch(3600), 2, "a", 3, 2),
+                   (_epoch(7200), 1, "d", 1, 0)]
 
 
 CASES = ["socket_batch_word_count", "kafka_batch_word_count", "running_word_count", "windowed_word_count",
          "sliding_word_count", "hot_words_per_window", "hot_words_full_ranking", "sliding_hot_words",
          "feed_message_decode", "request_stream_views_per_minute", "request_stream_location_counts",
-         "running_unique_clients_stream"]
+         "running_unique_clients_stream", "rising_words_per_hour"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -185,13 +188,21 @@ def test_sinks_without_batches_are_empty_and_wrong_paths_fail(spark, run_dirs):
             read(spark, sink + "-elsewhere").count()
 
 
-def test_hot_words_print_the_newest_window(spark, run_dirs, capsys):
+def test_hot_words_print_every_window_that_a_batch_changes(spark, run_dirs, capsys):
+    inbox, sink, ck = run_dirs
+    _write_batches(inbox, [(0, [(10 * i, f"old{i} x") for i in range(30)]), (1, [(500, "d c b a d"), (20, "x new")])])
+    run_until_done(WS.start_hot_words(_lines(spark, inbox), sink, ck, trigger=DRAIN))
+    first, last = (part.splitlines()[1:] for part in capsys.readouterr().out.split("-------- batch ")[1:3])
+    assert len(first) == 30 and first[0] == "1970-01-01 00:00:00  old0 1, x 1"
+    assert last == ["1970-01-01 00:00:20  x 2, new 1, old2 1", "1970-01-01 00:08:20  d 2, a 1, b 1"]
+
+
+def test_batch_counts_print_every_batch(spark, run_dirs, capsys):
     inbox, sink, ck = run_dirs
-    _write_batches(inbox, [(0, [(10 * i, f"old{i}") for i in range(12)]), (1, [(500, "d c b a d")])])
-    run_until_done(WS.start_hot_words(_lines(spark, inbox), sink, ck, trigger=DRAIN, print_rows=3))
-    last = capsys.readouterr().out.split("batch 1 ")[1]
-    assert [line.split("|")[2:5] for line in last.splitlines() if line.startswith("|1970")] == [
-        ["1   ", "d   ", "2    "], ["2   ", "a   ", "1    "], ["3   ", "b   ", "1    "]]
+    _write_batches(inbox, [(0, [(1, "a a")]), (1, [(2, "b")])])
+    run_until_done(WS.start_batch_word_count(_lines(spark, inbox), sink, ck, 1, DRAIN, print_rows=5))
+    shown = [[line for line in part.splitlines() if line.startswith("|1970")] for part in capsys.readouterr().out.split("-------- batch ")[1:]]
+    assert shown == [["|1970-01-01 00:00:01|a   |2    |"], ["|1970-01-01 00:00:02|b   |1    |"]]
 
 
 def test_drained_event_time_windows_are_the_closed_ones(spark, sf001):
@@ -222,6 +233,51 @@ def test_console_sink_runs_every_batch(spark, run_dirs):
     assert "Console" in progress[0]["sink"]["description"]
 
 
+class RecordedReader:
+    """Stands in for a session and its stream reader, and notes what it is asked for."""
+
+    def __init__(self):
+        self.readStream, self.asked = self, {}
+
+    def format(self, name):
+        self.asked["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.asked[name] = value
+        return self
+
+    def load(self):
+        return self.asked
+
+
+def test_live_readers_ask_for_the_right_source():
+    from tallystream.sources.streams import kafka_messages, socket_lines
+
+    assert socket_lines(RecordedReader(), "logs.example", 9999) == {
+        "format": "socket", "host": "logs.example", "port": 9999, "includeTimestamp": True}
+    assert kafka_messages(RecordedReader(), "a:1,b:2", "feed,other", "earliest", {"failOnDataLoss": "false"}) == {
+        "format": "kafka", "kafka.bootstrap.servers": "a:1,b:2", "subscribe": "feed,other", "startingOffsets": "earliest",
+        "failOnDataLoss": "false"}
+
+
+@pytest.mark.parametrize("job, start, seconds", [
+    ("socket_word_count_job", "start_batch_word_count", 1), ("kafka_word_count_job", "start_batch_word_count", 5),
+    ("socket_running_count_job", "start_running_word_count", 5), ("socket_hot_words_job", "start_hot_words", 1)])
+def test_live_jobs_pass_their_stream_on(spark, monkeypatch, job, start, seconds):
+    from tallystream.plans import file_jobs
+
+    stream = spark.readStream.format("rate").load().selectExpr("CAST(CAST(value AS STRING) AS BINARY) AS value", "timestamp")
+    started = []
+    monkeypatch.setattr(file_jobs, "socket_lines", lambda *a: stream)
+    monkeypatch.setattr(file_jobs, "kafka_messages", lambda *a: stream)
+    monkeypatch.setattr(file_jobs.WS, start, lambda lines, sink, checkpoint, *a, **k: started.append((lines, sink, checkpoint, [*a, *k.values()])))
+    getattr(file_jobs, job)(spark, "host", 9999, "sink", "checkpoint")
+    (lines, sink, checkpoint, rest), = started
+    assert lines.isStreaming and lines.columns == ["value", "timestamp"] and (sink, checkpoint) == ("sink", "checkpoint")
+    assert {"processingTime": f"{seconds} seconds"} in rest
+
+
 def test_socket_reader_is_lazy(spark):
     from tallystream.sources.streams import socket_lines
 

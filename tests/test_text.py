@@ -83,6 +83,7 @@ CASES = [
     ("text_folder_scan", "TEXT_FOLDER_SCAN_SQL", False),
     ("text_line_split", "TEXT_LINE_SPLIT_SQL", False),
     ("text_tokens", "TEXT_TOKENS_SQL", False),
+    ("word_search_index", "WORD_SEARCH_INDEX_SQL", False),
 ]
 
 
@@ -110,6 +111,19 @@ def test_approximate_counts_keep_their_bounds(spark, sf01):
         assert abs(exact[w] - c) <= 0.005 * n
 
 
+def test_search_index_weighs_words_by_how_typical_they_are(spark):
+    import math
+
+    # Made-up documents; one has no words, one word is in all others.
+    lines = spark.createDataFrame([("a", "x the x"), ("b", "the  y"), ("b", "the"), ("c", "the x "), ("d", " ")], "doc string, line string")
+    index = W.search_index(lines, "doc")
+    got = {(r.word, r.doc): (r["count"], r.docs, round(r.weight, 9)) for r in index.collect()}
+    ln = {n: math.log(4 / n) for n in (1, 2, 3)}
+    assert got == {("x", "a"): (2, 2, round(2 * ln[2], 9)), ("x", "c"): (1, 2, round(ln[2], 9)), ("y", "b"): (1, 1, round(ln[1], 9)),
+                   ("the", "a"): (1, 3, round(ln[3], 9)), ("the", "b"): (2, 3, round(2 * ln[3], 9)), ("the", "c"): (1, 3, round(ln[3], 9))}
+    assert [r.doc for r in W.search(index, "doc", ["x", "y", "gone"], 2).collect()] == ["a", "b"]
+
+
 def test_heavy_hitters_with_a_small_sketch(spark):
     # Made-up skewed words: with 64 tracked items per task the guarantee still holds.
     words = ["the"] * 400 + ["of"] * 200 + ["and"] * 120 + [f"w{i}" for i in range(280)]

@@ -34,7 +34,8 @@ def test_hour_of_access_time(spark):
 
 
 CASES = ["page_views", "page_views_without_replays", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
-         "hourly_page_views", "hourly_unique_visitors", "access_bad_lines", "visits_per_visitor"]
+         "hourly_page_views", "hourly_unique_visitors", "access_bad_lines", "visits_per_visitor",
+         "page_transitions", "visitor_hourly_retention"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -45,6 +46,15 @@ def test_reports_match_sql(spark, request, which, name):
                      getattr(weblog_jobs, name.upper() + "_SQL"), ordered=name == "top_visitors")
 
 
+def test_retention_adds_up_to_the_visitors_of_each_hour(spark, odd):
+    import datetime as dt
+
+    hours = {}
+    for cohort, later, visitors in weblog_jobs.visitor_hourly_retention(spark, odd).collect():
+        hours[cohort + dt.timedelta(hours=later)] = hours.get(cohort + dt.timedelta(hours=later), 0) + visitors
+    assert hours == {r.hour: r.uv for r in weblog_jobs.hourly_unique_visitors(spark, odd).collect()}
+
+
 def test_approximate_visitors_within_five_percent(spark, odd):
     exact = weblog_jobs.unique_visitors(spark, odd).first()["uv"]
     est = weblog_jobs.approx_unique_visitors(spark, odd).first()["uv_estimate"]
