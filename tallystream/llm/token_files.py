@@ -206,12 +206,18 @@ def from_file(content: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray,
 STRETCH = "part int, before long, doc_ids binary, named binary, sizes binary, ids binary"
 
 
+def id_type(tokenizer_json: str, end: int) -> str:
+    """The smallest type that holds all ids."""
+    return "<u2" if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end + 1) <= 1 << 16 else "<u4"
+
+
 def encode_in_order(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame:
     """Stretches of about FILE_IDS token ids, in ascending order of (part, before).
 
     ``before`` counts the ids of the same part that come earlier. Documents are sorted
-    by doc_id, then by text; null ids come first.
+    by doc_id, then by a hash of the text; null ids come first.
     """
+    kind = id_type(tokenizer_json, end)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
@@ -229,7 +235,7 @@ def encode_in_order(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame
             for texts in text_chunks(batch["text"]):
                 ids, sizes = encoder.encode(texts)
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end), sizes + 1
-                waiting.append((doc_ids[done : done + len(texts)], named[done : done + len(texts)], sizes, ids.astype(np.int32)))
+                waiting.append((doc_ids[done : done + len(texts)], named[done : done + len(texts)], sizes, ids.astype(kind)))
                 done, held = done + len(texts), held + len(ids)
                 if held >= FILE_IDS:
                     yield stretch()
@@ -237,18 +243,18 @@ def encode_in_order(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame
         if waiting:
             yield stretch()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"), "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
     return ordered.mapInArrow(encode, STRETCH)
 
 
-def count_ids(stretches: DataFrame) -> np.ndarray:
+def count_ids(stretches: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs in all stretches; as long as the vocabulary at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), np.int32), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -269,16 +275,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end: int)
     ids are written once to the shared folder before the code is built from their counts.
     """
     stretches = materialize(encode_in_order(docs, tokenizer_json, end), "token-ids")
-    lengths = code_lengths(count_ids(stretches))
+    kind = id_type(tokenizer_json, end)
+    lengths = code_lengths(count_ids(stretches, kind))
     # one number per task of the sort: the ids before its first
-    totals = stretches.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n")).orderBy("part").toPandas()
+    totals = stretches.groupBy("part").agg((F.sum(F.octet_length("ids")) / np.dtype(kind).itemsize).cast("long").alias("n")).orderBy("part").toPandas()
     starts = dict(zip(totals["part"], (totals["n"].cumsum() - totals["n"]).tolist(), strict=True))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 part, before, *arrays = (column[i] for column in batch.columns)
-                doc_ids, named, sizes, ids = (np.frombuffer(a.as_buffer(), t) for a, t in zip(arrays, (np.int64, bool, np.int64, np.int32), strict=True))
+                doc_ids, named, sizes, ids = (np.frombuffer(a.as_buffer(), t) for a, t in zip(arrays, (np.int64, bool, np.int64, kind), strict=True))
                 content = to_file(starts[part.as_py()] + before.as_py(), doc_ids, named, sizes, ids, lengths)
                 yield pa.record_batch([pa.array([content], pa.binary())], ["file"])
 
