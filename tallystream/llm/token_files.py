@@ -24,8 +24,10 @@ import json
 import struct
 import unicodedata
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +49,7 @@ LONGEST = 20
 BLOCK = 256
 #: Ids after which a file ends, at the next end of a document.
 FILE_IDS = 1 << 20
-#: Stretches of text whose ids a task keeps.
+#: Stretches of text whose ids a Python process keeps.
 KNOWN_PARTS = 600_000
 
 
@@ -68,7 +70,9 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known = {" " + token: i for i, token in enumerate(self.specials)}  # no other part holds a blank
+        self.known: dict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__  # a new part gets the next number
+        self.known.update({" " + token: i for i, token in enumerate(self.specials)})  # no other part holds a blank
         self.ids = np.array([*self.specials.values()], np.int32)
         self.sizes = np.ones(len(self.specials), np.int64)
 
@@ -92,7 +96,6 @@ class TextEncoder:
                     words[word] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
                 ids += words[word]
             sizes.append(len(ids) - before)
-        self.known.update(zip(parts, range(len(self.sizes), len(self.sizes) + len(parts)), strict=True))
         self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
         self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
 
@@ -102,13 +105,19 @@ class TextEncoder:
             self.forget()
         split = [self.parts(t) for t in texts]
         flat = [*chain.from_iterable(split)]
-        if new := [*set(flat).difference(self.known)]:
-            self.learn(new)
         part = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        if new := [*islice(reversed(self.known), len(self.known) - len(self.sizes))]:
+            self.learn(new[::-1])
         total = np.concatenate([[0], np.cumsum(self.sizes[part])])[np.cumsum([*map(len, split)])]
         return gather(self.ids, self.sizes, part), np.diff(total, prepend=0)
 
 
+@cache
+def task_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder per Python process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_json)
+
+
 def split_pattern(tokenizer_json: str) -> str:
     """The pattern of the words in a tokenizer file whose splitter drops what lies between."""
     steps = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
@@ -220,7 +229,7 @@ def encode_in_order(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame
     kind = id_type(tokenizer_json, end)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = task_encoder(tokenizer_json), TaskContext.get().partitionId()
         before, waiting, held = 0, [], 0
 
         def stretch() -> pa.RecordBatch:
