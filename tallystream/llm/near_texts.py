@@ -216,11 +216,12 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5, key:
     # of buckets that hold the same nodes, one is enough
     shared = shared.groupBy("docs", "words", "nodes").agg(F.min("band").alias("band")).select("band", pieces(F.col("docs"), F.col("words")).alias("among"))
     buckets = materialize(entries.join(shared, "band"), "buckets")
-    # only documents that share a band are read again, to compare their words
-    wanted = buckets.select("node", "doc_id").distinct()
+    # Only one document of each node that shares a band gives its words. They are shuffled
+    # once, by document, so that many copies of a text don't meet in one task.
+    wanted = buckets.select("doc_id", "node").distinct().hint("merge")
     words = materialize(
-        hashed.join(wanted.select("doc_id"), "doc_id", "left_semi").select(node.alias("node"), "words").join(wanted.select("node"), "node", "left_semi")
-        .groupBy("node").agg(F.first("words").alias("words")),
+        hashed.select("doc_id", node.alias("node"), "words").join(wanted, ["doc_id", "node"], "left_semi")
+        .groupBy("doc_id", "node").agg(F.first("words").alias("words")),
         "words",
     )
     first = buckets.select(
