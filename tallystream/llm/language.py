@@ -191,7 +191,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
                 [pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0), pa.float64())], ["lang", "score"]
             )
 
-    return identified(text)
+    # otherwise Spark repeats the call wherever a filter or another column reads its result
+    return identified.asNondeterministic()(text)
 
 
 class WordScores:
