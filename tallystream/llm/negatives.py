@@ -32,12 +32,12 @@ def comparable_rows(rows: DataFrame, vector: str = "embedding", scale: int = 256
     """Rows (vec_id, label, whole) that take part, one per id.
 
     ``whole`` holds the components times ``scale``, rounded down. Left out are null ids and
-    labels, and vectors that are null or hold a component that is null, not finite or so
-    large that a hundred times an inner product might not fit 64 bits. Of several rows
+    labels, and vectors that are null, hold a component that is null or not finite, or are so
+    long that a hundred times an inner product might not fit 64 bits. Of several rows
     with one id, the one with the smallest vector and label stays.
     """
-    bound = F.sqrt(F.lit(2.0**54) / F.greatest(F.size(vector), F.lit(1))) / scale
-    fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < bound))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    fits = squares < 2.0**56 / scale**2  # neither null nor NaN passes
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & fits)
     one = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.struct(F.col(vector).alias("v"), F.col("label").alias("l"))).alias("row"))
     return one.select("vec_id", F.col("row.l").alias("label"), F.transform("row.v", lambda x: F.floor(x.cast("double") * scale)).alias("whole"))
