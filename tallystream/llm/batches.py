@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,17 @@ import pyarrow as pa
 CHUNK_CHARS = 1_500_000
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this Python process no longer use.
+
+    Arrow and the C library keep freed memory for later otherwise.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(batch: pa.Array) -> Iterator[list[str]]:
     """The texts of a batch in order, null as empty, in lists of about CHUNK_CHARS."""
     chunk: list[str] = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import row_slices
+from tallystream.llm.batches import release_memory, row_slices
 from tallystream.llm.components import connected_components
 from tallystream.session import materialize
 
@@ -103,6 +103,7 @@ def band_keys(words: Column, shingle: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for part in row_slices(batch, 500):
                 yield bands_of(part, shingle)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.llm.batches import release_memory, row_slices
 from tallystream.session import materialize
 
 #: Forms of address that mark a name, by gender.
@@ -164,6 +165,7 @@ def found_entities(text: Column) -> Column:
 
     @F.arrow_udf("array<struct<kind string, value string>>")
     def found(batch: pa.Array) -> pa.Array:
+        release_memory()
         rows = [[{"kind": k, "value": v} for *_, k, v in entities(x.as_py() or "")] for x in batch]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
@@ -222,8 +224,12 @@ def with_surrogates(docs: DataFrame, secret_key: str, text: str = "text") -> Dat
     changes = materialize(changes, "redrawn")
 
     @F.arrow_udf("string")
-    def replaced(batch: pa.Array, turns: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else replace_all(x.as_py(), secret_key, dict(t.as_py() or [])) for x, t in zip(batch, turns, strict=True)], pa.string())
+    def replaced(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        release_memory()
+        for batch, turns in batches:
+            # slice by slice, so that few texts are held twice
+            for texts, drawn in zip(row_slices(batch, 200), row_slices(turns, 200), strict=True):
+                yield pa.array([None if not x.is_valid else replace_all(x.as_py(), secret_key, dict(t.as_py() or [])) for x, t in zip(texts, drawn, strict=True)], pa.string())
 
     turns, name = "turns of values", "label of text"
     joined = docs.withColumn(name, label).join(changes.select(F.col("label").alias(name), F.col("turns").alias(turns)), name, "left")
