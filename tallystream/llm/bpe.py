@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import row_slices, text_chunks
+from tallystream.llm.batches import release_memory, row_slices, text_chunks
 
 #: Stands between two words in the symbol array; no pair with it can merge.
 GAP = 0xFFFF
@@ -198,6 +198,7 @@ def encode(text: Column, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         encoder = Encoder(Vocabulary.read(vocabulary_json))
         for batch in batches:
             for texts in text_chunks(batch):
@@ -216,6 +217,7 @@ def decode(ids: Column, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         tokens = np.array(Vocabulary.read(vocabulary_json).tokens, object)
         for part in chain.from_iterable(map(row_slices, batches)):
             lists = (row.values for row in part)
