@@ -33,3 +33,9 @@ def digits_to_long(c: str | Column) -> Column:
     """64-bit integer from a plain ASCII digit string, else NULL (also on overflow)."""
     c = as_column(c)
     return F.when(c.rlike(_DIGITS), c.try_cast("bigint"))
+
+
+def digits_to_int(c: str | Column) -> Column:
+    """32-bit integer from a plain ASCII digit string, else NULL (also on overflow)."""
+    c = as_column(c)
+    return F.when(c.rlike(_DIGITS), c.try_cast("int"))

@@ -149,6 +149,25 @@ def parse_segments(seg_lines: DataFrame, line_no: str = "line_no", line: str = "
     )
 
 
+def gaps(kept: DataFrame) -> DataFrame:
+    """The longest runs of addresses that lie in no kept segment: ``start_num, end_num``.
+
+    Kept segments are disjoint, so a gap lies between the end of one and the start of the
+    next. Segments are ordered inside their bucket; a table with at most one row per
+    bucket (65,537) hands each bucket the last end before it.
+    """
+    beyond = 1 << 32
+    bounds = kept.where(F.col("start_num") < beyond).select("start_num", "end_num")
+    end = kept.sparkSession.range(beyond, beyond + 1, 1, 1).select(F.col("id").alias("start_num"), F.col("id").alias("end_num"))
+    bounds = bounds.unionByName(end).withColumn("bucket", _bucket("start_num"))
+    before = bounds.groupBy("bucket").agg(F.max("end_num").alias("_last")).select(
+        "bucket", F.lag("_last", 1, -1).over(Window.orderBy("bucket")).alias("_before"))
+    inside = F.lag("end_num").over(Window.partitionBy("bucket").orderBy("start_num"))
+    follows = bounds.withColumn("_inside", inside).join(F.broadcast(before), "bucket")
+    between = follows.select((F.coalesce("_inside", "_before") + 1).alias("start_num"), (F.col("start_num") - 1).alias("end_num"))
+    return between.where("start_num <= end_num")
+
+
 def parse_requests(requests: DataFrame, line: str = "line") -> DataFrame:
     """Add ``client`` (field 1 or NULL), ``ip_num`` (NULL when invalid), ``request_time``
     (field 0 as a UTC time, or NULL) and ``reason`` ('no_client', 'bad_address' or NULL).

@@ -7,11 +7,12 @@ a line of only spaces has no visitor (a bad line). Nothing else is parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.functions.numbers import digits_to_int, digits_to_long
 from tallystream.functions.text import first_word
-from tallystream.functions.times import floor_to_seconds, parse_access_time
+from tallystream.functions.times import floor_to_seconds, parse_access_time, parse_iso_utc
 from tallystream.operators.words import approx_distinct_count
 from tallystream.session import materialize
 
@@ -106,6 +107,36 @@ def with_page(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("page", F.when(page != F.lit(""), page))
 
 
+def _typed(lines: DataFrame, time: Column, client: Column, method: Column, url: Column, status: Column,
+           size: Column, user_agent: Column) -> DataFrame:
+    def text(c: Column) -> Column:
+        return F.nullif(c, F.lit(""))
+
+    return lines.select(
+        "log_file", "byte_offset", "line", time.alias("request_time"), text(client).alias("client"), text(method).alias("method"),
+        text(url).alias("url"), digits_to_int(status).alias("status"), digits_to_long(size).alias("bytes"), text(user_agent).alias("user_agent"))
+
+
+def typed_request_lines(lines: DataFrame) -> DataFrame:
+    """Columns of ``time|client|method|url|status|bytes|user_agent`` lines.
+
+    Adds ``request_time, client, method, url, status, bytes, user_agent`` to ``log_file,
+    byte_offset, line``. Missing, empty and unreadable fields are NULL.
+    """
+    fields = F.split("line", r"\|", 8)
+    time, *others = [F.get(fields, F.lit(i)) for i in range(7)]
+    return _typed(lines, parse_iso_utc(time), *others)
+
+
+def typed_access_lines(lines: DataFrame) -> DataFrame:
+    """The same columns as ``typed_request_lines``, from lines of the web server's access log."""
+    parts = F.split("line", '"', 7)
+    request = F.split(F.get(parts, F.lit(1)), " ", 3)
+    answer = F.filter(F.split(F.get(parts, F.lit(2)), " "), lambda piece: piece != F.lit(""))
+    return _typed(lines, parse_access_time("line"), first_word("line"), F.get(request, F.lit(0)), F.get(request, F.lit(1)),
+                  F.get(answer, F.lit(0)), F.get(answer, F.lit(1)), F.get(parts, F.lit(5)))
+
+
 def hourly_retention(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``cohort_hour, hours_later, visitors``: visitors by the hour of their first request
     who have a request in the hour that starts ``hours_later`` hours after it.

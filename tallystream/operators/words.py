@@ -179,3 +179,24 @@ def heavy_hitters(words: DataFrame, support: float = 0.01, max_items: int = HEAV
         F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("count_estimate"), "n")
     return items.where(F.col("count_estimate") >= F.lit(support - error) * F.col("n")).select(
         "word", "count_estimate")
+
+
+def collocations(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``first_word, second_word, count, lift``: neighbouring words of a line, empty ones left out.
+
+    ``lift`` is how much more often the pair occurs than by chance: its count times the
+    number of all pairs, divided by the pairs with this first word and by those with
+    this second word. Pairs are counted once and written to the shared folder, as the
+    totals are sums of these counts.
+    """
+    words = F.filter(split_words(line_col), lambda w: w != F.lit(""))
+    found = lines.select(words.alias("w")).where(F.size("w") > 1)
+    pair = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word")))
+    counts = materialize(
+        found.select(pair.alias("p")).groupBy(F.col("p.first_word").alias("first_word"), F.col("p.second_word").alias("second_word"))
+        .agg(F.count(F.lit(1)).alias("count")), "word-pairs")
+    pairs = float(counts.agg(F.sum("count")).first()[0] or 0)
+    firsts = counts.groupBy("first_word").agg(F.sum("count").cast("double").alias("_f"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").cast("double").alias("_s"))
+    lift = F.col("count") * F.lit(pairs) / (F.col("_f") * F.col("_s"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "count", lift.alias("lift"))

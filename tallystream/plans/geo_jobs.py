@@ -22,6 +22,7 @@ from tallystream.session import materialize, scratch_path
 from tallystream.sources.files import read_table
 from tallystream.sources.jdbc import in_process_database, jdbc_insert_columns, jdbc_read
 from tallystream.sources.loads import add_load, latest_by
+from tallystream.sources.rejects import store_rejects
 
 SEGMENT_TABLE = "ip_segments"
 REQUEST_TABLE = "request_log"
@@ -110,17 +111,29 @@ def hits_by_location(spark: SparkSession, folder: str) -> DataFrame:
                            ("longitude", "latitude"), "total_count")
 
 
+def keep_rejects(spark: SparkSession, folder: str, store: str) -> None:
+    """Keep the segment lines and request lines that can't be used in a store of rejected lines."""
+    # The segment lines are one file without a name.
+    unnamed = segments(spark, folder).rejects.select(F.lit("").alias("file"), F.col("line_no").alias("position"), "reason", "line")
+    store_rejects(spark, store, SEGMENT_TABLE, unnamed, spark.range(1).select(F.lit("").alias("file")))
+    named = requests(spark, folder).withColumnsRenamed({"log_file": "file", "byte_offset": "position"})
+    store_rejects(spark, store, REQUEST_TABLE, named.where(F.col("reason").isNotNull()), named)
+
+
 def ip_location_report(spark: SparkSession, folder: str, url: str | None = None,
                        properties: Mapping[str, str] | None = None,
-                       table: str = LOCATION_TABLE) -> DataFrame:
+                       table: str = LOCATION_TABLE, rejects: str | None = None) -> DataFrame:
     """Count located requests per coordinate pair and append the counts to ``table``.
 
+    Bad segment and request lines are kept in the store ``rejects`` if given (see ``sources.rejects``).
     The counts are computed once and written to the shared folder, then inserted
     over JDBC and returned. Without a ``url`` an in-process database is used (local
     sessions only).
     """
     if url is None:
         url, properties = in_process_database(spark, "iplocation")
+    if rejects:
+        keep_rejects(spark, folder, rejects)
     counts = materialize(hits_by_location(spark, folder), "location-counts")
     jdbc_insert_columns(counts, url, table, LOCATION_COLUMNS, properties)
     return counts
@@ -224,6 +237,19 @@ def unmatched_request_count(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unlocated_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The address ranges that send requests but lie in no segment, to show what the segment file lacks.
+
+    Columns: ``start_num, end_num`` (a longest run without a segment), ``requests`` and
+    ``clients`` (distinct addresses).
+    """
+    per_text = requests(spark, folder).groupBy("client").agg(F.count(F.lit(1)).alias("n"))
+    per_address = per_text.withColumn("ip_num", G.ipv4_to_number("client")).groupBy("ip_num").agg(F.sum("n").alias("n"))
+    ranges = G.index_segments(G.gaps(segments(spark, folder).kept))
+    found = G.locate(per_address, ranges, "inner", ("start_num", "end_num"))
+    return found.groupBy("start_num", "end_num").agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("clients"))
+
+
 def _distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
     # Distinct addresses, combined on each task before the shuffle. Invalid ones
     # stay as one NULL row, which the join drops; filtering here would make the
@@ -532,3 +558,13 @@ SELECT log_file, count(*)::BIGINT AS lines, count(*) FILTER (client IS NULL)::BI
 FROM (SELECT *, ip_num IS NOT NULL AND EXISTS (SELECT 1 FROM kept k WHERE rn.ip_num BETWEEN k.start_num AND k.end_num) AS in_segment FROM rn)
 GROUP BY log_file
 """
+
+UNLOCATED_RANGES_SQL = _GEO_CTE + """,
+lone AS (SELECT ip_num FROM good WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE ip_num BETWEEN k.start_num AND k.end_num)),
+placed AS (
+  SELECT ip_num, coalesce((SELECT max(end_num) FROM kept WHERE end_num < ip_num), -1) + 1 AS start_num,
+         least(coalesce((SELECT min(start_num) FROM kept WHERE start_num > ip_num), 4294967296), 4294967296) - 1 AS end_num
+  FROM lone)
+SELECT start_num, end_num, count(*)::BIGINT AS requests, count(DISTINCT ip_num)::BIGINT AS clients
+FROM placed GROUP BY start_num, end_num
+"""

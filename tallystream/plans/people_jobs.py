@@ -17,6 +17,7 @@ from tallystream.sources.catalog import append_rows, create_delimited_table, fre
 from tallystream.sources.files import read_table
 from tallystream.sources.jdbc import in_process_database, jdbc_append, jdbc_read
 from tallystream.sources.loads import add_load, latest_load
+from tallystream.sources.rejects import store_rejects
 
 PERSON_TABLE = "person_lines"
 COMMA_FOLDER = "people/comma/"
@@ -54,10 +55,20 @@ def person_parse_null_bad(spark: SparkSession, folder: str) -> DataFrame:
     return R.people_with_nulls(comma_people(spark, folder))
 
 
+def all_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines of both folders with ``reason``."""
+    return comma_people(spark, folder).unionByName(space_people(spark, folder))
+
+
+def keep_rejects(spark: SparkSession, parsed: DataFrame, store: str) -> None:
+    """Keep the bad ones of parsed person lines in a store of rejected lines."""
+    named = parsed.withColumnsRenamed({"source_file": "file", "line_no": "position"})
+    store_rejects(spark, store, PERSON_TABLE, named.where(F.col("reason").isNotNull()), named)
+
+
 def person_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bad lines of both folders: ``source_file, line_no, line, reason``."""
-    both = comma_people(spark, folder).unionByName(space_people(spark, folder))
-    return both.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    return all_people(spark, folder).where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
 def person_space_view(spark: SparkSession, folder: str, view: str = PERSON_VIEW) -> DataFrame:
@@ -133,15 +144,20 @@ def person_current_records(spark: SparkSession, folder: str, store: str | None =
 
 def person_filter_to_db(spark: SparkSession, folder: str, url: str | None = None,
                         properties: Mapping[str, str] | None = None, table: str = "user1",
-                        view: str = "t_person_comma", min_age: int = 10) -> DataFrame:
+                        view: str = "t_person_comma", min_age: int = 10, rejects: str | None = None) -> DataFrame:
     """Comma records older than ``min_age``, selected with SQL and appended to ``table``.
 
+    Bad lines are kept in the store ``rejects`` if given (see ``sources.rejects``).
+
     Without a ``url`` an in-process database is used (local sessions only). The
     selected rows are written once to the shared folder, then inserted and returned.
     """
     if url is None:
         url, properties = in_process_database(spark, "people")
-    R.good_people(comma_people(spark, folder)).createOrReplaceTempView(view)
+    parsed = comma_people(spark, folder)
+    if rejects:
+        keep_rejects(spark, parsed, rejects)
+    R.good_people(parsed).createOrReplaceTempView(view)
     older = materialize(spark.sql(f"SELECT id, name, age FROM {view} WHERE age > :min_age",
                                   args={"min_age": min_age}), "people-over-10")
     jdbc_append(older, url, table, properties)

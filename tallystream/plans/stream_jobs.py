@@ -17,6 +17,7 @@ from tallystream.plans import geo_jobs
 from tallystream.plans.geo_jobs import _GEO_CTE, HOURLY_LOCATION_HITS_SQL
 from tallystream.session import scratch_path
 from tallystream.sources.streams import KAFKA_SCHEMA, message_values, replay_files
+from tallystream.streaming import devicestreams as DS
 from tallystream.streaming import requeststreams as RS
 from tallystream.streaming import wordstreams as WS
 from tallystream.streaming.sinks import read_file_sink, run_until_done
@@ -118,6 +119,14 @@ def rising_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return WS.read_rising_words(spark, sink).withColumnRenamed("window_start", "hour")
 
 
+def device_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices without a message for more than two hours: ``device, silent_from, silent_until``."""
+    sink, ck = _dirs(spark, "device-activity")
+    messages = replay_files(spark, table_pattern(folder, FEED_TABLE), KAFKA_SCHEMA)
+    run_until_done(DS.start_device_activity(messages, sink, ck, DRAIN))
+    return DS.read_silences(spark, sink)
+
+
 def event_time_word_count_append(spark: SparkSession, folder: str) -> DataFrame:
     """Windows by event time, emitted when the zero-delay watermark closes them."""
     sink, ck = _dirs(spark, "event-time-words")
@@ -243,3 +252,12 @@ GROUP BY ALL
 REQUEST_STREAM_LOCATION_COUNTS_SQL = HOURLY_LOCATION_HITS_SQL
 
 RUNNING_UNIQUE_CLIENTS_STREAM_SQL = _GEO_CTE + "SELECT count(DISTINCT ip_num)::BIGINT AS clients FROM good"
+
+DEVICE_SILENCES_SQL = """
+WITH m AS (SELECT DISTINCT decode(key) AS device, timestamp FROM feed_messages),
+s AS (
+  SELECT device, timestamp AS silent_from, lead(timestamp) OVER (PARTITION BY device ORDER BY timestamp) AS silent_until
+  FROM m WHERE device IS NOT NULL)
+SELECT * FROM s
+WHERE epoch_us(coalesce(silent_until, (SELECT max(timestamp) FROM feed_messages))) - epoch_us(silent_from) > 7200000000
+"""

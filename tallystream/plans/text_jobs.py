@@ -90,6 +90,12 @@ def word_search_index(spark: SparkSession, folder: str) -> DataFrame:
     return W.search_index(_lines(spark, folder), "doc_path")
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of neighbouring words and how much more often they occur than by chance:
+    ``first_word, second_word, count, lift``."""
+    return W.collocations(_lines(spark, folder))
+
+
 # DuckDB statements over the same tables, stating what the reports return.
 _WORDS_CTE = """
 WITH words AS (
@@ -155,3 +161,12 @@ SELECT doc_path, line_no, CAST(pos AS INTEGER) AS pos, fields[pos] AS word
 FROM (SELECT doc_path, line_no, fields, unnest(range(1, len(fields) + 1)) AS pos
       FROM (""" + TEXT_LINE_SPLIT_SQL + """))
 """
+
+WORD_COLLOCATIONS_SQL = """
+WITH w AS (SELECT list_filter(string_split(line, ' '), lambda x: x <> '') AS w FROM text_lines),
+p AS (SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)),
+c AS (SELECT first_word, second_word, count(*)::BIGINT AS count FROM p GROUP BY ALL)
+SELECT *, count * sum(count) OVER ()::DOUBLE
+          / (sum(count) OVER (PARTITION BY first_word)::DOUBLE * sum(count) OVER (PARTITION BY second_word)::DOUBLE) AS lift
+FROM c
+"""

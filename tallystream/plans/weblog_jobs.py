@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.times import parse_access_time
 from tallystream.operators import weblog as L
+from tallystream.operators.funnels import funnel
 from tallystream.operators.paths import transitions
+from tallystream.operators.related import related_items
 from tallystream.sources.files import read_table
+from tallystream.sources.rejects import store_rejects
 
 ACCESS_TABLE = "access_log"
+# The order of a visitor's lines.
+LINE_ORDER = ["time", "log_file", "byte_offset"]
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +30,16 @@ def page_views(spark: SparkSession, folder: str) -> DataFrame:
     return L.page_views(_log(spark, folder))
 
 
-def unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def keep_rejects(spark: SparkSession, folder: str, store: str) -> None:
+    """Keep the lines without a visitor in a store of rejected lines."""
+    named = _log(spark, folder).withColumnsRenamed({"log_file": "file", "byte_offset": "position"})
+    store_rejects(spark, store, ACCESS_TABLE, L.bad_lines(named).withColumn("reason", F.lit("no_visitor")), named)
+
+
+def unique_visitors(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Distinct visitors and lines without one, which are kept in the store ``rejects`` if given."""
+    if rejects:
+        keep_rejects(spark, folder, rejects)
     return L.unique_visitors(_log(spark, folder))
 
 
@@ -76,19 +90,44 @@ def visits_per_visitor(spark: SparkSession, folder: str, gap_seconds: int = 1800
     return L.visits(timed, "visitor", "ts", gap_seconds)
 
 
+def _opened_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a visitor, a time and a page: ``visitor, page, time, log_file, byte_offset``."""
+    opened = L.with_page(L.good_visits(_log(spark, folder))).withColumn("time", parse_access_time("line"))
+    return opened.where("page IS NOT NULL AND time IS NOT NULL").select("visitor", "page", *LINE_ORDER)
+
+
 def page_transitions(spark: SparkSession, folder: str, within_seconds: int = 1800) -> DataFrame:
     """Which page visitors open next after each page, and how many of them do.
 
     Each stored line (file and offset) counts once. A visitor's next page counts if it
     is opened within 30 minutes. Columns: ``from_page, to_page, transitions, visitors``.
     """
-    order = ["time", "log_file", "byte_offset"]
-    opened = L.with_page(L.good_visits(_log(spark, folder))).withColumn("time", parse_access_time("line"))
-    opened = opened.where("page IS NOT NULL AND time IS NOT NULL").select("visitor", "page", *order)
-    found = transitions(opened.dropDuplicates(["log_file", "byte_offset"]), "visitor", "page", order, within_seconds)
+    opened = _opened_pages(spark, folder).dropDuplicates(["log_file", "byte_offset"])
+    found = transitions(opened, "visitor", "page", LINE_ORDER, within_seconds)
     return found.select(F.col("from_state").alias("from_page"), F.col("to_state").alias("to_page"), "transitions", F.col("keys").alias("visitors"))
 
 
+def checkout_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visitors get from the catalogue (1) to the cart (2) and to checkout (3).
+
+    Columns: ``step, visitors, median_seconds`` (the median time since step 1).
+    """
+    page = F.col("page")
+    step = (F.when((page == "/catalog") | page.startswith("/catalog/"), 1).when(page == "/cart", 2).when(page == "/checkout", 3))
+    steps = _opened_pages(spark, folder).withColumn("step", step).where("step IS NOT NULL")
+    return funnel(steps, "visitor", "step", LINE_ORDER, 3).withColumnRenamed("keys", "visitors")
+
+
+def related_pages(spark: SparkSession, folder: str, one_in: int = 1000, k: int = 5) -> DataFrame:
+    """The ``k`` pages that most share the visitors of each page that at least one in ``one_in`` visitors opens.
+
+    Columns: ``page, rank, related_page, common_visitors, similarity``.
+    """
+    found = related_items(L.with_page(L.good_visits(_log(spark, folder))), "visitor", "page", one_in, k)
+    return found.select(F.col("item").alias("page"), "rank", F.col("related").alias("related_page"),
+                        F.col("common_keys").alias("common_visitors"), "similarity")
+
+
 def visitor_hourly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors by the hour of their first request, and how many come back in later hours."""
     return L.hourly_retention(_log(spark, folder))
@@ -187,3 +226,39 @@ c AS (SELECT *, min(hour) OVER (PARTITION BY visitor) AS cohort_hour FROM a)
 SELECT cohort_hour, CAST((epoch(hour) - epoch(cohort_hour)) / 3600 AS INTEGER) AS hours_later, count(*)::BIGINT AS visitors
 FROM c GROUP BY 1, 2
 """
+
+_PAGES_CTE = _VISITS_CTE + """,
+g AS (
+  SELECT visitor, log_file, byte_offset,
+         CASE WHEN hour IS NOT NULL THEN make_timestamp(epoch_us(try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z'))) END AS ts,
+         split_part(string_split(regexp_extract(line, '^[^"]*"([^"]*)"', 1), ' ')[2], '?', 1) AS page
+  FROM t WHERE visitor IS NOT NULL)
+"""
+
+CHECKOUT_FUNNEL_SQL = _PAGES_CTE + """,
+e AS (
+  SELECT visitor, ts, {'t': ts, 'f': log_file, 'o': byte_offset} AS place,
+         CASE WHEN page = '/catalog' OR starts_with(page, '/catalog/') THEN 1 WHEN page = '/cart' THEN 2
+              WHEN page = '/checkout' THEN 3 END AS step
+  FROM g WHERE ts IS NOT NULL),
+r1 AS (SELECT visitor, min(place) AS place, min(ts) AS start FROM e WHERE step = 1 GROUP BY visitor),
+r2 AS (SELECT visitor, min(e.place) AS place, start FROM e JOIN r1 USING (visitor) WHERE step = 2 AND e.place > r1.place GROUP BY visitor, start),
+r3 AS (SELECT visitor, min(e.place) AS place, start FROM e JOIN r2 USING (visitor) WHERE step = 3 AND e.place > r2.place GROUP BY visitor, start),
+r AS (SELECT 1 AS step, * FROM r1 UNION ALL BY NAME SELECT 2 AS step, * FROM r2 UNION ALL BY NAME SELECT 3 AS step, * FROM r3)
+SELECT s.step::INTEGER AS step, count(visitor)::BIGINT AS visitors, median(epoch(place.t) - epoch(start)) AS median_seconds
+FROM (SELECT unnest([1, 2, 3]) AS step) s LEFT JOIN r USING (step) GROUP BY s.step
+"""
+
+RELATED_PAGES_SQL = _PAGES_CTE + """,
+u AS (SELECT DISTINCT visitor, page FROM g WHERE page <> ''),
+o AS (SELECT page, count(*) AS n FROM u GROUP BY page HAVING count(*) * 1000 >= (SELECT count(DISTINCT visitor) FROM u)),
+p AS (
+  SELECT a.page, b.page AS related_page, count(*)::BIGINT AS common_visitors
+  FROM u a JOIN u b ON a.visitor = b.visitor AND a.page <> b.page GROUP BY ALL),
+s AS (
+  SELECT p.*, common_visitors::DOUBLE / (a.n + b.n - common_visitors) AS similarity
+  FROM p JOIN o a ON a.page = p.page JOIN o b ON b.page = p.related_page)
+SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INTEGER) AS rank,
+       related_page, common_visitors, similarity
+FROM s QUALIFY rank <= 5
+"""
