@@ -134,7 +134,7 @@ CASES = ["ip_segment_parse", "ip_segment_rejects", "request_client_ip", "ipv4_to
          "request_range_match", "request_range_match_left", "hits_by_location", "hits_by_range",
          "unmatched_request_count", "distinct_ips_by_location", "top_locations", "hourly_location_hits",
          "hits_by_city", "hits_by_location_without_replays", "late_request_rows", "bytes_by_location",
-         "top_request_urls", "hourly_status_counts", "client_peak_rates", "location_load_by_file",
+         "top_request_urls", "hourly_status_counts", "client_peak_rates", "location_load_by_file", "unlocated_ranges",
          "hourly_location_hits_by_file_hour"]
 
 
@@ -224,3 +224,12 @@ def test_parsed_segments_follow_file_changes(spark):
     time.sleep(1.1)
     write(SEGMENTS[:2])
     assert geo_jobs.ip_segment_parse(spark, folder).count() == 2
+
+
+def test_gaps_are_what_no_segment_covers(spark):
+    # Made-up disjoint segments: touching, in one bucket, over many buckets, and beyond the last address.
+    spans = [(5, 9), (10, 12), (14, 14), (70000, 70010), (70012, 500000), (4294967290, 4294967299), (4294967300, 4294967301)]
+    kept = spark.createDataFrame(spans, "start_num long, end_num long").repartition(4)
+    assert sorted(tuple(r) for r in G.gaps(kept).collect()) == [
+        (0, 4), (13, 13), (15, 69999), (70011, 70011), (500001, 4294967289)]
+    assert [tuple(r) for r in G.gaps(kept.where("start_num < 0")).collect()] == [(0, 4294967295)]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from tallystream.plans import geo_jobs, people_jobs
+from tallystream.plans import geo_jobs, load_jobs, people_jobs, weblog_jobs
 from tallystream.session import scratch_path
 from tallystream.sources.loads import add_load, copy_store, latest_by, latest_load
+from tallystream.sources.rejects import read_rejects
+from tests.oracle import assert_same_rows
 
 
 def _rows(df):
@@ -71,3 +75,56 @@ def test_merging_people_again_or_in_another_order_changes_nothing(spark):
         assert _rows(latest_load(spark, store, "people")) == expected
         assert _rows(latest_by(spark, store, "bad_lines", ["source_file"], "files")) == [
             ("a.txt", 2, "2,Bo,x", "bad_age"), ("b.txt", 1, "1,late,5x", "bad_age")]
+
+
+def _tables(spark, folder, requests, accesses):
+    for name, rows in (("request_log", requests), ("access_log", accesses)):
+        spark.createDataFrame(rows, "log_file string, byte_offset long, line string").write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_web_requests_are_typed_and_stored_once(spark, tmp_path):
+    # Log lines made up for the test: repeated, without a time, with missing, empty and too large fields.
+    _tables(spark, tmp_path, [
+        ("r.log", 0, "2026-11-02T10:00:01Z|10.0.0.1|GET|/a?b|200|12|Agent 1|more|"), ("r.log", 0, "2026-11-02T10:00:01Z|10.0.0.1|GET|/a?b|200|12|Agent 1|more|"),
+        ("r.log", 9, "2026-11-02T09:00:00Z||GET||99999999999|-"), ("r.log", 20, ""), ("r.log", 21, "yesterday|10.0.0.1|GET|/|200|1|x")], [
+        ("a.log", 0, '10.0.0.2 - - [02/Nov/2026:11:00:00 +0000] "GET /c HTTP/1.1"  404  7 "-" "Agent 2"'), ("a.log", 90, "   "),
+        ("a.log", 95, " [02/Nov/2026:11:00:00 +0000]")])
+    at = lambda hour, second=0: dt.datetime(2026, 11, 2, hour, 0, second)
+    for runs in (1, 2):
+        store = scratch_path(spark, "store")
+        assert _rows(load_jobs.web_log_load(spark, str(tmp_path), store, runs).fillna("none").fillna(-1)) == [
+            ("access_log", "a.log", 0, at(11), "10.0.0.2", "GET", "/c", 404, 7, "Agent 2"),
+            ("access_log", "a.log", 95, at(11), "none", "none", "none", -1, -1, "none"),
+            ("request_log", "r.log", 0, at(10, 1), "10.0.0.1", "GET", "/a?b", 200, 12, "Agent 1"),
+            ("request_log", "r.log", 9, at(9), "none", "GET", "none", -1, -1, "none")]
+        keys = load_jobs.LOG_KEYS
+        assert _rows(latest_by(spark, store, "files", keys, "files")) == [("access_log", "a.log", 2, 1), ("request_log", "r.log", 2, 2)]
+        assert _rows(latest_by(spark, store, "rejects", keys, "files").select("log_file", "byte_offset")) == [("a.log", 90), ("r.log", 20), ("r.log", 21)]
+
+
+def test_mended_lines_leave_the_store_of_rejects(spark, tmp_path):
+    # Made-up log lines; the second folder holds the same file with one line mended.
+    store = scratch_path(spark, "store")
+    _tables(spark, tmp_path / "1", [], [("a.log", 0, "  "), ("a.log", 3, " "), ("a.log", 3, " "), ("b.log", 0, " ")])
+    _tables(spark, tmp_path / "2", [], [("a.log", 0, "v x"), ("a.log", 3, " ")])
+    assert [tuple(r) for r in weblog_jobs.unique_visitors(spark, str(tmp_path / "1"), store).collect()] == [(0, 4)]
+    assert len(_rows(read_rejects(spark, store))) == 3
+    weblog_jobs.unique_visitors(spark, str(tmp_path / "2"), store)
+    assert _rows(read_rejects(spark, store)) == [("access_log", "a.log", 3, "no_visitor", " "), ("access_log", "b.log", 0, "no_visitor", " ")]
+
+
+def test_jobs_keep_what_they_reject(spark, sf001):
+    store = scratch_path(spark, "store")
+    geo_jobs.ip_location_report(spark, sf001, rejects=store)
+    people_jobs.person_filter_to_db(spark, sf001, rejects=store)
+    kept = {r["source"]: r["count"] for r in read_rejects(spark, store).groupBy("source").count().collect()}
+    comma = people_jobs.comma_people(spark, sf001).where("reason IS NOT NULL").count()
+    once = geo_jobs.request_ip_rejects(spark, sf001).select("log_file", "byte_offset").distinct().count()
+    assert kept == {"ip_segments": geo_jobs.ip_segment_rejects(spark, sf001).count(), "request_log": once, "person_lines": comma}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["web_log_load", "rejected_lines_store"])
+def test_loads_match_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(getattr(load_jobs, name)(spark, folder), folder, getattr(load_jobs, name.upper() + "_SQL"))

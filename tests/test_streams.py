@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tallystream.plans import stream_jobs
 from tallystream.sources.streams import replay_files
+from tallystream.streaming import devicestreams as DS
 from tallystream.streaming import wordstreams as WS
 from tallystream.streaming.sinks import run_until_done
 from tests.oracle import assert_same_rows
@@ -126,6 +127,20 @@ def test_hot_words_rank_each_window(spark, run_dirs):
     assert _rows(full, "rank", "word")[3:] == [(4, "d"), (5, "late")]
 
 
+def test_silences_show_while_they_last_and_late_messages_split_them(spark, run_dirs):
+    inbox, sink, ck = run_dirs
+    # Made-up messages, the line being the device: x falls silent at 1:00, y keeps sending.
+    hours = [[(3600, "x"), (3600, "y"), (10800, "y")], [(10801, "y")], [(18000, "x"), (14000, "y")], [(9000, "x"), (9000, "x"), (18001, "y")]]
+    seen = []
+    for number, rows in enumerate(hours):
+        _write_batches(inbox, [(number, rows)])
+        messages = replay_files(spark, inbox, LINE_SCHEMA).selectExpr("CAST(value AS BINARY) AS key", "timestamp")
+        run_until_done(DS.start_device_activity(messages, sink, ck, DRAIN))
+        seen.append(_rows(DS.read_silences(spark, sink), "device", "silent_from", "silent_until"))
+    x = _epoch(3600)
+    assert seen == [[], [("x", x, None)], [("x", x, _epoch(18000))], [("x", _epoch(9000), _epoch(18000))]]
+
+
 def test_rising_words_count_late_rows_and_survive_a_restart(spark, run_dirs):
     inbox, sink, ck = run_dirs
     # Made-up lines in three hours; the last file is late and belongs to the first hour.
@@ -141,7 +156,8 @@ def test_rising_words_count_late_rows_and_survive_a_restart(spark, run_dirs):
 CASES = ["socket_batch_word_count", "kafka_batch_word_count", "running_word_count", "windowed_word_count",
          "sliding_word_count", "hot_words_per_window", "hot_words_full_ranking", "sliding_hot_words",
          "feed_message_decode", "request_stream_views_per_minute", "request_stream_location_counts",
-         "running_unique_clients_stream", "rising_words_per_hour"]
+         "running_unique_clients_stream", "rising_words_per_hour",
+         "device_silences"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -84,6 +84,7 @@ CASES = [
     ("text_line_split", "TEXT_LINE_SPLIT_SQL", False),
     ("text_tokens", "TEXT_TOKENS_SQL", False),
     ("word_search_index", "WORD_SEARCH_INDEX_SQL", False),
+    ("word_collocations", "WORD_COLLOCATIONS_SQL", False),
 ]
 
 
@@ -152,3 +153,9 @@ def test_spread_ranking_on_random_counts(spark, raw, partitions):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1].encode()))
         expected += [(g, i + 1, w, c) for i, (_, w, c) in enumerate(ordered)]
     assert got == sorted(expected)
+
+
+def test_collocations_of_made_up_lines(spark):
+    lines = spark.createDataFrame([("a  b a b ",), ("b",), ("",), ("  ",), (" c a\tb a",), (None,)], "line string")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in W.collocations(lines).collect()}
+    assert got == {("a", "b"): (2, 5 * 2 / (2 * 2)), ("b", "a"): (1, 5 / 2), ("c", "a\tb"): (1, 5.0), ("a\tb", "a"): (1, 5 / 2)}

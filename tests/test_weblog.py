@@ -35,7 +35,7 @@ def test_hour_of_access_time(spark):
 
 CASES = ["page_views", "page_views_without_replays", "unique_visitors", "distinct_visitors", "page_views_per_visitor", "top_visitors",
          "hourly_page_views", "hourly_unique_visitors", "access_bad_lines", "visits_per_visitor",
-         "page_transitions", "visitor_hourly_retention"]
+         "page_transitions", "visitor_hourly_retention", "checkout_funnel", "related_pages"]
 
 
 @pytest.mark.parametrize("name", CASES)
