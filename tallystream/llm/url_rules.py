@@ -56,13 +56,40 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.when(rest == "", F.lit("/")).otherwise(rest)))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, its ``.`` and ``..`` segments resolved."""
+    # a last dot segment names a folder
+    closed = F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)\z", "$1$2/")
+
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))).when(segment == ".", kept)
+            .otherwise(F.concat(kept, F.array(segment)))
+        )
+
+    segments = F.aggregate(F.split(closed, "/"), F.array().cast("array<string>"), step)
+    return F.when(F.contains(path, F.lit("/.")), F.concat(F.lit("/"), F.array_join(segments, "/"))).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute address of a link ``target`` on the page ``url``; null for a place on the page itself."""
+    scheme, origin = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    own = F.when(path_of(url) == "", F.lit("/")).otherwise(path_of(url))
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    beside = F.concat(F.regexp_extract(own, r"(?s)^(.*/)", 1), path)
+    return (
+        F.when(F.startswith(target, F.lit("#")), F.lit(None)).when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.rlike(target, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), target)
+        .when(path == "", F.concat(origin, own, rest))
+        .otherwise(F.concat(origin, without_dots(F.when(F.startswith(path, F.lit("/")), path).otherwise(beside)), rest))
+    )
+
+
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links (address, alias) from each page to its canonical and its redirect address.
 
-    A target may be absolute, or start with ``//`` or ``/``; other forms are left out.
+    Relative targets are resolved against the page's own address.
     """
-    scheme = F.regexp_extract(url, r"(?s)^(.*?://)", 1)
-    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     # most pages have neither tag: a plain search spares them the patterns
     lower = F.lower(html)
     targets = F.array(
@@ -70,15 +97,10 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
         F.when(F.contains(lower, F.lit("http-equiv")), F.regexp_extract(html, REFRESH, 1)),
     )
     target = F.replace(F.col("target"), F.lit("&amp;"), F.lit("&"))
-    absolute = (
-        F.when(F.startswith(target, F.lit("//")), F.concat(F.substring_index("scheme", "//", 1), target))
-        .when(F.startswith(target, F.lit("/")), F.concat("origin", target))
-        .otherwise(target)
-    )
     return (
-        pages.select(address(F.col(url)).alias("address"), scheme.alias("scheme"), origin.alias("origin"), F.explode(targets).alias("target"))
+        pages.select(address(F.col(url)).alias("address"), F.col(url).alias("page"), F.explode(targets).alias("target"))
         .where("address IS NOT NULL AND target != ''")
-        .select("address", address(absolute).alias("alias"))
+        .select("address", address(resolved(target, F.col("page"))).alias("alias"))
         .where("alias IS NOT NULL AND alias != address")
     )
 

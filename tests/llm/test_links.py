@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -83,6 +84,22 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     }
 
 
+def test_relative_links_are_resolved(spark):
+    # Made-up links on one page, resolved by the standard library as well.
+    page = "http://A.net/b/c/d.html?q=1#top"
+    targets = ["e.html", "./e", "../e?x=../y", "../../../e", "..", ".", "?p=2", "/x/./y/../z", "//h.org", "https://h.org/a/b", ".hidden/..x"]
+    rows = [(page, t) for t in targets] + [("http://a.net", "e")]
+    got = spark.createDataFrame(rows, "page string, target string").select(url_rules.resolved(F.col("target"), F.col("page"))).collect()
+    assert [r[0] for r in got] == [urljoin(p, t) for p, t in rows]
+    # the standard library drops empty segments, which RFC 3986 keeps
+    kept = spark.createDataFrame([(page, "e//f/")], "page string, target string").select(url_rules.resolved(F.col("target"), F.col("page")))
+    assert kept.first()[0] == "http://A.net/b/c/e//f/"
+    html = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://c.net/z/1", html.format("../de/2")), (2, "http://c.net/z/2", html.format("#here")), (3, "http://c.net/z/3", html.format("mailto:x@y.org"))]
+    links = url_rules.alias_links(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [tuple(r) for r in links.collect()] == [("c.net/z/1", "c.net/de/2")]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 1, "a", "add", '{"y":2,"x":1}', ["b"]), (1, 2, "b", "add", '{"x":"1"}', []), (1, 3, "c", "add", '{"x":1,"y":2.5,"z":0}', ["a", "gone"]),
