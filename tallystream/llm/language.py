@@ -25,8 +25,6 @@ from tallystream.llm.batches import text_chunks
 UNKNOWN = "und"
 WORD = regex.compile(r"[\p{L}\p{M}]{1,24}")
 LETTER = regex.compile(r"\p{L}")
-#: Pieces of more letters than this are not used.
-PIECE_LETTERS = 6
 #: Probability share of letters that the vocabulary or the fitted texts lack.
 UNSEEN = 1e-6
 #: Words that one pass works on.
@@ -39,7 +37,7 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 
 def word_pieces(lines: list[str]) -> list[str]:
     """The distinct lower-case letter strings among a vocabulary's tokens."""
-    return sorted({p for t in lines if len(p := t.lower()) <= PIECE_LETTERS and WORD.fullmatch(p)})
+    return sorted({p for t in lines if WORD.fullmatch(p := t.lower())})
 
 
 def words_of(text: str) -> list[str]:
@@ -51,7 +49,7 @@ class Segmenter:
     """Finds the pieces inside words and sums over segmentations, many words at once."""
 
     def __init__(self, pieces: list[str]):
-        keys = []
+        keys, self.longest = [], max(map(len, pieces), default=1)
         for piece in pieces:
             key = 0
             for letter in piece:
@@ -79,7 +77,7 @@ class Segmenter:
             first = begins[end]
             keys = np.zeros(len(words) - first, np.uint64)
             power = 1
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
+            for size in range(1, min(end, self.longest) + 1):
                 keys = keys + letters[end - size, first:] * np.uint64(power)
                 power = power * MULTIPLIER % 2**64
                 maybe = np.flatnonzero(self.hints[keys >> np.uint64(44)])

@@ -27,6 +27,17 @@ TITLES = {
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 NAME = re.compile(r"\b(?P<titles>(?:(?:%s)\.?[  ]+)+)(?P<name>[^\W\d_a-zа-я][\w'’-]+(?:[  ][^\W\d_a-zа-я][\w'’-]+){0,3})" % "|".join(GENDER))
+#: Frequent given names by gender that are seldom other words; with a family name, they need no form of address.
+GIVEN_NAMES = {
+    "f": """Anna Maria Mary Elizabeth Jennifer Linda Barbara Susan Jessica Sarah Karen Nancy Margaret Emily Michelle Amanda
+        Laura Emma Olivia Sophie Julia Katharina Sabine Ursula Monika Claudia Nathalie Isabelle Camille Céline Carmen Lucía
+        Marta Elena Анна Мария Елена Ольга Наталья Татьяна""".split(),
+    "m": """John James Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Steven Paul Andrew
+        Kevin Brian George Edward Peter Hans Klaus Jürgen Wolfgang Stefan Jean Pierre Michel Philippe François Antonio José
+        Manuel Carlos Javier Miguel Александр Сергей Дмитрий Алексей Андрей Иван""".split(),
+}
+GIVEN_GENDER = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
+FULL_NAME = re.compile(r"(?P<given>%s)[  ](?:[^\W\d_a-zа-я]\.?[  ])?(?P<family>[^\W\d_a-zа-я][\w'’-]+)" % "|".join(GIVEN_GENDER))
 #: Ends of a word that are no part of the name.
 POSSESSIVE = re.compile(r"(?:['’]s?|-)$")
 PATTERN = re.compile(
@@ -35,10 +46,15 @@ PATTERN = re.compile(
     r"|(?:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=)|(?<=api_key=))[^\s\"',;]{6,})"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
+    r"|(?P<ipv6>(?<![\w:.])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+    r"|(?=[a-fA-F]{0,3}\d)[0-9a-fA-F]{3,4}(?::[0-9a-fA-F]{1,4}){0,5}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})?)(?![\w:]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
-    r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\d))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?\d|0\d)(?:[ .-]\d\d){4}(?![\w-])"
+    r"|(?<![\w+])(?!(?:(?:19|20)\d\d[ -]){2}(?:19|20)\d\d\b)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\d))"
 )
+#: Runs of digits that may hold a card number, and how many digits one has by its first digit.
+DIGIT_RUN, DIGITS = re.compile(r"(?<![\d-])\d(?:[ -]?\d){13,18}(?![\d-])"), re.compile(r"\d+")
+CARD_SIZES = {2: {16}, 3: {14, 15, 16}, 4: {16, 19}, 5: {16}, 6: {16, 17, 18, 19}}
 #: All but names, IBAN numbers and access keys hold one of these in every word that they spread over.
 HINT = re.compile(r"[0-9@=]+")
 #: Starts of those IBAN numbers and access keys; a text with one is searched as a whole.
@@ -92,12 +108,12 @@ def surrogate(kind: str, value: str, key: str, turn: int = 0) -> str:
     if kind == "ip":  # each part keeps its number of digits
         spans = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
         return ".".join(str(low + next(draw) % n) for low, n in (spans[len(str(int(p)))] for p in value.split(".")))
+    if kind == "ipv6":
+        return scrambled(value, draw, "abcdef", kept=value.index(":"))
     if kind == "card":
         new = scrambled(value, draw, kept=1)
-        if luhn([int(c) for c in value if c.isdecimal()]) == 0:
-            last = (int(new[-1]) - luhn([int(c) for c in new if c.isdecimal()])) % 10
-            new = new[:-1] + str(last)
-        return new
+        last = (int(new[-1]) - luhn([int(c) for c in new if c.isdecimal()])) % 10
+        return new[:-1] + str(last)
     if kind == "phone":
         return scrambled(value, draw, kept=re.match(r"(?:\+\d{1,3}(?=[ .(-]))?", value).end())
     if kind == "iban":
@@ -128,15 +144,35 @@ def hinted_stretches(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def cards(text: str, start: int, end: int) -> Iterator[tuple[int, int, str, str]]:
+    """Card numbers: groups of digits with a card's first digit, length and checksum.
+
+    Article, order and book numbers stay, and so do other numbers beside a card's.
+    """
+    for run in DIGIT_RUN.finditer(text, start, end):
+        groups = [m.span() for m in DIGITS.finditer(text, *run.span())]
+        while groups:
+            begin, used = groups[0][0], 1
+            for last in reversed(range(len(groups))):
+                value = text[begin : groups[last][1]]
+                digits = [int(c) for c in value if c.isdecimal()]
+                if len(digits) in CARD_SIZES.get(digits[0], ()) and luhn(digits) == 0:
+                    yield begin, groups[last][1], "card", value
+                    used = last + 1
+                    break
+            groups = groups[used:]
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and value of everything to replace, in order.
 
     A name gives one entity for each of its words: the last one is the family name, so
     it has the same surrogate with any given name and title. Words of a name that follows a
-    form of address are found wherever they stand in the text.
+    form of address or start with a frequent given name are found wherever they stand in the text.
     """
-    spans = [(0, len(text))] if UNHINTED.search(text) else hinted_stretches(text)
+    spans = [(0, len(text))] if UNHINTED.search(text) else [*hinted_stretches(text)]
     found = [(m.start(), m.end(), m.lastgroup, m.group()) for span in spans for m in PATTERN.finditer(text, *span)]
+    found += [card for span in spans for card in cards(text, *span)]
     if kinds := named_words(text):
         mention = re.compile(r"(?<!\w)(?:%s)(?!\w)" % "|".join(map(re.escape, sorted(kinds, key=len, reverse=True))))
         found += [(m.start(), m.end(), kinds[m.group()], m.group()) for m in mention.finditer(text)]
@@ -149,8 +185,13 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def named_words(text: str) -> dict[str, str]:
-    """The words of all names after a form of address, with their kind."""
+    """The words of all names after a form of address or with a frequent given name, with their kind."""
     kinds: dict[str, str] = {}
+    for match in FULL_NAME.finditer(text):
+        if match.start() and text[match.start() - 1].isalnum():
+            continue  # the end of a longer word; the pattern itself would search far slower with this condition
+        kinds[match["given"]] = "name:" + GIVEN_GENDER[match["given"]]
+        kinds.setdefault(POSSESSIVE.sub("", match["family"]), "name:")
     if any(title in text for title in GENDER):
         for match in NAME.finditer(text):
             gender = max(GENDER[title.rstrip(".")] for title in match["titles"].split())
@@ -209,8 +250,8 @@ def with_surrogates(docs: DataFrame, secret_key: str, text: str = "text") -> Dat
     """The rows of ``docs`` with personal data and credentials of column ``text`` replaced.
 
     Found are e-mail, IP and IBAN numbers, cards, phones, US social security numbers,
-    access keys, hexadecimal digests, and names after a form of address. All else in a
-    text stays as it is, null stays null, and other columns are kept.
+    access keys, hexadecimal digests, and names that follow a form of address or start with
+    a frequent given name. All else in a text stays as it is, null stays null, and other columns are kept.
     """
     # texts are known by their hash here: keys may be missing or repeated
     label = F.xxhash64(text, F.length(text))
