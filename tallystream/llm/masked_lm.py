@@ -179,6 +179,15 @@ def chunk_arrays(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray
         yield [np.zeros(0, np.int64) if x is None else x.to_numpy(zero_copy_only=False) for x in lists]
 
 
+def summed_rows(values: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and for each the sum of its rows of ``values``."""
+    distinct = np.flatnonzero(np.bincount(tokens, minlength=TOKENS + 1))
+    place = np.zeros(TOKENS + 1, np.int64)
+    place[distinct] = np.arange(len(distinct)) * WIDTH
+    cells = place.take(tokens)[:, None] + np.arange(WIDTH)
+    return distinct, np.bincount(cells.ravel(), values.ravel(), len(distinct) * WIDTH).reshape(-1, WIDTH).astype(np.float32)
+
+
 @dataclass
 class MaskedModel:
     """Weights of the network."""
@@ -211,28 +220,27 @@ class MaskedModel:
 
     def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, hidden layer and class probabilities for words with these neighbours."""
-        inputs = self.near[around]
+        inputs = self.near.take(around, axis=0)
         hidden = np.tanh(np.einsum("bjw,jw->bw", inputs, self.place))
-        chances = hidden @ self.out
-        chances += self.bias
-        chances -= chances.max(axis=1, keepdims=True)
+        chances = self.out.T @ hidden.T  # a column per word: sums over classes then run along memory
+        chances += self.bias[:, None]
+        chances -= chances.max(axis=0)
         np.exp(chances, out=chances)
-        chances /= chances.sum(axis=1, keepdims=True)
-        return inputs, hidden, chances
+        chances /= chances.sum(axis=0)
+        return inputs, hidden, chances.T
 
     def train(self, classes: np.ndarray, around: np.ndarray, rate: float, past: list[np.ndarray]) -> None:
         """One step of AdaGrad on a batch of masked words; ``past`` sums squared gradients."""
         inputs, hidden, error = self.predict(around)
         error[np.arange(len(classes)), classes] -= 1
         back = (error @ self.out.T) * (1 - hidden**2)
-        order = np.argsort(around.astype(np.uint16), axis=None, kind="stable")
-        rows, begins = np.unique(around.ravel()[order], return_index=True)
-        near = np.add.reduceat((back[:, None, :] * self.place).reshape(-1, WIDTH)[order], begins, axis=0)
+        rows, near = summed_rows((back[:, None, :] * self.place).reshape(-1, WIDTH), around.ravel())
         gradients = [near, np.einsum("bw,bjw->jw", back, inputs), hidden.T @ error, error.sum(axis=0)]
         for i, (weight, gradient) in enumerate(zip(self.weights(), gradients, strict=True)):
             at = slice(None) if i else rows
-            past[i][at] += gradient**2
-            weight[at] -= rate * gradient / np.sqrt(past[i][at] + 1e-8)
+            squares = past[i][at] + gradient**2
+            past[i][at] = squares
+            weight[at] -= rate * gradient / np.sqrt(squares + 1e-8)
         self.near[-1] = 0  # beyond the ends of a document
 
     def score(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
