@@ -31,6 +31,8 @@ SIDES, FORMING = 8, 4096
 BATCH, TRAINED_TOGETHER = 512, 1024
 #: Words of the documents that are packed into one row, unless a single text is longer.
 CHUNK_WORDS = 1 << 20
+#: Packed rows of a stored file, which a task may hold all at once.
+CHUNKS_PER_FILE = 4
 OFFSETS = np.array([*range(-WINDOW, 0), *range(1, WINDOW + 1)])
 
 
@@ -82,7 +84,7 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
     kind = rows.schema["key"].dataType.simpleString()
     chunks = rows.mapInArrow(packed, f"keys array<{kind}>, sizes array<int>, words array<long>, places array<byte>")
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
+    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks", CHUNKS_PER_FILE)
 
 
 def neighbour_sums(words: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +171,7 @@ def with_classes(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .select("chunk", F.col("e.at").alias("at"), F.col("e.class").alias("classes"), F.col("e.share").alias("shares"))
     )
     tokens = F.transform("words", lambda w: F.pmod(w, F.lit(TOKENS)).cast("short"))
-    return materialize(chunks.select("chunk", "keys", "sizes", "places", tokens.alias("tokens")).join(entries, "chunk", "left"), "classed-chunks")
+    return materialize(chunks.select("chunk", "keys", "sizes", "places", tokens.alias("tokens")).join(entries, "chunk", "left"), "classed-chunks", CHUNKS_PER_FILE)
 
 
 def chunk_arrays(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray]]:

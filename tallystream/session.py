@@ -39,14 +39,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallystream/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the re-read table.
 
     Used where a result feeds more than one action (for example, a report that is
     both written to a database and returned): the plan runs once, lineage is cut,
     and a lost executor only costs re-reading files, not recomputing the job.
+    Spark reads thousands of rows of a file at once; where single rows take megabytes,
+    ``rows_per_file`` bounds how many that can be.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.parquet(path)
