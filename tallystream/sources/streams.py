@@ -52,15 +52,19 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str,
 
 
 def replay_files(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or a glob) as they appear.
 
+    A micro-batch takes all new files, or as many as one of the two limits allows.
+
     Files already processed are remembered in the query checkpoint, so files added
     later are read by the next run and earlier ones are not read again.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 
