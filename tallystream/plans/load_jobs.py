@@ -22,12 +22,14 @@ def load_web_logs(spark: SparkSession, folder: str, store: str) -> None:
     time) and ``files`` (lines stored and rejected per file). A line that was shipped twice
     counts once. Requests are written in order of time, so that reading an hour skips all
     files and row groups of other hours, and a busy hour spreads over several tasks.
+    Copies are left out before lines are parsed, and only rejected lines keep their text, so
+    that a line is not moved or written together with its own columns.
     """
     place = [*LOG_KEYS, "byte_offset"]
-    typed = [parse(read_table(spark, folder, table)).withColumn("source", F.lit(table))
+    typed = [parse(read_table(spark, folder, table).dropDuplicates(["log_file", "byte_offset"])).withColumn("source", F.lit(table))
              for table, parse in ((geo_jobs.REQUEST_TABLE, typed_request_lines), (weblog_jobs.ACCESS_TABLE, typed_access_lines))]
-    lines = materialize(typed[0].unionByName(typed[1]).dropDuplicates(place), "typed-requests")
     timed = F.col("request_time").isNotNull()
+    lines = materialize(typed[0].unionByName(typed[1]).withColumn("line", F.when(~timed, F.col("line"))), "typed-requests")
     columns = ["request_time", "client", "method", "url", "status", "bytes", "user_agent"]
     add_load(spark, store, {
         "requests": lines.where(timed).select(*place, *columns).orderBy("request_time", *place),

@@ -36,6 +36,14 @@ def test_a_later_load_replaces_the_rows_of_its_files(spark):
     assert _rows(latest_by(spark, copy, "files", ["file"], "files")) == [("a",), ("b",), ("c",)]
 
 
+def test_the_rows_of_a_store_are_read_without_a_shuffle(spark):
+    store = scratch_path(spark, "store")
+    _load(spark, store, [("a", 1), ("b", 3)], "ab")
+    current = latest_by(spark, store, "hits", ["file"], "files")
+    assert _rows(current) == [("a", 1), ("b", 3)]
+    assert "Exchange hashpartitioning" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_load_that_fails_changes_nothing(spark):
     store = scratch_path(spark, "store")
     _load(spark, store, [("a", 1)], "a")
