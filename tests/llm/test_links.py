@@ -63,6 +63,24 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     assert vector_graph.near_copies(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_near_vectors_meet_although_each_asks_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CELL_ROWS", 256)
+    monkeypatch.setattr(vector_graph, "BLOCK_ROWS", 512)
+    draw = np.random.default_rng(5)
+    matrix = draw.standard_normal((5000, 48))
+    matrix[1000:2000] = matrix[:1000] + 0.25 * draw.standard_normal((1000, 48))
+    matrix[2000:3200] = matrix[0] + 0.1 * draw.standard_normal((1200, 48))  # fills several graphs of one cell
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(matrix)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    asked = vector_graph.in_cells(vectors.select("vec_id", F.col("embedding").alias("vector")), 0.95).select(F.size("cells")).toPandas()
+    assert asked.iloc[:, 0].between(1, 20).all() and asked.iloc[:, 0].mean() < 10
+    links = unit(rows) @ unit(rows).T >= 0.95
+    np.fill_diagonal(links, False)
+    got = vector_graph.near_copies(vectors).toPandas().set_index("vec_id").loc[range(5000)]
+    assert got["n_links"].sum() > 0.999 * links.sum() and (got["n_links"] <= links.sum(axis=1)).all()
+    assert (got["n_links"].to_numpy() == links.sum(axis=1)).mean() > 0.99
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(500, i) for i in range(501, 900)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
