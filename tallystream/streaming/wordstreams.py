@@ -13,6 +13,8 @@ For very large vocabularies, run stateful jobs (running counts, distinct clients
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,9 +78,9 @@ def start_batch_word_count(lines: DataFrame, sink: str, checkpoint: str, interva
         increments_writer(compute, sink, print_rows)).start()
 
 
-def read_batch_word_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """``batch_start, word, count`` over everything the job has written."""
-    return merged_counts(spark, sink, BATCH_COUNT_SCHEMA, ("batch_start", "word"), "count")
+def read_batch_word_counts(spark: SparkSession, sink: str, keys: Sequence[str] = ("batch_start", "word")) -> DataFrame:
+    """``*keys, count`` over everything the job has written: by batch and word, or by ``("word",)`` over all batches."""
+    return merged_counts(spark, sink, BATCH_COUNT_SCHEMA, keys, "count")
 
 
 def start_running_word_count(lines: DataFrame, sink: str, checkpoint: str, output_mode: str = "complete",

@@ -69,6 +69,9 @@ def test_batch_counts_keep_no_state(spark, run_dirs):
     run_until_done(WS.start_batch_word_count(_lines(spark, inbox), sink, ck, 1, DRAIN))
     counts = WS.read_batch_word_counts(spark, sink)
     assert _rows(counts.where("batch_start = timestamp'1970-01-01 00:00:10'"), "word", "count") == [("b", 1), ("c", 1)]
+    totals = WS.read_batch_word_counts(spark, sink, ("word",))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert _rows(totals, "word", "count") == [("a", 3), ("b", 3), ("c", 2), ("d", 1), ("e", 2), ("late", 1)]
 
 
 def test_running_totals_and_restart(spark, run_dirs):
