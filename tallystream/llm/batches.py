@@ -22,13 +22,13 @@ def release_memory() -> None:
         trim(0)
 
 
-def text_chunks(batch: pa.Array) -> Iterator[list[str]]:
-    """The texts of a batch in order, null as empty, in lists of about CHUNK_CHARS."""
+def text_chunks(batch: pa.Array, chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """The texts of a batch in order, null as empty, in lists of about ``chars`` characters."""
     chunk: list[str] = []
     size = 0
     for value in batch:
         text = value.as_py() or ""
-        if chunk and size + len(text) > CHUNK_CHARS:
+        if chunk and size + len(text) > chars:
             yield chunk
             chunk, size = [], 0
         chunk.append(text)

@@ -25,12 +25,13 @@ import struct
 import unicodedata
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain, islice
+from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,19 @@ LONGEST = 20
 BLOCK = 256
 #: Ids after which a file ends, at the next end of a document.
 FILE_IDS = 1 << 20
-#: Stretches of text whose ids a Python process keeps.
-KNOWN_PARTS = 600_000
+#: Words whose ids a Python process keeps.
+KNOWN_WORDS = 600_000
+#: Characters of text encoded at once; the more, the fewer distinct stretches in all.
+ENCODED_CHARS = 3_000_000
+#: A pattern by which a run of letters is a word, and so is a run of other signs after it.
+LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class TextEncoder:
     """Encodes texts with the model of a ``tokenizers`` file that splits words at blanks.
 
-    The library's model is asked once for each distinct word; the ids of stretches
-    between blanks are kept, so that common ones cost one look-up.
+    Each distinct stretch between blanks is split into words once per call, and the
+    library's model is asked once for each distinct word, whose ids are kept.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,51 +70,71 @@ class TextEncoder:
         self.model = tokenizer.model
         self.specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
-        self.find_words = regex.compile(split_pattern(tokenizer_json)).findall
+        # capitals stand for special tokens, as lower-cased text has none
+        self.marks = {token: "A" * n for n, token in enumerate(self.specials, 1)}
+        pattern = split_pattern(tokenizer_json)
+        self.find_words = regex.compile(pattern).findall
+        self.is_word = str.isalpha if pattern == LETTER_RUNS else {*self.marks.values()}.__contains__
         self.letters = dict(enumerate(byte_letters()))
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = defaultdict()
-        self.known.default_factory = self.known.__len__  # a new part gets the next number
-        self.known.update({" " + token: i for i, token in enumerate(self.specials)})  # no other part holds a blank
+        self.known.default_factory = self.known.__len__  # a new word gets the next number
+        self.known.update({mark: i for i, mark in enumerate(self.marks.values())})
         self.ids = np.array([*self.specials.values()], np.int32)
         self.sizes = np.ones(len(self.specials), np.int64)
 
-    def parts(self, text: str) -> list[str]:
-        """Special tokens of a text, and the stretches between blanks of what lies between."""
+    def normal(self, text: str) -> str:
+        """A text as the model's words have it, with a mark between blanks for each special token."""
         if self.find_special and (parts := self.find_special.split(text))[1:]:
-            return [w for i, part in enumerate(parts) for w in ([" " + part] if i % 2 else self.parts(part))]
+            return " ".join(self.marks[part] if i % 2 else self.normal(part) for i, part in enumerate(parts))
         # letter by letter, so a sigma at a word's end becomes a plain one
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return text.replace("\n", " ").split(" ")
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().replace("\n", " ")
 
-    def learn(self, parts: list[str]) -> None:
-        """Ask the model for the ids of stretches that were not met before."""
-        words: dict[str, list[int]] = {}
+    def words(self, stretch: str) -> Sequence[str]:
+        """The words of a stretch without blanks; most are one word and a sign that ends a clause."""
+        word = stretch.rstrip(".,;:!?")
+        return (word, stretch[len(word) :]) if self.is_word(word) and word != stretch else self.find_words(stretch)
+
+    def learn(self, words: list[str]) -> None:
+        """Ask the model for the ids of words that were not met before."""
         ids: list[int] = []
         sizes = []
-        for part in parts:
-            before = len(ids)
-            for word in self.find_words(part):
-                if word not in words:
-                    words[word] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-                ids += words[word]
-            sizes.append(len(ids) - before)
+        for word in words:
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            ids += [t.id for t in tokens]
+            sizes.append(len(tokens))
         self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
         self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each."""
-        if len(self.known) > KNOWN_PARTS:
+        if len(self.known) > KNOWN_WORDS:
             self.forget()
-        split = [self.parts(t) for t in texts]
-        flat = [*chain.from_iterable(split)]
-        part = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        split = pc.split_pattern(pa.array(map(self.normal, texts), pa.large_string()), " ")
+        stretches = split.values.dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # stretches of one word come first, then the words of the others
+        single = np.fromiter(map(self.is_word, distinct), bool, len(distinct))
+        words = [*filter(self.is_word, distinct)]
+        counts = [1] * len(words)
+        for stretch in filterfalse(self.is_word, distinct):
+            found = self.words(stretch)
+            words += found
+            counts.append(len(found))
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if new := [*islice(reversed(self.known), len(self.known) - len(self.sizes))]:
             self.learn(new[::-1])
-        total = np.concatenate([[0], np.cumsum(self.sizes[part])])[np.cumsum([*map(len, split)])]
-        return gather(self.ids, self.sizes, part), np.diff(total, prepend=0)
+        sizes = sums(self.sizes[number], np.cumsum(counts, dtype=np.int64))
+        place = np.where(single, np.cumsum(single), single.sum() + np.cumsum(~single)) - 1
+        order = place[stretches.indices.to_numpy()]
+        return gather(gather(self.ids, self.sizes, number), sizes, order), sums(sizes[order], split.offsets.to_numpy()[1:])
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the stretches of ``values`` that stop before each of ``ends``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
 
 
 @cache
@@ -241,7 +266,7 @@ def encode_in_order(docs: DataFrame, tokenizer_json: str, end: int) -> DataFrame
         for batch in batches:
             doc_ids, named = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             done = 0
-            for texts in text_chunks(batch["text"]):
+            for texts in text_chunks(batch["text"], ENCODED_CHARS):
                 ids, sizes = encoder.encode(texts)
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end), sizes + 1
                 waiting.append((doc_ids[done : done + len(texts)], named[done : done + len(texts)], sizes, ids.astype(kind)))

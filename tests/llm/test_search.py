@@ -11,6 +11,7 @@ import random
 import re
 import struct
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -132,6 +133,24 @@ def test_token_files_hold_the_ids_of_the_library(spark, monkeypatch, file_ids):
     assert Counter((r.doc_id, struct.unpack(f"<{r.n_tokens}i", r.ids)) for r in got) == Counter((i, ids(t)) for i, t in rows)
 
 
+def test_words_are_encoded_once_whatever_signs_follow_them():
+    encoder, asked = token_files.TextEncoder(jobs.bpe_vocabulary()), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    for text in ["one two. one", "Two, one! three", "three; two one."]:
+        encoder.encode([text])
+    assert sorted(asked) == ["!", ",", ".", ";", "one", "three", "two"]
+
+
+def test_stretches_of_letters_and_signs_are_encoded_as_by_the_library():
+    vocabulary, draw = jobs.bpe_vocabulary(), random.Random(3)
+    pieces = [*"abStT.,;:!?'\"1٣ßÖİΣσς五\n\t-<|>_\u0301\u212b🙂", "'ll", "<|endoftext|>", "<|startoftext|>", " ", " ", " "]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(3000)]
+    ids, sizes = token_files.TextEncoder(vocabulary).encode(texts)
+    expected = [e.ids for e in Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_token_files_of_an_empty_table(spark):
     path = scratch_path(spark, "files")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, jobs.bpe_vocabulary(), 2)
