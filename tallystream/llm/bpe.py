@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystream.llm.batches import release_memory, row_slices, text_chunks
+from tallystream.llm.batches import release_memory, text_chunks
 
 #: Stands between two words in the symbol array; no pair with it can merge.
 GAP = 0xFFFF
@@ -212,21 +212,8 @@ def decode(ids: Column, vocabulary_json: str) -> Column:
     """The tokens of ``ids`` joined by single spaces, special tokens included.
 
     The vocabulary's file names no decoder that would join word parts. Ids without a
-    token are left out; null stays null.
+    token are left out; null stays null. Spark itself looks the tokens up, so a task that
+    also encodes needs no second Python process.
     """
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        release_memory()
-        tokens = np.array(Vocabulary.read(vocabulary_json).tokens, object)
-        for part in chain.from_iterable(map(row_slices, batches)):
-            lists = (row.values for row in part)
-            yield pa.array([None if x is None else join_tokens(tokens, x) for x in lists], pa.string())
-
-    return decoded(ids)
-
-
-def join_tokens(tokens: np.ndarray, ids: pa.Array) -> str:
-    """The tokens of one row, joined by spaces."""
-    at = ids.drop_null().to_numpy(zero_copy_only=False).astype(np.int64)
-    return " ".join(tokens[at[(at >= 0) & (at < len(tokens))]].tolist())
+    tokens = F.from_json(F.lit(json.dumps(Vocabulary.read(vocabulary_json).tokens)), "array<string>")
+    return F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " ")

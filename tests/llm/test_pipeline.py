@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 
 import corpus_pipeline
@@ -51,6 +53,13 @@ def test_mixed_documents_are_those_of_the_input(spark, stages):
     assert mixed.columns == docs.columns and 0 < mixed.count() and mixed.subtract(docs).count() == 0
 
 
+def test_tokens_take_one_python_process_a_task(spark, stages):
+    tokens = stages["tokens"](spark, documents(spark, [(1, ENGLISH, "en", "a"), (2, None, None, None)]), "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    got = {r.doc_id: r for r in tokens.collect()}
+    assert got[1].n_tokens == len(got[1].ids) > 0 and got[2].ids == [] and got[2].decoded_sha256 == sha256(b"").hexdigest()
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stages_of_an_empty_table(spark, stages, name):
     assert stages[name](spark, documents(spark, [(1, "", "", "")]).where("false"), "").count() == 0
